@@ -246,3 +246,84 @@ def daily_fail_rate_quantiles_approx(spark: SparkSession, data_dir: str) -> Data
 
 def approx_distinct_by_counterparty(spark: SparkSession, data_dir: str) -> DataFrame:
     return approx.approx_distinct_by_counterparty(Tables(spark, data_dir).fails())
+
+
+# --------------------------------------------------------- breach model
+
+def _features(spark, data_dir) -> DataFrame:
+    from failwatch.operators import model
+    return model.breach_features(clean_rows(Tables(spark, data_dir).fails()))
+
+
+def encode_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    from failwatch.operators import model
+    return model.encode_labels(clean_rows(Tables(spark, data_dir).fails()))
+
+
+def breach_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _features(spark, data_dir)
+
+
+def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    from failwatch.operators import model
+    return model.split_summary(model.stratified_split(_features(spark, data_dir)))
+
+
+def class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
+    from pyspark.sql import functions as F
+
+    from failwatch.operators import model
+    marked = model.stratified_split(_features(spark, data_dir))
+    return model.class_weights(marked.where(F.col("is_test") == 0))
+
+
+def roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    from failwatch.operators import model
+    return model.roc_curve(model.standin_scores(_features(spark, data_dir)))
+
+
+def roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
+    from failwatch.operators import model
+    return model.roc_auc(model.standin_scores(_features(spark, data_dir)))
+
+
+def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    from failwatch.operators import model
+    return model.confusion_matrix(model.predicted_from_scores(model.standin_scores(_features(spark, data_dir))))
+
+
+def classification_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    from failwatch.operators import model
+    return model.classification_report(
+        model.predicted_from_scores(model.standin_scores(_features(spark, data_dir))))
+
+
+def _breach_run(spark, data_dir, out_dir, explain_rows):
+    from failwatch.plans.breach_model import run_breach_model
+    return run_breach_model(Tables(spark, data_dir).fails(), out_dir or scratch_path(spark, "breach-model"),
+                            explain_rows=explain_rows)
+
+
+def breach_model_run(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    return _breach_run(spark, data_dir, out_dir, True).summary
+
+
+def train_breach_model(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The trained model's feature importances and size, one row per feature."""
+    from failwatch.operators.model import FEATURES
+    run = _breach_run(spark, data_dir, out_dir, False)
+    imp = run.model.featureImportances.toArray().tolist()
+    rows = [(f, float(v), run.model.getNumTrees) for f, v in zip(FEATURES, imp)]
+    return spark.createDataFrame(rows, "feature string, importance double, trees int")
+
+
+def score_breach(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    return _breach_run(spark, data_dir, out_dir, False).scored
+
+
+def shap_values(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    return _breach_run(spark, data_dir, out_dir, True).shap
+
+
+def shap_importance(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    return _breach_run(spark, data_dir, out_dir, True).importance
