@@ -327,3 +327,39 @@ def shap_values(spark: SparkSession, data_dir: str, out_dir: str | None = None)
 
 def shap_importance(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     return _breach_run(spark, data_dir, out_dir, True).importance
+
+
+# ------------------------------------------------------------ forecasting
+
+def fail_rate_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    from failwatch.operators import forecast
+    return forecast.fail_rate_series(clean_rows(Tables(spark, data_dir).fails()), ["counterparty_id"])
+
+
+def forecast_fail_rate_by_counterparty(spark: SparkSession, data_dir: str) -> DataFrame:
+    from failwatch.operators import forecast
+    series = forecast.fail_rate_series(clean_rows(Tables(spark, data_dir).fails()), ["counterparty_id"])
+    return forecast.forecasts(forecast.fit_series(series, ["counterparty_id"]), ["counterparty_id"])
+
+
+def forecast_fail_rate_by_ticker(spark: SparkSession, data_dir: str) -> DataFrame:
+    from pyspark.sql import functions as F
+
+    from failwatch.operators import forecast
+    rows = clean_rows(Tables(spark, data_dir).fails()).where(F.col("ticker").isNotNull())
+    series = forecast.fail_rate_series(rows, ["ticker"])
+    return forecast.forecasts(forecast.fit_series(series, ["ticker"]), ["ticker"])
+
+
+def _forecast_run(spark, data_dir, out_dir):
+    from failwatch.plans.forecast_run import run_portfolio_forecast
+    return run_portfolio_forecast(clean_rows(Tables(spark, data_dir).fails()),
+                                  out_dir or scratch_path(spark, "forecast"))
+
+
+def fail_rate_forecast_run(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    return _forecast_run(spark, data_dir, out_dir).forecast
+
+
+def forecast_mape(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    return _forecast_run(spark, data_dir, out_dir).mape
