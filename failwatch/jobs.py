@@ -363,3 +363,71 @@ def fail_rate_forecast_run(spark: SparkSession, data_dir: str, out_dir: str | No
 
 def forecast_mape(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     return _forecast_run(spark, data_dir, out_dir).mape
+
+
+# -------------------------------------------------------------- streaming
+
+def _stream_dirs(spark, out_dir, name):
+    base = out_dir or scratch_path(spark, name)
+    return os.path.join(base, "out"), os.path.join(base, "checkpoint")
+
+
+def _empty(spark: SparkSession, schema) -> DataFrame:
+    return spark.createDataFrame([], schema)
+
+
+def stream_fail_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    from failwatch.schema import FAIL_RECORD_SCHEMA
+    from failwatch.streaming.fails import _read_or_none, ingest_clean_stream, read_clean_table
+    from failwatch.streaming.sources import fail_record_stream
+    table, ckpt = _stream_dirs(spark, out_dir, "stream-fail-ingest")
+    ingest_clean_stream(fail_record_stream(spark, data_dir, "fail_records.parquet"), table, ckpt).awaitTermination()
+    if _read_or_none(spark, table) is None:
+        return _empty(spark, FAIL_RECORD_SCHEMA)
+    return read_clean_table(spark, table)
+
+
+def stream_daily_health(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    from failwatch.streaming.fails import daily_totals_stream, latest_snapshot
+    from failwatch.streaming.sources import fail_record_stream
+    folder, ckpt = _stream_dirs(spark, out_dir, "stream-daily-health")
+    daily_totals_stream(fail_record_stream(spark, data_dir, "fail_records.parquet"), folder, ckpt).awaitTermination()
+    out = latest_snapshot(spark, folder)
+    return out if out is not None else _empty(
+        spark, "settlement_date date, total_fail_records bigint, total_shares_failed bigint, "
+               "total_fail_value double, slo_breaches bigint, critical_fails bigint")
+
+
+def stream_kpi_alerts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    from failwatch.streaming.fails import kpi_grades_stream, latest_snapshot
+    from failwatch.streaming.sources import fail_record_stream
+    folder, ckpt = _stream_dirs(spark, out_dir, "stream-kpi-alerts")
+    changes = folder + "-changes"
+    kpi_grades_stream(fail_record_stream(spark, data_dir, "fail_records.parquet"), folder, changes,
+                      ckpt).awaitTermination()
+    out = latest_snapshot(spark, folder)
+    return out if out is not None else _empty(
+        spark, "settlement_date date, regime_base_mult double, kpi string, value double, status string, "
+               "benchmark_gap double")
+
+
+def stream_threshold_alerts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    from failwatch.streaming.fails import latest_snapshot, threshold_alert_stream
+    from failwatch.streaming.sources import fail_record_stream
+    folder, ckpt = _stream_dirs(spark, out_dir, "stream-threshold-alerts")
+    threshold_alert_stream(fail_record_stream(spark, data_dir, "fail_records.parquet"),
+                           _calendar(spark, data_dir), folder, ckpt).awaitTermination()
+    out = latest_snapshot(spark, folder)
+    return out if out is not None else _empty(
+        spark, "ticker string, first_threshold_date date, total_shares_failed bigint")
+
+
+def stream_feed_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    from failwatch.schema import FEED_SCHEMA
+    from failwatch.streaming.feed import feed_ingest_stream
+    from failwatch.streaming.fails import _read_or_none
+    from failwatch.streaming.sources import archive_table_stream
+    table, ckpt = _stream_dirs(spark, out_dir, "stream-feed-ingest")
+    feed_ingest_stream(archive_table_stream(spark, data_dir, "feed_archives.parquet"), table, ckpt).awaitTermination()
+    out = _read_or_none(spark, table)
+    return out if out is not None else _empty(spark, FEED_SCHEMA)
