@@ -431,3 +431,31 @@ def stream_feed_ingest(spark: SparkSession, data_dir: str, out_dir: str | None =
     feed_ingest_stream(archive_table_stream(spark, data_dir, "feed_archives.parquet"), table, ckpt).awaitTermination()
     out = _read_or_none(spark, table)
     return out if out is not None else _empty(spark, FEED_SCHEMA)
+
+
+# ---------------------------------------------------------- end-to-end runs
+
+def nightly_report_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    from failwatch.plans.nightly import nightly_report_refresh as refresh
+    return refresh(Tables(spark, data_dir).fails(), out_dir or scratch_path(spark, "nightly"))
+
+
+def regulator_feed_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    from failwatch.plans.feed_refresh import regulator_feed_refresh as refresh
+    return refresh(Tables(spark, data_dir).feed_archives(), _calendar(spark, data_dir),
+                   out_dir or scratch_path(spark, "feed-refresh"))
+
+
+def incremental_fail_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    from failwatch.schema import FAIL_RECORD_SCHEMA
+    from failwatch.streaming.fails import _read_or_none
+    from failwatch.streaming.sources import fail_record_stream
+    from failwatch.streaming.upsert import read_current, upsert_stream
+    base = out_dir or scratch_path(spark, "upsert")
+    table = os.path.join(base, "current")
+    upsert_stream(fail_record_stream(spark, data_dir, "fail_records.parquet"), table,
+                  os.path.join(base, "quarantine"), os.path.join(base, "staging"),
+                  os.path.join(base, "checkpoint")).awaitTermination()
+    if _read_or_none(spark, table) is None:
+        return _empty(spark, FAIL_RECORD_SCHEMA)
+    return read_current(spark, table)
