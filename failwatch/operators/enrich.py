@@ -19,8 +19,8 @@ from failwatch.schema import (BREACH_LAG, FUND_SECTORS, SPAN_END, SPAN_START, T1
                               THRESHOLD_DAYS, THRESHOLD_SHARES)
 from failwatch.session import broadcast_if_small
 
-# Calendars are one row per trading day; this bounds the broadcast of (key, day) tables.
-CALENDAR_BROADCAST_ROWS = 5_000_000
+# Regime intervals are few; the range join against distinct dates needs them broadcast.
+REGIME_BROADCAST_ROWS = 100_000
 
 
 def trading_calendar(spark: SparkSession, holidays: DataFrame,
@@ -52,8 +52,8 @@ def assign_regime(dates: DataFrame, regimes: DataFrame, cutover: dt.date = T1_CU
     the result is an equi-join table keyed by date.
     """
     d = dates.select("settlement_date").distinct()
-    r = broadcast_if_small(regimes.select("regime_label", "regime_start", "regime_end",
-                                          "regime_base_mult"), CALENDAR_BROADCAST_ROWS)
+    r = broadcast_if_small(regimes.select("regime_label", "regime_start", "regime_end", "regime_base_mult"),
+                           REGIME_BROADCAST_ROWS)
     cond = ((r["regime_start"].isNull() | (r["regime_start"] <= d["settlement_date"]))
             & (r["regime_end"].isNull() | (d["settlement_date"] < r["regime_end"])))
     out = d.join(r, cond, "left")
@@ -133,7 +133,9 @@ def fail_streaks(fails: DataFrame, calendar: DataFrame, reset: str = "ticker") -
         ticker_days = keys.select("ticker", "day_index").distinct()
         by_ticker = Window.partitionBy("ticker").orderBy("day_index")
         islands = ticker_days.withColumn("_island", F.col("day_index") - F.row_number().over(by_ticker))
-        keyed = keys.join(broadcast_if_small(islands, CALENDAR_BROADCAST_ROWS), ["ticker", "day_index"])
+        # (ticker, day) rows are bounded by securities x calendar days; adaptive
+        # execution broadcasts them from their measured size when small.
+        keyed = keys.join(islands, ["ticker", "day_index"])
         by_run = Window.partitionBy("ticker", "counterparty_id", "_island").orderBy("day_index")
         out = keyed.withColumn("streak", F.row_number().over(by_run).cast("int"))
     else:
@@ -167,7 +169,8 @@ def enrich_fail_records(fails: DataFrame, securities: DataFrame, counterparties:
     out = lookup_dimensions(base, securities, counterparties)
     out = out.withColumns(fail_metric_columns())
     regime = assign_regime(base, regimes).select("settlement_date", "regime_base_mult", "is_post_t1")
-    out = out.join(broadcast_if_small(regime, CALENDAR_BROADCAST_ROWS), "settlement_date", "left")
+    # One row per distinct date; adaptive execution broadcasts it from its measured size.
+    out = out.join(regime, "settlement_date", "left")
     streaks = fail_streaks(base, calendar, reset="ticker")
     out = out.join(streaks, ["settlement_date", "ticker", "counterparty_id"], "left")
     out = out.withColumns({

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from failwatch.functions.numeric import safe_div
 from failwatch.functions.ordering import running_sums_desc
 from failwatch.operators.clean import clean_rows
-from failwatch.session import broadcast_if_small
 
 LABEL = "slo_breach"
 
@@ -53,7 +52,8 @@ def breach_features(clean: DataFrame, codes: DataFrame | None = None) -> DataFra
     for col, feat in ENCODED:
         lookup = codes.where(F.col("column_name") == col).select(
             F.col("value").alias(col), F.col("code").alias(feat))
-        rows = rows.join(broadcast_if_small(lookup), col, "left")
+        # Codes are one row per distinct value; adaptive execution broadcasts them when small.
+        rows = rows.join(lookup, col, "left")
     return rows.select(
         F.col("fail_rate_pct").cast("double"),
         F.log1p(F.col("fail_value_usd")).alias("log_fail_value"),
@@ -87,7 +87,8 @@ def stratified_split(rows: DataFrame, test_share: float = 0.2, seed: int = 42,
         F.coalesce(F.sum("_cnt").over(before), F.lit(0)).alias("_before"),
         F.floor(F.lit(test_share) * F.sum("_cnt").over(Window.partitionBy(label)) + F.lit(0.5)).alias("_k"))
     counts = counts.withColumn("_take", F.least(F.greatest(F.col("_k") - F.col("_before"), F.lit(0)), F.col("_cnt")))
-    marked = df.join(broadcast_if_small(counts.select(label, "_b", "_take", "_cnt")), [label, "_b"])
+    # At most (classes x 2^16) rows by construction, so the broadcast is bounded.
+    marked = df.join(F.broadcast(counts.select(label, "_b", "_take", "_cnt")), [label, "_b"])
     whole = marked.where((F.col("_take") == 0) | (F.col("_take") == F.col("_cnt"))).withColumn(
         out, (F.col("_take") > 0).cast("int"))
     part = marked.where((F.col("_take") > 0) & (F.col("_take") < F.col("_cnt")))
