@@ -1,46 +1,71 @@
-"""Running totals in a global order without a single-partition window.
+"""Running totals and ranks in a per-key order without one task per key.
 
-A window with an ORDER BY and no PARTITION BY moves every row into one task.
-Here the ordering key is first cut into ranges; each range's totals are
-computed (a small table), turned into offsets, and broadcast back. Windows
-then run only within a range, in parallel.
+A window with an ORDER BY puts each whole PARTITION BY group (or, without
+PARTITION BY, the whole table) into one task. Here rows are instead range
+partitioned on (keys, order column), so one key's rows may span many ranges.
+Each range's totals per key form a small table, whose running offsets are
+broadcast back; windows then run only inside one range. The range-partitioned
+frame is checkpointed so that its partition numbers stay fixed while both
+branches read it.
 """
 
 from __future__ import annotations
 
-from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-DEFAULT_RANGES = 1024
+from failwatch.functions.frames import join_null_safe
+from failwatch.session import checkpoint_root
 
+# Range partitions per core of the cluster.
+RANGES_PER_CORE = 2
 
-def range_buckets(df: DataFrame, key: str, ranges: int = DEFAULT_RANGES, out: str = "_range") -> DataFrame:
-    """Assign each row a range number so that ranges follow ``key`` ascending.
 
-    Split points come from approximate quantiles (a bounded list of at most
-    ``ranges`` values), so ranges hold similar numbers of rows.
+def running_sums(df: DataFrame, keys: list[str], order: str, weights: list[str], descending: bool = False,
+                 ranges: int | None = None) -> DataFrame:
+    """Add ``cum_<w>``: the sum of ``w`` over rows of the same keys up to this row.
+
+    ``df`` must hold one row per (keys, order value) with a non-NULL order
+    value, so the order is total within each key. ``ranges`` defaults to a
+    small multiple of the cluster's cores.
     """
-    probs = [i / ranges for i in range(1, ranges)]
-    cuts = df.stat.approxQuantile(key, probs, 1.0 / (4 * ranges)) if ranges > 1 else []
-    splits = [float("-inf")] + sorted(set(c for c in cuts if c is not None)) + [float("inf")]
-    if len(splits) < 3:
-        return df.withColumn(out, F.lit(0.0))
-    return Bucketizer(splits=splits, inputCol=key, outputCol=out, handleInvalid="keep").transform(df)
+    spark = df.sparkSession
+    checkpoint_root(spark)
+    ranges = ranges or max(2, spark.sparkContext.defaultParallelism * RANGES_PER_CORE)
+    o = F.col(order).desc() if descending else F.col(order).asc()
+    key_order = [F.col(k).asc_nulls_first() for k in keys]
+    ranged = (df.repartitionByRange(ranges, *key_order, o)
+              .withColumn("_pid", F.spark_partition_id())
+              .checkpoint(eager=True))
+    totals = ranged.groupBy("_pid", *keys).agg(*[F.sum(w).alias(f"_t_{w}") for w in weights])
+    before = Window.partitionBy(*keys).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select("_pid", *keys, *[F.coalesce(F.sum(f"_t_{w}").over(before), F.lit(0)).alias(f"_o_{w}")
+                                             for w in weights])
+    joined = join_null_safe(ranged, offsets, ["_pid", *keys], "inner")
+    inside = (Window.partitionBy("_pid", *keys).orderBy(o)
+              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return joined.select(*df.columns, *[(F.col(f"_o_{w}") + F.sum(w).over(inside)).alias(f"cum_{w}")
+                                        for w in weights])
 
 
-def running_sums_desc(df: DataFrame, key: str, values: list[str], ranges: int = DEFAULT_RANGES) -> DataFrame:
-    """Add ``cum_<v>`` = sum of ``v`` over rows with ``key`` greater or equal.
+def rank_desc(groups: DataFrame, keys: list[str], value: str, out: str) -> DataFrame:
+    """SQL ``rank()`` of ``value`` descending (NULLs last) within ``keys``.
 
-    ``df`` must hold one row per distinct ``key`` (for example counts per
-    score). Rows are ordered by ``key`` descending.
+    rank = 1 + rows of the same keys with a greater value; NULL values share
+    the rank after every non-NULL value.
     """
-    b = range_buckets(df, key, ranges)
-    per_range = b.groupBy("_range").agg(*[F.sum(v).alias(f"_r_{v}") for v in values])
-    above = Window.orderBy(F.col("_range").desc()).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = per_range.select(
-        "_range", *[F.coalesce(F.sum(f"_r_{v}").over(above), F.lit(0)).alias(f"_o_{v}") for v in values])
-    b = b.join(F.broadcast(offsets), "_range")
-    inside = (Window.partitionBy("_range").orderBy(F.col(key).desc())
-              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    return b.select(*df.columns, *[(F.col(f"_o_{v}") + F.sum(v).over(inside)).alias(f"cum_{v}") for v in values])
+    checkpoint_root(groups.sparkSession)
+    groups = groups.checkpoint(eager=True)
+    freq = (groups.where(F.col(value).isNotNull())
+            .groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_n")))
+    cum = running_sums(freq, keys, value, ["_n"], descending=True)
+    ranks = cum.select(*keys, value, (F.col("cum__n") - F.col("_n") + 1).cast("int").alias(out))
+    non_null = freq.groupBy(*keys).agg(F.sum("_n").alias("_nn"))
+    ranked = join_null_safe(groups, ranks, [*keys, value])
+    if keys:
+        ranked = join_null_safe(ranked, non_null, keys)
+    else:
+        ranked = (ranked.withColumn("_one", F.lit(1))
+                  .join(F.broadcast(non_null.withColumn("_one", F.lit(1))), "_one", "left").drop("_one"))
+    null_rank = (F.coalesce(F.col("_nn"), F.lit(0)) + 1).cast("int")
+    return ranked.withColumn(out, F.coalesce(F.col(out), null_rank)).drop("_nn")

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from failwatch.functions.numeric import safe_div
-from failwatch.functions.ordering import running_sums_desc
+from failwatch.functions.ordering import running_sums
 from failwatch.operators.clean import clean_rows
 
 LABEL = "slo_breach"
@@ -33,16 +33,18 @@ def encode_labels(clean: DataFrame, columns: list[str] | None = None) -> DataFra
     """Codes 0..n-1 for the distinct non-NULL values of each column, in code-point order.
 
     Spark compares strings by their UTF-8 bytes, which is code-point order.
-    Each window partition holds one column's distinct values.
+    Codes are running counts over range-partitioned distinct values, so a
+    column with very many distinct values (free-text reasons) is coded by
+    many tasks.
     """
     columns = columns or [c for c, _ in ENCODED]
     pairs = None
     for c in columns:
         part = clean.select(F.lit(c).alias("column_name"), F.col(c).alias("value")).where(F.col("value").isNotNull())
         pairs = part if pairs is None else pairs.unionByName(part)
-    pairs = pairs.distinct()
-    w = Window.partitionBy("column_name").orderBy("value")
-    return pairs.select("column_name", "value", (F.row_number().over(w) - 1).cast("int").alias("code"))
+    pairs = pairs.distinct().withColumn("_one", F.lit(1))
+    coded = running_sums(pairs, ["column_name"], "value", ["_one"])
+    return coded.select("column_name", "value", (F.col("cum__one") - 1).cast("int").alias("code"))
 
 
 def breach_features(clean: DataFrame, codes: DataFrame | None = None) -> DataFrame:
@@ -127,7 +129,7 @@ def roc_curve(scored: DataFrame, score: str = "score") -> DataFrame:
     Running counts come from range-partitioned windows, so the number of
     distinct scores may grow with the data.
     """
-    counts = running_sums_desc(_score_counts(scored, score), "threshold", ["pos", "neg"])
+    counts = running_sums(_score_counts(scored, score), [], "threshold", ["pos", "neg"], descending=True)
     totals = scored.agg(F.count_if(F.col("label") == 1).alias("P"), F.count_if(F.col("label") == 0).alias("N"))
     out = counts.withColumn("_one", F.lit(1)).join(F.broadcast(totals.withColumn("_one", F.lit(1))), "_one")
     return out.select("threshold",
@@ -140,7 +142,7 @@ def roc_auc(scored: DataFrame, score: str = "score") -> DataFrame:
 
     AUC = sum over scores s of neg(s) x (positives above s + pos(s) / 2) / (P x N).
     """
-    counts = running_sums_desc(_score_counts(scored, score), "threshold", ["pos"])
+    counts = running_sums(_score_counts(scored, score), [], "threshold", ["pos"], descending=True)
     part = counts.agg(
         F.sum(F.col("neg") * (F.col("cum_pos") - F.col("pos") + F.col("pos") * F.lit(0.5))).alias("_num"),
         F.sum("pos").alias("positives"), F.sum("neg").alias("negatives"))

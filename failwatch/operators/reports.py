@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from failwatch.functions.frames import join_null_safe
 from failwatch.functions.numeric import pct, round_half_away as rnd, safe_div
+from failwatch.functions.ordering import rank_desc
 from failwatch.functions.stats import exact_median
 from failwatch.schema import THRESHOLD_DAYS, THRESHOLD_SHARES
 
@@ -239,7 +240,12 @@ def regime_comparison(clean: DataFrame) -> DataFrame:
 # ------------------------------------------------------------- root causes
 
 def fail_reason_analysis(clean: DataFrame) -> DataFrame:
-    """Root causes per counterparty type, with rank and value share in the type."""
+    """Root causes per counterparty type, with rank and value share in the type.
+
+    Free-text notes are reasons of their own, so the number of reasons per
+    type grows with the data: the share uses a per-type total joined back,
+    and the rank comes from range-partitioned running counts.
+    """
     g = clean.groupBy("fail_reason", "counterparty_type").agg(
         _rows().alias("occurrences"),
         F.sum("fail_value_usd").alias("_value"),
@@ -249,13 +255,14 @@ def fail_reason_analysis(clean: DataFrame) -> DataFrame:
         F.countDistinct("ticker").alias("tickers_affected"),
         F.countDistinct("counterparty_id").alias("counterparties_involved"),
     )
-    cp_type = Window.partitionBy("counterparty_type")
+    g = rank_desc(g, ["counterparty_type"], "_value", "rank_within_cp_type")
+    totals = g.groupBy("counterparty_type").agg(F.sum("_value").alias("_type_value"))
+    g = join_null_safe(g, totals, ["counterparty_type"])
     return g.select(
         "fail_reason", "counterparty_type", "occurrences",
         rnd(F.col("_value") / F.lit(1e6), 2).alias("fail_value_M"), "avg_fail_rate", "avg_lag_days",
-        "slo_breach_pct", "tickers_affected", "counterparties_involved",
-        F.rank().over(cp_type.orderBy(_desc("_value"))).alias("rank_within_cp_type"),
-        rnd(pct(F.col("_value"), F.sum("_value").over(cp_type)), 2).alias("pct_of_cp_type_fails"),
+        "slo_breach_pct", "tickers_affected", "counterparties_involved", "rank_within_cp_type",
+        rnd(pct(F.col("_value"), F.col("_type_value")), 2).alias("pct_of_cp_type_fails"),
     )
 
 
@@ -298,14 +305,19 @@ def fail_reason_monthly_trend(clean: DataFrame) -> DataFrame:
         rnd(F.sum("fail_value_usd") / F.lit(1e6), 2).alias("fail_value_M"),
         rnd(F.avg("settlement_lag_days"), 2).alias("avg_lag"),
     )
+    # Per reason the windows see one row per month; the rank within a month
+    # ranges over all reasons (free-text notes included), so it is computed
+    # from range-partitioned running counts instead of a per-month window.
     reason = Window.partitionBy("fail_reason").orderBy(_asc("month_start"))
     m = F.col("fail_value_M")
-    return g.withColumns({
+    g = g.withColumns({
         "mom_change_M": rnd(m - F.lag(m).over(reason), 2),
         "cumulative_fail_value_M": F.sum(m).over(
             reason.rowsBetween(Window.unboundedPreceding, Window.currentRow)),
-        "monthly_rank": F.rank().over(Window.partitionBy("month_start").orderBy(_desc("fail_value_M"))),
     })
+    g = rank_desc(g, ["month_start"], "fail_value_M", "monthly_rank")
+    return g.select("month_start", "fail_reason", "occurrences", "fail_value_M", "avg_lag", "mom_change_M",
+                    "cumulative_fail_value_M", "monthly_rank")
 
 
 def slo_breach_attribution(clean: DataFrame, min_rows: int = 10, k: int = 25) -> DataFrame:
@@ -317,14 +329,14 @@ def slo_breach_attribution(clean: DataFrame, min_rows: int = 10, k: int = 25) ->
         F.sum(F.when(F.col("slo_breach") == 1, F.col("fail_value_usd")).otherwise(F.lit(0.0))).alias("_bv"),
     ).where(F.col("total_records") >= min_rows)
     rate = pct(F.col("slo_breaches"), F.col("total_records"))
-    g = g.withColumn("_rate", rate)
+    g = rank_desc(g.withColumn("_rate", rate), [], "_rate", "breach_rate_rank")
     ranked = g.select(
         *seg, "total_records", "slo_breaches",
         rnd(F.col("_rate"), 2).alias("breach_rate_pct"),
         rnd(F.col("_bv") / F.lit(1e6), 2).alias("breach_value_M"),
         F.when(F.col("_rate") >= 20, "High Risk").when(F.col("_rate") >= 10, "Medium Risk")
         .otherwise("Low Risk").alias("risk_tier"),
-        F.rank().over(Window.orderBy(_desc("_rate"))).alias("breach_rate_rank"),
+        "breach_rate_rank",
     )
     return ranked.orderBy(_desc("breach_rate_pct"), *[_asc(c) for c in seg]).limit(k)
 
