@@ -14,7 +14,7 @@ import datetime as dt
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -36,11 +36,11 @@ def fail_rate_series(clean: DataFrame, keys: list[str]) -> DataFrame:
         F.avg("fail_rate_pct").alias("value"), F.count("fail_rate_pct").alias("points"))
 
 
-def _weekdays_after(last: dt.date, n: int) -> list[dt.date]:
+def _weekdays_after(last: dt.date, n: int, holidays: frozenset = frozenset()) -> list[dt.date]:
     out, d = [], last
     while len(out) < n:
         d = d + dt.timedelta(days=1)
-        if d.weekday() < 5:
+        if d.weekday() < 5 and d not in holidays:
             out.append(d)
     return out
 
@@ -58,7 +58,7 @@ def _result_schema(key_fields: list[T.StructField]) -> T.StructType:
     ])
 
 
-def _fit_one(keys: list[str], steps: int, season: int, min_points: int):
+def _fit_one(keys: list[str], steps: int, season: int, min_points: int, holidays: frozenset):
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
         key_vals = {k: pdf[k].iloc[0] for k in keys}
         s = pdf.dropna(subset=["value"]).sort_values("settlement_date")
@@ -79,7 +79,7 @@ def _fit_one(keys: list[str], steps: int, season: int, min_points: int):
         if not (np.all(np.isfinite(mean)) and np.all(np.isfinite(lo)) and np.all(np.isfinite(hi))):
             return failed()
         dates = list(s["settlement_date"])
-        fut = _weekdays_after(pd.Timestamp(dates[-1]).date(), steps)
+        fut = _weekdays_after(pd.Timestamp(dates[-1]).date(), steps, holidays)
         rows = [dict(key_vals, kind="fitted", step=None, point_date=d, actual=a, value=f, lower=None, upper=None,
                      status="ok") for d, a, f in zip(dates, y, fitted)]
         rows += [dict(key_vals, kind="forecast", step=h + 1, point_date=fut[h], actual=None, value=mean[h],
@@ -89,8 +89,12 @@ def _fit_one(keys: list[str], steps: int, season: int, min_points: int):
 
 
 def fit_series(series: DataFrame, keys: list[str], steps: int = STEPS, season: int = SEASON,
-               min_points: int = MIN_POINTS) -> DataFrame:
-    """Fitted and forecast rows for every key's series (``kind`` tells them apart)."""
+               min_points: int = MIN_POINTS, holidays: list[dt.date] | None = None) -> DataFrame:
+    """Fitted and forecast rows for every key's series (``kind`` tells them apart).
+
+    Forecast dates are the weekdays after each series' last date; pass
+    ``holidays`` (a short list of closure dates) to skip them as well.
+    """
     spark = series.sparkSession
     ship_package(spark)
     key_fields = [series.schema[k] for k in keys]
@@ -99,7 +103,8 @@ def fit_series(series: DataFrame, keys: list[str], steps: int = STEPS, season: i
     # count keeps adaptive execution from coalescing all series into one task.
     width = max(1, spark.sparkContext.defaultParallelism * FITS_PER_CORE)
     return (series.select(*keys, "settlement_date", "value").repartition(width, *keys)
-            .groupBy(*keys).applyInPandas(_fit_one(keys, steps, season, min_points), schema))
+            .groupBy(*keys).applyInPandas(
+                _fit_one(keys, steps, season, min_points, frozenset(holidays or ())), schema))
 
 
 def forecasts(fitted: DataFrame, keys: list[str]) -> DataFrame:
@@ -109,9 +114,17 @@ def forecasts(fitted: DataFrame, keys: list[str]) -> DataFrame:
         "lower", "upper", "status")
 
 
-def forecast_mape(fitted: DataFrame, keys: list[str]) -> DataFrame:
-    """In-sample MAPE per key over points with a non-zero actual."""
-    rows = fitted.where((F.col("kind") == "fitted") & (F.col("actual") != 0))
+def forecast_mape(fitted: DataFrame, keys: list[str], burn_in: int = 0) -> DataFrame:
+    """In-sample MAPE per key over points with a non-zero actual.
+
+    The first fitted value of a differenced model carries no history (it is
+    0); ``burn_in`` leaves out that many leading points of each series.
+    """
+    rows = fitted.where(F.col("kind") == "fitted")
+    if burn_in:
+        order = Window.partitionBy(*keys).orderBy("point_date")
+        rows = rows.withColumn("_pos", F.row_number().over(order)).where(F.col("_pos") > burn_in)
+    rows = rows.where(F.col("actual") != 0)
     err = safe_div(F.abs(F.col("actual") - F.col("value")), F.abs(F.col("actual")))
     return rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("points"),
                                    (F.lit(100.0) * F.avg(err)).alias("mape_pct"))

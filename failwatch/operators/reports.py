@@ -40,11 +40,14 @@ def _desc(c: str) -> Column:
 
 # ---------------------------------------------------------------- daily health
 
-def daily_portfolio_health(clean: DataFrame) -> DataFrame:
+def daily_portfolio_health(clean: DataFrame, reset_yearly: bool = False, zscore_on: str = "daily") -> DataFrame:
     """One row per (date, cutover flag, regime multiplier) with trend windows.
 
     The median is exact, computed from a per-day frequency table of rates.
     The trend windows order all days globally; they run over one row per day.
+    By default the running value never resets and the z-score compares each
+    day's mean rate with all days; ``reset_yearly`` restarts the running value
+    each calendar year, and ``zscore_on="rolling"`` scores the 7-row mean.
     """
     keys = ["settlement_date", "is_post_t1", "regime_base_mult"]
     v = F.col("fail_value_usd")
@@ -69,15 +72,26 @@ def daily_portfolio_health(clean: DataFrame) -> DataFrame:
     running = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     everything = Window.partitionBy()
     avg_rate = F.col("avg_fail_rate_pct")
-    sd = F.stddev_samp(avg_rate).over(everything)
+    if reset_yearly:
+        running = (Window.partitionBy(F.year("settlement_date"))
+                   .orderBy(_asc("settlement_date"), _asc("regime_base_mult"), _asc("is_post_t1"))
+                   .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     out = daily.withColumns({
         "rolling_7d_avg_fail_rate": rnd(F.avg(avg_rate).over(last7), 4),
         "rolling_7d_slo_pct": rnd(F.avg("slo_compliance_pct").over(last7), 2),
         "fail_rate_dod_change": rnd(avg_rate - F.lag(avg_rate).over(order), 4),
         "ytd_fail_value": F.sum("total_fail_value").over(running),
-        "fail_rate_zscore": rnd(safe_div(avg_rate - F.avg(avg_rate).over(everything),
-                                         F.when(sd != 0, sd)), 3),
+        "_rolling_raw": F.avg(avg_rate).over(last7),
     })
+    if zscore_on == "rolling":
+        scored = F.col("_rolling_raw")
+    elif zscore_on == "daily":
+        scored = avg_rate
+    else:
+        raise ValueError("zscore_on must be 'daily' or 'rolling'")
+    sd = F.stddev_samp(scored).over(everything)
+    out = out.withColumn("fail_rate_zscore",
+                         rnd(safe_div(scored - F.avg(scored).over(everything), F.when(sd != 0, sd)), 3))
     return out.select(
         "settlement_date", "is_post_t1", "regime_base_mult", "total_fail_records", "tickers_with_fails",
         "counterparties_with_fails", "total_shares_failed", "total_fail_value", "avg_fail_rate_pct",

@@ -29,4 +29,6 @@ def write_csv(df: DataFrame, path: str, single_file: bool = False, order_by: lis
         out = out.coalesce(1)
         if order_by:
             out = out.sortWithinPartitions(*order_by)
-    out.write.mode("overwrite").option("header", True).csv(path)
+    # Text is exported exactly as stored: Spark's CSV writer trims spaces unless told not to.
+    (out.write.mode("overwrite").option("header", True)
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))

@@ -87,3 +87,16 @@ def test_series_is_daily_mean_without_filling(spark):
     assert got[("A", dt.date(2024, 1, 2))] == (2.0, 2)
     assert got[("A", dt.date(2024, 1, 5))] == (None, 0)
     assert got[(None, dt.date(2024, 1, 3))] == (2.0, 1)
+
+
+def test_forecast_dates_can_skip_holidays_and_mape_burn_in(spark):
+    series = {"CP1": simulate(60, 0.3, 0.1, -0.5, 0.1, seed=11)}
+    frame = _series_frame(spark, series)
+    last = max(r["settlement_date"] for r in frame.collect())
+    first_weekday = forecast._weekdays_after(last, 1)[0]
+    fitted = forecast.fit_series(frame, ["counterparty_id"], holidays=[first_weekday])
+    dates = [r["forecast_date"] for r in forecast.forecasts(fitted, ["counterparty_id"]).collect()]
+    assert first_weekday not in dates and len(dates) == 30
+    full = forecast.forecast_mape(fitted, ["counterparty_id"]).first()
+    trimmed = forecast.forecast_mape(fitted, ["counterparty_id"], burn_in=1).first()
+    assert trimmed["points"] == full["points"] - 1
