@@ -11,12 +11,25 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from failwatch.operators import approx, enrich, feed_reports, kpis, quality, reports, threshold
+from pyspark.sql import functions as F
+
+from failwatch.operators import approx, enrich, feed_reports, forecast, kpis, model, quality, reports, threshold
 from failwatch.operators.clean import build_clean, clean_rows, rejected_rows
+from failwatch.plans.breach_model import run_breach_model
+from failwatch.plans.feed_refresh import regulator_feed_refresh as refresh_feed
+from failwatch.plans.forecast_run import run_portfolio_forecast
+from failwatch.plans.load import load_clean_fails
+from failwatch.plans.nightly import nightly_report_refresh as refresh_nightly
+from failwatch.schema import FAIL_RECORD_SCHEMA, FEED_SCHEMA
 from failwatch.session import scratch_path
 from failwatch.sources.feed import parse_feed_archives
 from failwatch.sources.sinks import write_table
 from failwatch.sources.tables import Tables
+from failwatch.streaming.fails import (daily_totals_stream, ingest_clean_stream, kpi_grades_stream,
+                                       latest_snapshot, read_clean_table, read_or_none, threshold_alert_stream)
+from failwatch.streaming.feed import feed_ingest_stream
+from failwatch.streaming.sources import archive_table_stream, fail_record_stream
+from failwatch.streaming.upsert import read_current, upsert_stream
 
 
 def _out(spark: SparkSession, out_dir: str | None, name: str) -> str:
@@ -81,7 +94,6 @@ def ingest_fail_records(spark: SparkSession, data_dir: str, out_dir: str | None
 
 
 def build_clean_fails(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    from failwatch.plans.load import load_clean_fails
     return load_clean_fails(Tables(spark, data_dir).fails(), out_dir or scratch_path(spark, "load")).clean
 
 
@@ -251,12 +263,10 @@ def approx_distinct_by_counterparty(spark: SparkSession, data_dir: str) -> DataF
 # --------------------------------------------------------- breach model
 
 def _features(spark, data_dir) -> DataFrame:
-    from failwatch.operators import model
     return model.breach_features(clean_rows(Tables(spark, data_dir).fails()))
 
 
 def encode_labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    from failwatch.operators import model
     return model.encode_labels(clean_rows(Tables(spark, data_dir).fails()))
 
 
@@ -265,41 +275,32 @@ def breach_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    from failwatch.operators import model
     return model.split_summary(model.stratified_split(_features(spark, data_dir)))
 
 
 def class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
-    from pyspark.sql import functions as F
-
-    from failwatch.operators import model
     marked = model.stratified_split(_features(spark, data_dir))
     return model.class_weights(marked.where(F.col("is_test") == 0))
 
 
 def roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
-    from failwatch.operators import model
     return model.roc_curve(model.standin_scores(_features(spark, data_dir)))
 
 
 def roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
-    from failwatch.operators import model
     return model.roc_auc(model.standin_scores(_features(spark, data_dir)))
 
 
 def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    from failwatch.operators import model
     return model.confusion_matrix(model.predicted_from_scores(model.standin_scores(_features(spark, data_dir))))
 
 
 def classification_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    from failwatch.operators import model
     return model.classification_report(
         model.predicted_from_scores(model.standin_scores(_features(spark, data_dir))))
 
 
 def _breach_run(spark, data_dir, out_dir, explain_rows):
-    from failwatch.plans.breach_model import run_breach_model
     return run_breach_model(Tables(spark, data_dir).fails(), out_dir or scratch_path(spark, "breach-model"),
                             explain_rows=explain_rows)
 
@@ -310,10 +311,9 @@ def breach_model_run(spark: SparkSession, data_dir: str, out_dir: str | None = N
 
 def train_breach_model(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The trained model's feature importances and size, one row per feature."""
-    from failwatch.operators.model import FEATURES
     run = _breach_run(spark, data_dir, out_dir, False)
     imp = run.model.featureImportances.toArray().tolist()
-    rows = [(f, float(v), run.model.getNumTrees) for f, v in zip(FEATURES, imp)]
+    rows = [(f, float(v), run.model.getNumTrees) for f, v in zip(model.FEATURES, imp)]
     return spark.createDataFrame(rows, "feature string, importance double, trees int")
 
 
@@ -332,27 +332,21 @@ def shap_importance(spark: SparkSession, data_dir: str, out_dir: str | None = No
 # ------------------------------------------------------------ forecasting
 
 def fail_rate_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    from failwatch.operators import forecast
     return forecast.fail_rate_series(clean_rows(Tables(spark, data_dir).fails()), ["counterparty_id"])
 
 
 def forecast_fail_rate_by_counterparty(spark: SparkSession, data_dir: str) -> DataFrame:
-    from failwatch.operators import forecast
     series = forecast.fail_rate_series(clean_rows(Tables(spark, data_dir).fails()), ["counterparty_id"])
     return forecast.forecasts(forecast.fit_series(series, ["counterparty_id"]), ["counterparty_id"])
 
 
 def forecast_fail_rate_by_ticker(spark: SparkSession, data_dir: str) -> DataFrame:
-    from pyspark.sql import functions as F
-
-    from failwatch.operators import forecast
     rows = clean_rows(Tables(spark, data_dir).fails()).where(F.col("ticker").isNotNull())
     series = forecast.fail_rate_series(rows, ["ticker"])
     return forecast.forecasts(forecast.fit_series(series, ["ticker"]), ["ticker"])
 
 
 def _forecast_run(spark, data_dir, out_dir):
-    from failwatch.plans.forecast_run import run_portfolio_forecast
     return run_portfolio_forecast(clean_rows(Tables(spark, data_dir).fails()),
                                   out_dir or scratch_path(spark, "forecast"))
 
@@ -377,19 +371,14 @@ def _empty(spark: SparkSession, schema) -> DataFrame:
 
 
 def stream_fail_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    from failwatch.schema import FAIL_RECORD_SCHEMA
-    from failwatch.streaming.fails import _read_or_none, ingest_clean_stream, read_clean_table
-    from failwatch.streaming.sources import fail_record_stream
     table, ckpt = _stream_dirs(spark, out_dir, "stream-fail-ingest")
     ingest_clean_stream(fail_record_stream(spark, data_dir, "fail_records.parquet"), table, ckpt).awaitTermination()
-    if _read_or_none(spark, table) is None:
+    if read_or_none(spark, table) is None:
         return _empty(spark, FAIL_RECORD_SCHEMA)
     return read_clean_table(spark, table)
 
 
 def stream_daily_health(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    from failwatch.streaming.fails import daily_totals_stream, latest_snapshot
-    from failwatch.streaming.sources import fail_record_stream
     folder, ckpt = _stream_dirs(spark, out_dir, "stream-daily-health")
     daily_totals_stream(fail_record_stream(spark, data_dir, "fail_records.parquet"), folder, ckpt).awaitTermination()
     out = latest_snapshot(spark, folder)
@@ -399,8 +388,6 @@ def stream_daily_health(spark: SparkSession, data_dir: str, out_dir: str | None
 
 
 def stream_kpi_alerts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    from failwatch.streaming.fails import kpi_grades_stream, latest_snapshot
-    from failwatch.streaming.sources import fail_record_stream
     folder, ckpt = _stream_dirs(spark, out_dir, "stream-kpi-alerts")
     changes = folder + "-changes"
     kpi_grades_stream(fail_record_stream(spark, data_dir, "fail_records.parquet"), folder, changes,
@@ -412,8 +399,6 @@ def stream_kpi_alerts(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 
 def stream_threshold_alerts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    from failwatch.streaming.fails import latest_snapshot, threshold_alert_stream
-    from failwatch.streaming.sources import fail_record_stream
     folder, ckpt = _stream_dirs(spark, out_dir, "stream-threshold-alerts")
     threshold_alert_stream(fail_record_stream(spark, data_dir, "fail_records.parquet"),
                            _calendar(spark, data_dir), folder, ckpt).awaitTermination()
@@ -423,39 +408,29 @@ def stream_threshold_alerts(spark: SparkSession, data_dir: str, out_dir: str | N
 
 
 def stream_feed_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    from failwatch.schema import FEED_SCHEMA
-    from failwatch.streaming.feed import feed_ingest_stream
-    from failwatch.streaming.fails import _read_or_none
-    from failwatch.streaming.sources import archive_table_stream
     table, ckpt = _stream_dirs(spark, out_dir, "stream-feed-ingest")
     feed_ingest_stream(archive_table_stream(spark, data_dir, "feed_archives.parquet"), table, ckpt).awaitTermination()
-    out = _read_or_none(spark, table)
+    out = read_or_none(spark, table)
     return out if out is not None else _empty(spark, FEED_SCHEMA)
 
 
 # ---------------------------------------------------------- end-to-end runs
 
 def nightly_report_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    from failwatch.plans.nightly import nightly_report_refresh as refresh
-    return refresh(Tables(spark, data_dir).fails(), out_dir or scratch_path(spark, "nightly"))
+    return refresh_nightly(Tables(spark, data_dir).fails(), out_dir or scratch_path(spark, "nightly"))
 
 
 def regulator_feed_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    from failwatch.plans.feed_refresh import regulator_feed_refresh as refresh
-    return refresh(Tables(spark, data_dir).feed_archives(), _calendar(spark, data_dir),
-                   out_dir or scratch_path(spark, "feed-refresh"))
+    return refresh_feed(Tables(spark, data_dir).feed_archives(), _calendar(spark, data_dir),
+                        out_dir or scratch_path(spark, "feed-refresh"))
 
 
 def incremental_fail_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    from failwatch.schema import FAIL_RECORD_SCHEMA
-    from failwatch.streaming.fails import _read_or_none
-    from failwatch.streaming.sources import fail_record_stream
-    from failwatch.streaming.upsert import read_current, upsert_stream
     base = out_dir or scratch_path(spark, "upsert")
     table = os.path.join(base, "current")
     upsert_stream(fail_record_stream(spark, data_dir, "fail_records.parquet"), table,
                   os.path.join(base, "quarantine"), os.path.join(base, "staging"),
                   os.path.join(base, "checkpoint")).awaitTermination()
-    if _read_or_none(spark, table) is None:
+    if read_or_none(spark, table) is None:
         return _empty(spark, FAIL_RECORD_SCHEMA)
     return read_current(spark, table)
