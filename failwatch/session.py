@@ -36,13 +36,17 @@ def build_session(app_name: str = "failwatch", master: str | None = None,
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    The cluster names it; when it is unset (a local run or a test) a fresh
-    folder under the system temp directory is registered instead.
+    The cluster names it. Only a local-mode session (a test or a laptop run)
+    without it gets a fresh folder under the system temp directory; on a
+    cluster a machine-local folder would not survive lost executors, so the
+    setting is required there.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder shared by the cluster")
         import tempfile
         root = tempfile.mkdtemp(prefix="failwatch-ckpt-")
         spark.conf.set("spark.checkpoint.dir", root)
