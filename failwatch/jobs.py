@@ -434,3 +434,10 @@ def incremental_fail_upsert(spark: SparkSession, data_dir: str, out_dir: str | N
     if read_or_none(spark, table) is None:
         return _empty(spark, FAIL_RECORD_SCHEMA)
     return read_current(spark, table)
+
+
+# ------------------------------------------------------------- added views
+
+def counterparty_streak_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    streaks = enrich.fail_streaks(Tables(spark, data_dir).fails(), _calendar(spark, data_dir), reset="pair")
+    return reports.counterparty_streak_summary(streaks)

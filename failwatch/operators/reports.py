@@ -369,3 +369,24 @@ def counterparty_efficiency(clean: DataFrame, weights: tuple[float, float, float
              + F.lit(wb) * (1 - F.percent_rank().over(allg.orderBy(_asc("slo_breach_pct")))))
     g = g.withColumn("efficiency_score", rnd(score, 4))
     return g.withColumn("efficiency_rank", F.rank().over(allg.orderBy(_desc("efficiency_score"))))
+
+
+# ------------------------------------------------------- streak summary
+
+def counterparty_streak_summary(streaks: DataFrame, days: int = THRESHOLD_DAYS) -> DataFrame:
+    """Per counterparty: securities failed, longest run, persistent and still-open runs.
+
+    ``streaks`` holds one row per fail key with its consecutive-day run
+    (``fail_streaks(..., reset="pair")``). A run is open when it includes the
+    latest fail day in the data.
+    """
+    last = streaks.agg(F.max("settlement_date").alias("_last"))
+    s = streaks.withColumn("_one", F.lit(1)).join(F.broadcast(last.withColumn("_one", F.lit(1))), "_one")
+    is_last = F.col("settlement_date") == F.col("_last")
+    return s.groupBy("counterparty_id").agg(
+        F.countDistinct("ticker").alias("securities_failed"),
+        F.max("streak").cast("int").alias("longest_streak"),
+        F.countDistinct(F.when(F.col("streak") >= days, F.col("ticker"))).alias("securities_persistent"),
+        F.count_if(is_last).alias("open_streaks"),
+        F.max(F.when(is_last, F.col("streak"))).cast("int").alias("longest_open_streak"),
+    )
