@@ -441,3 +441,8 @@ def incremental_fail_upsert(spark: SparkSession, data_dir: str, out_dir: str | N
 def counterparty_streak_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     streaks = enrich.fail_streaks(Tables(spark, data_dir).fails(), _calendar(spark, data_dir), reset="pair")
     return reports.counterparty_streak_summary(streaks)
+
+
+def feed_coverage_by_security(spark: SparkSession, data_dir: str) -> DataFrame:
+    reconciled = feed_reports.feed_vs_internal_reconciliation(Tables(spark, data_dir).fails(), _feed(spark, data_dir))
+    return feed_reports.feed_coverage_by_security(reconciled)

@@ -98,3 +98,14 @@ def test_upsert_is_latest_wins_whatever_the_batching(spark, odd_dir):
     assert_same_rows(got.collect(), want.collect())
     quarantined = spark.read.parquet(os.path.join(base, "quarantine")).count()
     assert quarantined == raw.count() - keyed.count()
+
+
+def test_feed_coverage_adds_up_to_the_reconciliation(spark, sf001):
+    rec = jobs.feed_vs_internal_reconciliation(spark, sf001)
+    cov = jobs.feed_coverage_by_security(spark, sf001)
+    both = rec.where(F.col("internal_shares").isNotNull() & F.col("feed_shares").isNotNull())
+    want = both.agg(F.sum("internal_shares"), F.sum("feed_shares"), F.count(F.lit(1))).first()
+    got = cov.agg(F.sum("internal_shares_matched"), F.sum("feed_shares_matched"), F.sum("days_both")).first()
+    assert tuple(got) == tuple(want)
+    assert cov.agg(F.sum("days_feed_only")).first()[0] == rec.where("status = 'feed_only'").count()
+    assert cov.where("coverage_pct < 0").count() == 0
