@@ -446,3 +446,11 @@ def counterparty_streak_summary(spark: SparkSession, data_dir: str) -> DataFrame
 def feed_coverage_by_security(spark: SparkSession, data_dir: str) -> DataFrame:
     reconciled = feed_reports.feed_vs_internal_reconciliation(Tables(spark, data_dir).fails(), _feed(spark, data_dir))
     return feed_reports.feed_coverage_by_security(reconciled)
+
+
+def threshold_watch_list_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.threshold_watch_list(_clean(spark, data_dir), by=["month_start"])
+
+
+def breach_rate_by_counterparty_type_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.breach_rate_by_counterparty_type_trend(_clean(spark, data_dir))

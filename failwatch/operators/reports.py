@@ -209,10 +209,14 @@ def sector_fail_trend_weekly(clean: DataFrame) -> DataFrame:
 # ----------------------------------------------------------- watch list
 
 def threshold_watch_list(clean: DataFrame, days: int = THRESHOLD_DAYS,
-                         shares: int = THRESHOLD_SHARES) -> DataFrame:
-    """Securities with a fail streak of ``days`` or more, and the action each needs."""
+                         shares: int = THRESHOLD_SHARES, by: list[str] | None = None) -> DataFrame:
+    """Securities with a fail streak of ``days`` or more, and the action each needs.
+
+    ``by`` adds grouping columns in front, e.g. ``["month_start"]`` for a
+    watch list per settlement month.
+    """
     streak = F.col("days_failed_consecutive")
-    g = clean.groupBy("ticker", "sector").agg(
+    g = clean.groupBy(*(by or []), "ticker", "sector").agg(
         F.countDistinct("counterparty_id").alias("counterparties_failing"),
         F.max(streak).cast("int").alias("max_consecutive_days"),
         F.count_if((streak >= days) & (F.col("quantity_failed") >= shares)).alias("threshold_events"),
@@ -390,3 +394,16 @@ def counterparty_streak_summary(streaks: DataFrame, days: int = THRESHOLD_DAYS)
         F.count_if(is_last).alias("open_streaks"),
         F.max(F.when(is_last, F.col("streak"))).cast("int").alias("longest_open_streak"),
     )
+
+
+def breach_rate_by_counterparty_type_trend(clean: DataFrame) -> DataFrame:
+    """Monthly SLO breach rate per counterparty type, with the month's post-cutover share."""
+    df = clean if "month_start" in clean.columns else clean.withColumn(
+        "month_start", F.trunc("settlement_date", "month"))
+    g = df.groupBy("month_start", "counterparty_type").agg(
+        _rows().alias("records"),
+        F.sum("slo_breach").cast("bigint").alias("slo_breaches"),
+        F.count_if(F.col("is_post_t1") == 1).alias("_post"))
+    return g.select("month_start", "counterparty_type", "records", "slo_breaches",
+                    pct(F.col("slo_breaches"), F.col("records")).alias("breach_pct"),
+                    pct(F.col("_post"), F.col("records")).alias("post_t1_share_pct"))
