@@ -12,6 +12,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from failwatch.operators import quality, reports
 from failwatch.plans.load import load_clean_fails
@@ -34,15 +35,19 @@ REPORTS = {
 
 # Reports users read as CSV, with the sort order of each file.
 CSV_EXPORTS = {
-    "daily_portfolio_health": ["settlement_date"],
-    "counterparty_risk_ranking": ["composite_risk_score"],
-    "sector_fail_analysis": ["is_post_t1", "sector"],
-    "fail_reason_analysis": ["counterparty_type", "fail_reason"],
+    "daily_portfolio_health": [F.col("settlement_date")],
+    "counterparty_risk_ranking": [F.col("composite_risk_score").desc()],
+    "sector_fail_analysis": [F.col("is_post_t1"), F.col("fail_value_M").desc()],
+    "fail_reason_analysis": [F.col("counterparty_type"), F.col("fail_value_M").desc()],
 }
 
 
-def nightly_report_refresh(raw_input: DataFrame, out_dir: str) -> DataFrame:
-    """Run the whole refresh; return (table_name, row_count) for every table written."""
+def nightly_report_refresh(raw_input: DataFrame, out_dir: str, register_views: bool = True) -> DataFrame:
+    """Run the whole refresh; return (table_name, row_count) for every table written.
+
+    With ``register_views`` every stored table is also registered as a
+    temporary view of its name, so it can be queried with Spark SQL.
+    """
     spark = raw_input.sparkSession
     counts: list[tuple[str, int]] = []
 
@@ -58,6 +63,12 @@ def nightly_report_refresh(raw_input: DataFrame, out_dir: str) -> DataFrame:
         stored[name] = write_table(build(load.clean), os.path.join(out_dir, name))
         counts.append((name, stored[name].count()))
 
+    if register_views:
+        tables = {"raw_fails": raw, "clean_fails": load.clean, "quality_audit": load.audit,
+                  "integrity_checks": load.integrity, **stored}
+        for name, df in tables.items():
+            df.createOrReplaceTempView(name)
+
     exports = os.path.join(out_dir, "csv")
     write_csv(load.clean, os.path.join(exports, "clean_fails"))
     for name, order in CSV_EXPORTS.items():

@@ -18,7 +18,7 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
     return df.sparkSession.read.parquet(path)
 
 
-def write_csv(df: DataFrame, path: str, single_file: bool = False, order_by: list[str] | None = None) -> None:
+def write_csv(df: DataFrame, path: str, single_file: bool = False, order_by: list | None = None) -> None:
     """Export ``df`` as header CSV, replacing earlier output.
 
     ``single_file`` writes one sorted file and is meant for small reports;

@@ -32,6 +32,7 @@ def test_nightly_refresh_counts_match_each_query_and_rerun_replaces(spark, odd_d
     second = {r["table_name"]: r["row_count"] for r in jobs.nightly_report_refresh(spark, odd_dir, out).collect()}
     assert second == first
     assert os.path.isdir(os.path.join(out, "csv", "counterparty_risk_ranking"))
+    assert spark.sql("SELECT count(*) FROM clean_fails").first()[0] == first["clean_fails"]
 
 
 def test_feed_refresh_counts_and_refusal(spark, sf001):
