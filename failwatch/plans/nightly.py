@@ -33,13 +33,14 @@ REPORTS = {
     "counterparty_efficiency": reports.counterparty_efficiency,
 }
 
-# Reports users read as CSV, with the sort order of each file.
-CSV_EXPORTS = {
-    "daily_portfolio_health": [F.col("settlement_date")],
-    "counterparty_risk_ranking": [F.col("composite_risk_score").desc()],
-    "sector_fail_analysis": [F.col("is_post_t1"), F.col("fail_value_M").desc()],
-    "fail_reason_analysis": [F.col("counterparty_type"), F.col("fail_value_M").desc()],
-}
+def csv_exports() -> dict:
+    """Reports users read as CSV, with the sort order of each file."""
+    return {
+        "daily_portfolio_health": [F.col("settlement_date")],
+        "counterparty_risk_ranking": [F.col("composite_risk_score").desc()],
+        "sector_fail_analysis": [F.col("is_post_t1"), F.col("fail_value_M").desc()],
+        "fail_reason_analysis": [F.col("counterparty_type"), F.col("fail_value_M").desc()],
+    }
 
 
 def nightly_report_refresh(raw_input: DataFrame, out_dir: str, register_views: bool = True) -> DataFrame:
@@ -71,6 +72,6 @@ def nightly_report_refresh(raw_input: DataFrame, out_dir: str, register_views: b
 
     exports = os.path.join(out_dir, "csv")
     write_csv(load.clean, os.path.join(exports, "clean_fails"))
-    for name, order in CSV_EXPORTS.items():
+    for name, order in csv_exports().items():
         write_csv(stored[name], os.path.join(exports, name), single_file=True, order_by=order)
     return spark.createDataFrame(counts, "table_name string, row_count bigint")
