@@ -10,15 +10,20 @@ run.
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from failwatch.operators import quality, reports
 from failwatch.plans.load import load_clean_fails
+from failwatch.session import checkpoint_root
 from failwatch.sources.sinks import write_csv, write_table
 
-# Reports written as tables, in run order.
+# Report jobs in flight at once.
+REPORT_THREADS = 4
+
+# Reports written as tables.
 REPORTS = {
     "slo_summary": quality.slo_summary,
     "daily_portfolio_health": reports.daily_portfolio_health,
@@ -59,10 +64,20 @@ def nightly_report_refresh(raw_input: DataFrame, out_dir: str, register_views: b
     counts.append(("quality_audit", load.audit.count()))
     counts.append(("integrity_checks", load.integrity.count()))
 
-    stored = {}
-    for name, build in REPORTS.items():
-        stored[name] = write_table(build(load.clean), os.path.join(out_dir, name))
-        counts.append((name, stored[name].count()))
+    # The reports are independent jobs over the stored clean fact; submitting
+    # them from a few threads lets Spark run them side by side when one alone
+    # would not fill the cluster.
+    checkpoint_root(spark)
+
+    def build_one(item):
+        name, build = item
+        df = write_table(build(load.clean), os.path.join(out_dir, name))
+        return name, df, df.count()
+
+    with ThreadPoolExecutor(max_workers=REPORT_THREADS) as pool:
+        results = list(pool.map(build_one, REPORTS.items()))
+    stored = {name: df for name, df, _ in results}
+    counts.extend((name, n) for name, _, n in results)
 
     if register_views:
         tables = {"raw_fails": raw, "clean_fails": load.clean, "quality_audit": load.audit,
