@@ -11,6 +11,7 @@ affect the others.
 from __future__ import annotations
 
 import datetime as dt
+from statistics import NormalDist
 
 import numpy as np
 import pandas as pd
@@ -25,7 +26,6 @@ from failwatch.session import ship_package
 MIN_POINTS = 20
 STEPS = 30
 SEASON = 5
-Z90 = 1.6448536269514722
 # Fit tasks per core: enough to balance uneven series lengths.
 FITS_PER_CORE = 4
 
@@ -58,7 +58,7 @@ def _result_schema(key_fields: list[T.StructField]) -> T.StructType:
     ])
 
 
-def _fit_one(keys: list[str], steps: int, season: int, min_points: int, holidays: frozenset):
+def _fit_one(keys: list[str], steps: int, season: int, min_points: int, holidays: frozenset, z: float):
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
         key_vals = {k: pdf[k].iloc[0] for k in keys}
         s = pdf.dropna(subset=["value"]).sort_values("settlement_date")
@@ -73,7 +73,7 @@ def _fit_one(keys: list[str], steps: int, season: int, min_points: int, holidays
             return failed()
         try:
             params = sarima.fit(y, season)
-            fitted, mean, lo, hi = sarima.forecast(y, params, steps, season, Z90)
+            fitted, mean, lo, hi = sarima.forecast(y, params, steps, season, z)
         except (FloatingPointError, ValueError, ZeroDivisionError, np.linalg.LinAlgError):
             return failed()
         if not (np.all(np.isfinite(mean)) and np.all(np.isfinite(lo)) and np.all(np.isfinite(hi))):
@@ -89,12 +89,15 @@ def _fit_one(keys: list[str], steps: int, season: int, min_points: int, holidays
 
 
 def fit_series(series: DataFrame, keys: list[str], steps: int = STEPS, season: int = SEASON,
-               min_points: int = MIN_POINTS, holidays: list[dt.date] | None = None) -> DataFrame:
+               min_points: int = MIN_POINTS, holidays: list[dt.date] | None = None,
+               alpha: float = 0.10) -> DataFrame:
     """Fitted and forecast rows for every key's series (``kind`` tells them apart).
 
     Forecast dates are the weekdays after each series' last date; pass
-    ``holidays`` (a short list of closure dates) to skip them as well.
+    ``holidays`` (a short list of closure dates) to skip them as well. The
+    interval covers 1 - ``alpha`` of the forecast distribution.
     """
+    z = NormalDist().inv_cdf(1.0 - alpha / 2.0)
     spark = series.sparkSession
     ship_package(spark)
     key_fields = [series.schema[k] for k in keys]
@@ -104,7 +107,7 @@ def fit_series(series: DataFrame, keys: list[str], steps: int = STEPS, season: i
     width = max(1, spark.sparkContext.defaultParallelism * FITS_PER_CORE)
     return (series.select(*keys, "settlement_date", "value").repartition(width, *keys)
             .groupBy(*keys).applyInPandas(
-                _fit_one(keys, steps, season, min_points, frozenset(holidays or ())), schema))
+                _fit_one(keys, steps, season, min_points, frozenset(holidays or ()), z), schema))
 
 
 def forecasts(fitted: DataFrame, keys: list[str]) -> DataFrame:

@@ -199,6 +199,15 @@ def sector_fail_trend_daily(clean: DataFrame) -> DataFrame:
     return _sector_trend(clean, "settlement_date", False)
 
 
+def sector_fail_trend(clean: DataFrame, grain: str = "day") -> DataFrame:
+    """Fail counts, value and mean rate per sector and asset class, by day or by week."""
+    if grain == "day":
+        return sector_fail_trend_daily(clean)
+    if grain == "week":
+        return sector_fail_trend_weekly(clean)
+    raise ValueError("grain must be 'day' or 'week'")
+
+
 def sector_fail_trend_weekly(clean: DataFrame) -> DataFrame:
     """Weekly trend; weeks start on Monday (``week_start`` of the clean fact)."""
     df = clean if "week_start" in clean.columns else clean.withColumn(

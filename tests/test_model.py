@@ -87,6 +87,8 @@ def test_attributions_sum_to_model_margin(spark):
     imp = explain.shap_importance(spark.createDataFrame(shap)).orderBy("importance_rank").collect()
     assert [r["importance_rank"] for r in imp] == list(range(1, 13))
     assert all(a["mean_abs_shap"] >= b["mean_abs_shap"] for a, b in zip(imp, imp[1:]))
+    top3 = explain.shap_importance(spark.createDataFrame(shap), k=3).orderBy("importance_rank").collect()
+    assert [r["feature"] for r in top3] == [r["feature"] for r in imp[:3]]
 
 
 def test_stratified_split_is_exact_per_class_and_repeatable(spark):
