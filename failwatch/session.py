@@ -12,12 +12,24 @@ from pyspark.sql import functions as F
 DEFAULT_BROADCAST_ROWS = 2_000_000
 
 
+# Sizing for a large cluster reading many terabytes: scan splits and target
+# shuffle partitions of about 256 MB, and a wide initial shuffle that adaptive
+# execution coalesces down to what each stage actually holds.
+CLUSTER_SETTINGS = {
+    "spark.sql.files.maxPartitionBytes": str(256 * 1024 * 1024),
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(256 * 1024 * 1024),
+    "spark.sql.adaptive.coalescePartitions.initialPartitionNum": "4000",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(512 * 1024 * 1024),
+}
+
+
 def build_session(app_name: str = "failwatch", master: str | None = None,
-                  shuffle_partitions: int | None = None) -> SparkSession:
+                  shuffle_partitions: int | None = None, cluster_sizing: bool = True) -> SparkSession:
     """Return a session with adaptive execution on and the UI off.
 
-    On a cluster the master and shuffle width come from spark-submit; the
-    arguments only matter for local runs.
+    On a cluster the master comes from spark-submit and ``CLUSTER_SETTINGS``
+    size scans and shuffles for large inputs; local runs pass ``master`` and
+    a small ``shuffle_partitions`` and may turn the sizing off.
     """
     builder = (SparkSession.builder.appName(app_name)
                .config("spark.ui.enabled", "false")
@@ -26,6 +38,9 @@ def build_session(app_name: str = "failwatch", master: str | None = None,
                .config("spark.sql.adaptive.skewJoin.enabled", "true")
                .config("spark.sql.session.timeZone", "UTC")
                .config("spark.sql.execution.arrow.pyspark.enabled", "true"))
+    if cluster_sizing and not (master or "").startswith("local"):
+        for key, value in CLUSTER_SETTINGS.items():
+            builder = builder.config(key, value)
     if master:
         builder = builder.master(master)
     if shuffle_partitions:
