@@ -454,3 +454,7 @@ def threshold_watch_list_by_month(spark: SparkSession, data_dir: str) -> DataFra
 
 def breach_rate_by_counterparty_type_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.breach_rate_by_counterparty_type_trend(_clean(spark, data_dir))
+
+
+def counterparty_breach_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.counterparty_breach_drivers(_clean(spark, data_dir))

@@ -416,3 +416,25 @@ def breach_rate_by_counterparty_type_trend(clean: DataFrame) -> DataFrame:
     return g.select("month_start", "counterparty_type", "records", "slo_breaches",
                     pct(F.col("slo_breaches"), F.col("records")).alias("breach_pct"),
                     pct(F.col("_post"), F.col("records")).alias("post_t1_share_pct"))
+
+
+def counterparty_breach_drivers(clean: DataFrame, k: int = 3) -> DataFrame:
+    """The ``k`` fail reasons and ``k`` securities with most SLO breaches per counterparty.
+
+    Each driver carries its breaches, its share of the counterparty's breaches
+    and its rank (ties share a rank, so a tie at the cut can return more than
+    ``k``). Drivers without breaches are left out. Ranks come from
+    range-partitioned running counts, since a counterparty's securities grow
+    with the data.
+    """
+    breached = clean.where(F.col("slo_breach") == 1)
+    parts = []
+    for driver_type, col in (("fail_reason", "fail_reason"), ("ticker", "ticker")):
+        parts.append(breached.groupBy("counterparty_id", F.col(col).alias("driver")).agg(
+            _rows().alias("breaches")).withColumn("driver_type", F.lit(driver_type)))
+    drivers = parts[0].unionByName(parts[1])
+    totals = breached.groupBy("counterparty_id").agg(_rows().alias("_total"))
+    ranked = rank_desc(drivers, ["counterparty_id", "driver_type"], "breaches", "driver_rank")
+    ranked = join_null_safe(ranked.where(F.col("driver_rank") <= k), totals, ["counterparty_id"])
+    return ranked.select("counterparty_id", "driver_type", "driver", "breaches",
+                         pct(F.col("breaches"), F.col("_total")).alias("share_of_breaches_pct"), "driver_rank")
