@@ -458,3 +458,7 @@ def breach_rate_by_counterparty_type_trend(spark: SparkSession, data_dir: str) -
 
 def counterparty_breach_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.counterparty_breach_drivers(_clean(spark, data_dir))
+
+
+def counterparty_onboarding_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.counterparty_onboarding_cohorts(_clean(spark, data_dir), Tables(spark, data_dir).counterparties())

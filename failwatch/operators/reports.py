@@ -15,6 +15,7 @@ from failwatch.functions.numeric import pct, round_half_away as rnd, safe_div
 from failwatch.functions.ordering import rank_desc
 from failwatch.functions.stats import exact_median
 from failwatch.schema import THRESHOLD_DAYS, THRESHOLD_SHARES
+from failwatch.session import broadcast_if_small
 
 CRITICAL_VALUE = 10000000
 HIGH_VALUE = 1000000
@@ -438,3 +439,21 @@ def counterparty_breach_drivers(clean: DataFrame, k: int = 3) -> DataFrame:
     ranked = join_null_safe(ranked.where(F.col("driver_rank") <= k), totals, ["counterparty_id"])
     return ranked.select("counterparty_id", "driver_type", "driver", "breaches",
                          pct(F.col("breaches"), F.col("_total")).alias("share_of_breaches_pct"), "driver_rank")
+
+
+def counterparty_onboarding_cohorts(clean: DataFrame, counterparties: DataFrame) -> DataFrame:
+    """Fail and breach figures of counterparties grouped by onboarding year.
+
+    Fail rows join the counterparty table on the exact id; rows whose
+    counterparty is unknown or has no onboarding date form the NULL cohort.
+    """
+    cps = broadcast_if_small(counterparties.select(
+        "counterparty_id", F.year("onboarded_on").cast("int").alias("onboarding_year")).dropDuplicates(["counterparty_id"]))
+    rows = clean.join(cps, "counterparty_id", "left")
+    return rows.groupBy("onboarding_year").agg(
+        F.countDistinct("counterparty_id").alias("counterparties"),
+        _rows().alias("fail_records"),
+        rnd(F.sum("fail_value_usd") / F.lit(1e6), 2).alias("fail_value_M"),
+        rnd(F.avg("fail_rate_pct"), 4).alias("avg_fail_rate"),
+        rnd(_breach_pct(), 2).alias("slo_breach_pct"),
+    )
