@@ -17,9 +17,21 @@ from failwatch.functions.stats import exact_median
 from failwatch.schema import THRESHOLD_DAYS, THRESHOLD_SHARES
 from failwatch.session import broadcast_if_small
 
+# Fail value (USD) from which a fail counts as critical, and as high.
 CRITICAL_VALUE = 10000000
 HIGH_VALUE = 1000000
 
+# Watch-list actions: escalate from a 10-day streak, monitor from the threshold streak.
+ESCALATE_DAYS = 10
+ACTIONS = ("Watch -- Escalate", "Monitor -- Reg SHO", "Routine")
+
+# Labels of rolled-up (or NULL) columns in the root-cause rollup.
+ROLLUP_LABELS = {"fail_reason": "ALL REASONS", "sector": "ALL SECTORS", "counterparty_type": "ALL COUNTERPARTIES"}
+
+# Breach-rate tiers of the attribution report, in percent.
+RISK_TIERS = ((20, "High Risk"), (10, "Medium Risk"))
+LOW_RISK = "Low Risk"
+
 CP_KEYS = ["counterparty_id", "counterparty_type", "counterparty_size"]
 
 
@@ -237,12 +249,13 @@ def threshold_watch_list(clean: DataFrame, days: int = THRESHOLD_DAYS,
     )
     m = F.col("max_consecutive_days")
     g = g.where((F.col("threshold_events") > 0) | (m >= days))
-    return g.withColumn("action_required", F.when(m >= 10, "Watch -- Escalate")
-                        .when(m >= days, "Monitor -- Reg SHO").otherwise("Routine"))
+    return g.withColumn("action_required", F.when(m >= ESCALATE_DAYS, ACTIONS[0])
+                        .when(m >= days, ACTIONS[1]).otherwise(ACTIONS[2]))
 
 
 # -------------------------------------------------------- regime comparison
 
+# Display names of the two settlement regimes, by is_post_t1.
 REGIME_LABELS = {0: "T+2 Regime (pre May 28 2024)", 1: "T+1 Regime (post May 28 2024)"}
 
 
@@ -314,9 +327,7 @@ def fail_reason_rollup(clean: DataFrame) -> DataFrame:
         F.lit(7).alias("grouping_level"))
     both = sets.unionByName(total)
     return both.select(
-        F.coalesce("fail_reason", F.lit("ALL REASONS")).alias("fail_reason"),
-        F.coalesce("sector", F.lit("ALL SECTORS")).alias("sector"),
-        F.coalesce("counterparty_type", F.lit("ALL COUNTERPARTIES")).alias("counterparty_type"),
+        *[F.coalesce(d, F.lit(ROLLUP_LABELS[d])).alias(d) for d in dims],
         F.coalesce(F.col("_rows"), F.lit(0)).cast("bigint").alias("records"),
         rnd(F.col("_value") / F.lit(1e6), 2).alias("fail_value_M"),
         rnd(pct(F.col("_b"), F.col("_bn")), 2).alias("slo_breach_pct"),
@@ -362,8 +373,8 @@ def slo_breach_attribution(clean: DataFrame, min_rows: int = 10, k: int = 25) ->
         *seg, "total_records", "slo_breaches",
         rnd(F.col("_rate"), 2).alias("breach_rate_pct"),
         rnd(F.col("_bv") / F.lit(1e6), 2).alias("breach_value_M"),
-        F.when(F.col("_rate") >= 20, "High Risk").when(F.col("_rate") >= 10, "Medium Risk")
-        .otherwise("Low Risk").alias("risk_tier"),
+        F.when(F.col("_rate") >= RISK_TIERS[0][0], RISK_TIERS[0][1])
+        .when(F.col("_rate") >= RISK_TIERS[1][0], RISK_TIERS[1][1]).otherwise(LOW_RISK).alias("risk_tier"),
         "breach_rate_rank",
     )
     return ranked.orderBy(_desc("breach_rate_pct"), *[_asc(c) for c in seg]).limit(k)
