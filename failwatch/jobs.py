@@ -429,8 +429,7 @@ def incremental_fail_upsert(spark: SparkSession, data_dir: str, out_dir: str | N
     base = out_dir or scratch_path(spark, "upsert")
     table = os.path.join(base, "current")
     upsert_stream(fail_record_stream(spark, data_dir, "fail_records.parquet"), table,
-                  os.path.join(base, "quarantine"), os.path.join(base, "staging"),
-                  os.path.join(base, "checkpoint")).awaitTermination()
+                  os.path.join(base, "quarantine"), os.path.join(base, "checkpoint")).awaitTermination()
     if read_or_none(spark, table) is None:
         return _empty(spark, FAIL_RECORD_SCHEMA)
     return read_current(spark, table)

@@ -88,8 +88,7 @@ def test_upsert_is_latest_wins_whatever_the_batching(spark, odd_dir):
 
         def run():
             upsert_stream(fail_record_stream(spark, landing), os.path.join(base, "current"),
-                          os.path.join(base, "quarantine"), os.path.join(base, "staging"),
-                          os.path.join(base, "ck")).awaitTermination()
+                          os.path.join(base, "quarantine"), os.path.join(base, "ck")).awaitTermination()
         run()
     run()
     got = read_current(spark, os.path.join(base, "current"))
