@@ -54,6 +54,7 @@ def state_space(params: np.ndarray, s: int) -> tuple[np.ndarray, np.ndarray]:
 def kalman(params: np.ndarray, y: np.ndarray, s: int, keep: bool = False):
     """Run the filter; return (sum v^2/F, sum log F, n, fitted, a, P) in unit-variance terms."""
     t, rr = state_space(params, s)
+    tt = np.ascontiguousarray(t.T)
     k = t.shape[0]
     q = np.outer(rr, rr)
     a = np.zeros(k)
@@ -62,11 +63,13 @@ def kalman(params: np.ndarray, y: np.ndarray, s: int, keep: bool = False):
     ssq = 0.0
     logf = 0.0
     n = 0
-    fitted = np.empty(len(y)) if keep else None
+    values = y.tolist()
+    fitted = np.empty(len(values)) if keep else None
     steady = False
     gain = None
     f = 0.0
-    for i, obs in enumerate(y):
+    log = math.log
+    for i, obs in enumerate(values):
         pred = a[0] + a[1]
         if keep:
             fitted[i] = pred
@@ -74,17 +77,19 @@ def kalman(params: np.ndarray, y: np.ndarray, s: int, keep: bool = False):
         if not steady:
             pz = p[:, 0] + p[:, 1]
             f = pz[0] + pz[1]
-            if not (f > 0.0) or not math.isfinite(f):
+            if not (0.0 < f < math.inf):
                 return math.inf, math.inf, 0, fitted, a, p
-            gain = t @ pz / f
-            p_next = t @ p @ t.T - np.outer(gain, gain) * f + q
-            if i > burn and np.max(np.abs(p_next - p)) < 1e-10:
+            tpz = t @ pz
+            gain = tpz / f
+            p_next = t @ p @ tt - np.outer(gain, tpz) + q
+            # Checking for a steady state every few steps keeps the loop cheap.
+            if i > burn and i % 8 == 0 and np.abs(p_next - p).max() < 1e-10:
                 steady = True
             p = p_next
         a = t @ a + gain * v
         if i >= burn:
             ssq += v * v / f
-            logf += math.log(f)
+            logf += log(f)
             n += 1
     return ssq, logf, n, fitted, a, p
 
