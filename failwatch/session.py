@@ -38,14 +38,17 @@ def build_session(app_name: str = "failwatch", master: str | None = None,
                .config("spark.sql.adaptive.skewJoin.enabled", "true")
                .config("spark.sql.session.timeZone", "UTC")
                .config("spark.sql.execution.arrow.pyspark.enabled", "true"))
-    if cluster_sizing and not (master or "").startswith("local"):
-        for key, value in CLUSTER_SETTINGS.items():
-            builder = builder.config(key, value)
     if master:
         builder = builder.master(master)
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
-    return builder.getOrCreate()
+    spark = builder.getOrCreate()
+    # The sizing settings are runtime SQL settings, so they follow the master
+    # the session really got (spark-submit may choose it).
+    if cluster_sizing and not spark.sparkContext.master.startswith("local"):
+        for key, value in CLUSTER_SETTINGS.items():
+            spark.conf.set(key, value)
+    return spark
 
 
 def checkpoint_root(spark: SparkSession) -> str:
