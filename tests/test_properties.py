@@ -40,7 +40,8 @@ def _frame(spark, rows):
     return spark.createDataFrame(out, FAIL_RECORD_SCHEMA)
 
 
-SETTINGS = settings(max_examples=6, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+SETTINGS = settings(max_examples=6, deadline=None, derandomize=True, database=None,
+                    suppress_health_check=[HealthCheck.function_scoped_fixture])
 
 
 @SETTINGS
