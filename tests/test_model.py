@@ -2,13 +2,18 @@
 
 import itertools
 import math
+import os
+import tempfile
 
 import numpy as np
 import pytest
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
+from conftest import data_root
 from failwatch.operators import boosting, explain, model
+from failwatch.plans.breach_model import run_breach_model
+from failwatch.sources.tables import Tables
 
 
 def _tree_nodes():
@@ -121,3 +126,19 @@ def test_classification_report_zero_divisors(spark):
     rep = {r["class"]: r for r in model.classification_report(preds).collect()}
     assert rep[1]["precision"] == 0.0 and rep[1]["recall"] == 0.0 and rep[1]["f1"] == 0.0
     assert rep[0]["precision"] == 1.0 and rep[0]["support"] == 2
+
+
+def test_breach_model_meets_the_cutover_flag_bar(spark):
+    data_dir = os.path.join(data_root(), "sf0.01")
+    run = run_breach_model(Tables(spark, data_dir).fails(), tempfile.mkdtemp(prefix="failwatch-model-"),
+                           explain_rows=False)
+    summary = run.summary.first()
+    test = run.marked.where("is_test = 1").select(
+        F.col("slo_breach").alias("label"), (1 - F.col("is_post_t1")).cast("double").alias("score"))
+    flag_auc = model.roc_auc(test).first()["auc"]
+    assert summary["auc"] >= flag_auc - 0.01
+    assert all(0.0 <= summary[c] <= 1.0 for c in ("auc", "precision", "recall", "f1"))
+    scored = run.scored
+    assert scored.count() == summary["test_rows"]
+    assert scored.where(((F.col("probability") >= 0.5).cast("int") != F.col("prediction"))
+                        | (F.col("probability") < 0) | (F.col("probability") > 1)).count() == 0
