@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from failwatch.llm import encoding, exact_dedup, html_text, packing, quality_rules, sharding, token_counts
+from failwatch.llm import encoding, exact_dedup, html_text, jaccard_join, packing, quality_rules, sharding, token_counts
 
 SHARDS = 8
 
@@ -52,3 +52,8 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Main text of every page."""
     return html_text.extract_text(_table(spark, data_dir, "pages"))
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with its near-duplicate class."""
+    return jaccard_join.similarity_classes(_table(spark, data_dir, "documents"))
