@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from failwatch.llm import encoding, exact_dedup, html_text, jaccard_join, packing, quality_rules, sharding, token_counts
+from failwatch.llm import encoding, exact_dedup, html_text, jaccard_join, packing, quality_rules, repeated_text, sharding, token_counts
 
 SHARDS = 8
 
@@ -57,3 +57,8 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with its near-duplicate class."""
     return jaccard_join.similarity_classes(_table(spark, data_dir, "documents"))
+
+
+def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What remains of every document without passages of 400 bytes that stand elsewhere."""
+    return repeated_text.remove_repeats(_table(spark, data_dir, "documents")).drop("kept_text")
