@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from failwatch.llm.components import connected_components
 from failwatch.llm.frames import join_groups, map_slices
 from failwatch.llm.shingles import mix, shingle_set
-from failwatch.session import checkpoint_root, ship_package
+from failwatch.session import broadcast_if_small, checkpoint_root, ship_package
 
 COUNTER_BITS = 17
 # Sets of up to this size also index one-deletion neighbourhoods.
@@ -225,3 +225,10 @@ def similarity_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     joined = join_groups(filled, named, "fp", "rows", total).select("id", "n_shingles", "component_id")
     alone = sets.where("n_shingles = 0").select("id", "n_shingles", F.col("id").alias("component_id"))
     return joined.unionByName(alone).withColumnRenamed("id", id_col)
+
+
+def keep_one_per_class(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """The input rows with one id per class of :func:`similarity_classes`, the smallest; all columns as they were."""
+    classes = similarity_classes(docs, id_col, text_col)
+    dropped = classes.where(F.col(id_col) != F.col("component_id")).select(id_col).distinct().checkpoint()
+    return docs.join(broadcast_if_small(dropped), id_col, "left_anti").select(*[f"`{c}`" for c in docs.columns])

@@ -12,9 +12,13 @@ import re
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.functions import pandas_udf
 
 from failwatch.llm.frames import map_slices
+from failwatch.session import ship_package
 
 SYMBOLS = re.compile(r"[#*$%&|<>]")
 MIN_WORDS = 50
@@ -96,6 +100,17 @@ def _judge():
     return work
 
 
+def keep_good(docs: DataFrame, text_col: str = "text") -> DataFrame:
+    """The input rows whose text passes the rules of :func:`judge_quality`, all columns as they were."""
+    ship_package(docs.sparkSession)
+
+    @pandas_udf("boolean")
+    def passes(texts: pd.Series) -> pd.Series:
+        return pd.Series(_judge()([None] * len(texts), texts.tolist())["kept"], dtype=bool)
+
+    return docs.where(passes(F.col(f"`{text_col}`")))
+
+
 def judge_quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Statistics and verdict for every row, without a shuffle.
 

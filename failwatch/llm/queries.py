@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from failwatch.llm import encoding, exact_dedup, html_text, jaccard_join, packing, quality_rules, repeated_text, sharding, token_counts
+from failwatch.llm import encoding, exact_dedup, html_text, jaccard_join, packing, quality_rules, repeated_text, sharding, token_counts, toxicity
 
 SHARDS = 8
 
@@ -62,3 +62,12 @@ def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """What remains of every document without passages of 400 bytes that stand elsewhere."""
     return repeated_text.remove_repeats(_table(spark, data_dir, "documents")).drop("kept_text")
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity score of every document. A quarter of the ids, chosen by checksum, is held out from training."""
+    docs = _table(spark, data_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+    labels = _table(spark, data_dir, "labels").where(~held_out).select("doc_id", "toxic")
+    model = toxicity.fit_model(docs.select("doc_id", "text").join(labels, "doc_id"))
+    return toxicity.score_toxicity(docs, model).withColumn("held_out", held_out)

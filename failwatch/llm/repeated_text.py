@@ -22,12 +22,14 @@ from __future__ import annotations
 import hashlib
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.functions import pandas_udf
 
 from failwatch.llm.frames import map_slices
 from failwatch.llm.shingles import mix
-from failwatch.session import broadcast_if_small, checkpoint_root
+from failwatch.session import broadcast_if_small, checkpoint_root, ship_package
 
 LENGTH = 400
 CORE = 160
@@ -164,16 +166,33 @@ def repeated_windows(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
             .groupBy("_key").agg(F.collect_set(F.struct("start", "length")).alias("spans")))
 
 
-def cut_spans(raw: bytes, spans: list) -> tuple[bytes, int]:
+def cut_spans(raw: bytes, starts: list[int], lengths: list[int]) -> tuple[bytes, int]:
     """Bytes outside every repeated window, and the number of runs removed."""
     change = np.zeros(len(raw) + 1, np.int64)
-    np.add.at(change, [s["start"] for s in spans], 1)
-    np.add.at(change, [s["start"] + s["length"] - 1 + LENGTH for s in spans], -1)
+    np.add.at(change, np.asarray(starts), 1)
+    np.add.at(change, np.asarray(starts) + np.asarray(lengths) - 1 + LENGTH, -1)
     gone = np.cumsum(change[:-1]) > 0
     runs = int(gone[0]) + int((gone[1:] & ~gone[:-1]).sum()) if len(raw) else 0
     return np.frombuffer(raw, np.uint8)[~gone].tobytes(), runs
 
 
+def cut_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """The input rows with repeated passages cut from their text, all other columns as they were.
+
+    Cuts what :func:`remove_repeats` removes; every row stays, if with an empty text.
+    """
+    ship_package(docs.sparkSession)
+    spans = repeated_windows(docs, id_col, text_col).checkpoint()
+
+    @pandas_udf("string")
+    def cut(texts: pd.Series, starts: pd.Series, lengths: pd.Series) -> pd.Series:
+        return pd.Series([t if s is None else cut_spans(t.encode("utf-8", "surrogatepass"), s, n)[0].decode("utf-8", "ignore")
+                          for t, s, n in zip(texts, starts, lengths)], dtype=object)
+
+    rows = _with_lists(_keyed(docs, id_col, text_col), spans, "left")
+    return rows.withColumn(text_col, cut(F.col(f"`{text_col}`"), F.col("spans.start"), F.col("spans.length"))).select(*[f"`{c}`" for c in docs.columns])
+
+
 def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Every row without the passages that also stand elsewhere.
 
@@ -187,11 +206,11 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     spans = repeated_windows(docs, id_col, text_col).checkpoint()
 
     def make():
-        def work(ids, texts, found):
+        def work(ids, texts, starts, lengths):
             out = {"id": ids, "n_bytes": [], "n_removed": [], "n_spans": [], "kept_sha256": [], "kept_text": []}
-            for text, cut in zip(texts, found):
+            for text, cut, long in zip(texts, starts, lengths):
                 raw = (text or "").encode("utf-8", "surrogatepass")
-                kept, runs = cut_spans(raw, cut) if cut else (raw, 0)
+                kept, runs = cut_spans(raw, cut, long) if cut else (raw, 0)
                 for name, value in (("n_bytes", len(raw)), ("n_removed", len(raw) - len(kept)), ("n_spans", runs),
                                     ("kept_sha256", hashlib.sha256(kept).hexdigest()),
                                     ("kept_text", kept.decode("utf-8", "ignore") if cut else text or "")):
@@ -201,4 +220,4 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 
     rows = _with_lists(_keyed(docs.select(id_col, text_col), id_col, text_col), spans, "left")
     schema = "id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept_text string"
-    return map_slices(rows, [id_col, text_col, "spans"], make, schema).withColumnRenamed("id", id_col)
+    return map_slices(rows, [id_col, text_col, F.col("spans.start"), F.col("spans.length")], make, schema).withColumnRenamed("id", id_col)
