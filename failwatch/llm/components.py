@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from failwatch.session import checkpoint_root
+from failwatch.llm.frames import stored
 
 
 def connected_components(edges: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
@@ -13,11 +13,10 @@ def connected_components(edges: DataFrame, a: str = "a", b: str = "b") -> DataFr
 
     Alternates large-star and small-star steps (Kiveris et al., 2014): each step
     links nodes to the smallest neighbour seen, so paths halve and the number of
-    rounds grows with the logarithm of the longest path. Every round ends in a
-    checkpoint; ids never leave the executors.
+    rounds grows with the logarithm of the longest path. Every round is
+    stored; ids never leave the executors.
     """
-    checkpoint_root(edges.sparkSession)
-    current = (edges.select(F.greatest(a, b).alias("hi"), F.least(a, b).alias("lo")).where("hi > lo").distinct().checkpoint())
+    current = stored(edges.select(F.greatest(a, b).alias("hi"), F.least(a, b).alias("lo")).where("hi > lo").distinct())
     before = None
     while True:
         both = current.unionByName(current.select(F.col("lo").alias("hi"), F.col("hi").alias("lo")))
@@ -29,7 +28,7 @@ def connected_components(edges: DataFrame, a: str = "a", b: str = "b") -> DataFr
         low = large.groupBy("hi").agg(F.min("lo").alias("m"))
         small = (large.join(low, "hi").select(F.col("lo").alias("hi"), F.col("m").alias("lo"))
                  .unionByName(low.select("hi", F.col("m").alias("lo"))).where("hi > lo").distinct())
-        current = small.checkpoint()
+        current = stored(small)
         state = current.agg(F.count(F.lit(1)), F.sum(F.xxhash64("hi", "lo").cast("decimal(38,0)"))).first()
         if state == before:
             break

@@ -17,8 +17,7 @@ import hashlib
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from failwatch.llm.frames import join_groups, map_slices
-from failwatch.session import checkpoint_root
+from failwatch.llm.frames import join_groups, map_slices, stored
 
 BITS_PER_ROW = 16
 BLOCK_BITS = 32768  # bits in one bitmap of bitmap_construct_agg
@@ -59,8 +58,7 @@ def _may_repeat(rows: DataFrame, bitmaps: DataFrame, blocks: int) -> DataFrame:
 
 
 def _digest_table(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    checkpoint_root(docs.sparkSession)
-    return map_slices(docs, [F.col(id_col).cast("long"), text_col], _digests, "id long, digest binary").checkpoint()
+    return stored(map_slices(docs, [F.col(f"`{id_col}`").cast("long"), text_col], _digests, "id long, digest binary"))
 
 
 def mark_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -75,11 +73,11 @@ def mark_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     digests = _digest_table(docs, id_col, text_col)
     total = digests.count()
     bitmaps, blocks = repeated_bits(digests, total, max_filter_bytes)
-    flagged = _may_repeat(digests, bitmaps, blocks).checkpoint()
+    flagged = stored(_may_repeat(digests, bitmaps, blocks))
     alone = flagged.where("not may_repeat").withColumns({"keep_id": F.col("id"), "group_size": F.lit(1).cast("long")})
     suspects = flagged.where("may_repeat")
     groups = suspects.groupBy("digest").agg(F.max("id").alias("keep_id"), F.count(F.lit(1)).alias("group_size"))
-    groups = groups.checkpoint()
+    groups = stored(groups)
     marked = alone.unionByName(join_groups(suspects, groups, "digest", "group_size", total))
     return marked.select(F.col("id").alias(id_col), "keep_id", "group_size", F.col("id").eqNullSafe(F.col("keep_id")).alias("kept"),
                          F.lower(F.hex("digest")).alias("text_sha256"))

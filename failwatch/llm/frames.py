@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from failwatch.session import ship_package
+from failwatch.session import scratch_path, ship_package
 
 # Groups holding at least this share of all rows are joined by broadcast; there
 # can be no more than its inverse of them, whatever the size of the input.
@@ -46,6 +46,17 @@ def map_slices(df: DataFrame, columns: list, make: Callable[[], Callable[..., di
     return chosen.mapInArrow(run, schema)
 
 
+def stored(df: DataFrame) -> DataFrame:
+    """Write a frame to the shared checkpoint folder and read it back.
+
+    Later steps start from the files, also after an executor is lost. Unlike
+    ``checkpoint()``, it computes the frame once.
+    """
+    path = scratch_path(df.sparkSession, "text-step")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def join_groups(rows: DataFrame, groups: DataFrame, key: str, size: str, total: int) -> DataFrame:
     """Inner join of rows with one result row per group, safe for very large groups.
 

@@ -26,9 +26,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from failwatch.llm.components import connected_components
-from failwatch.llm.frames import join_groups, map_slices
+from failwatch.llm.frames import join_groups, map_slices, stored
 from failwatch.llm.shingles import mix, shingle_set
-from failwatch.session import broadcast_if_small, checkpoint_root, ship_package
+from failwatch.session import broadcast_if_small, ship_package
 
 COUNTER_BITS = 17
 # Sets of up to this size also index one-deletion neighbourhoods.
@@ -100,9 +100,8 @@ def describe_sets(docs: DataFrame, id_col: str, text_col: str) -> tuple[DataFram
         work.finish = lambda: {"id": [None], "n_shingles": [None], "fp": [None], "counts": [counts.astype(np.int32).tobytes()]}
         return work
 
-    checkpoint_root(docs.sparkSession)
-    rows = map_slices(docs, [F.col(f"`{id_col}`").cast("long"), text_col], make,
-                      "id long, n_shingles long, fp long, counts binary").checkpoint()
+    rows = stored(map_slices(docs, [F.col(f"`{id_col}`").cast("long"), text_col], make,
+                      "id long, n_shingles long, fp long, counts binary"))
 
     def add(batches):
         total = np.zeros(1 << COUNTER_BITS, np.int64)
@@ -183,15 +182,16 @@ def link_forest(names: np.ndarray, sets: list[np.ndarray]) -> list[tuple[int, in
     return edges
 
 
-def verified_links(texts: DataFrame) -> DataFrame:
-    """Links a - b between the sets of each cluster; ``texts`` has node, cluster, n_shingles and text.
+def verified_links(members: DataFrame, texts: DataFrame) -> DataFrame:
+    """Links a - b between the sets of each cluster.
 
-    A cluster beyond ``BLOCK_SHINGLES`` is cut into blocks by hash, and every
-    pair of blocks is verified in a group of its own.
+    ``members`` has node, cluster and n_shingles; ``texts`` has node and text. A
+    cluster beyond ``BLOCK_SHINGLES`` is cut into blocks by hash, and every pair of
+    blocks is verified in a group of its own.
     """
-    sizes = texts.groupBy("cluster").agg(F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).cast("int").alias("blocks"))
-    cut = texts.join(sizes, "cluster").withColumn("own", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
-    dealt = cut.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
+    sizes = members.groupBy("cluster").agg(F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).cast("int").alias("blocks"))
+    cut = stored(members.join(sizes, "cluster").withColumn("own", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")))
+    dealt = texts.join(broadcast_if_small(cut), "node").withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
         "cluster", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "node", "text")
 
     def verify(table: pa.Table) -> pa.Table:
@@ -214,12 +214,11 @@ def similarity_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     ship_package(docs.sparkSession)
     sets, frequent = describe_sets(docs, id_col, text_col)
     filled = sets.where("n_shingles > 0")
-    nodes = filled.groupBy("fp").agg(F.min("id").alias("node"), F.max("n_shingles").alias("n_shingles"), F.count(F.lit(1)).alias("rows")).checkpoint()
+    nodes = stored(filled.groupBy("fp").agg(F.min("id").alias("node"), F.max("n_shingles").alias("n_shingles"), F.count(F.lit(1)).alias("rows")))
     clusters = candidate_clusters(docs, frequent, text_col)
     members = nodes.where("node is not null").join(clusters, "fp").select("node", "cluster", "n_shingles")
     source = docs.select(F.col(f"`{id_col}`").cast("long").alias("node"), F.col(f"`{text_col}`").alias("text"))
-    texts = members.join(source, "node")
-    classes = connected_components(verified_links(texts))
+    classes = connected_components(verified_links(members, source))
     named = nodes.join(classes, "node", "left").select("fp", F.coalesce("component", "node").alias("component_id"), "rows")
     total = sets.count()
     joined = join_groups(filled, named, "fp", "rows", total).select("id", "n_shingles", "component_id")
@@ -230,5 +229,5 @@ def similarity_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str =
 def keep_one_per_class(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The input rows with one id per class of :func:`similarity_classes`, the smallest; all columns as they were."""
     classes = similarity_classes(docs, id_col, text_col)
-    dropped = classes.where(F.col(id_col) != F.col("component_id")).select(id_col).distinct().checkpoint()
+    dropped = stored(classes.where(F.col(id_col) != F.col("component_id")).select(id_col).distinct())
     return docs.join(broadcast_if_small(dropped), id_col, "left_anti").select(*[f"`{c}`" for c in docs.columns])

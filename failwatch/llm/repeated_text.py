@@ -27,9 +27,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
-from failwatch.llm.frames import map_slices
+from failwatch.llm.frames import map_slices, stored
 from failwatch.llm.shingles import mix
-from failwatch.session import broadcast_if_small, checkpoint_root, ship_package
+from failwatch.session import broadcast_if_small, ship_package
 
 LENGTH = 400
 CORE = 160
@@ -144,20 +144,18 @@ def _with_lists(rows: DataFrame, lists: DataFrame, how: str) -> DataFrame:
 
 def repeated_windows(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Where windows of ``LENGTH`` bytes that occur elsewhere start: _key and ``spans`` (start, length)."""
-    checkpoint_root(docs.sparkSession)
     texts = _keyed(docs.select(id_col, text_col), id_col, text_col).select("_key", F.col(f"`{text_col}`").alias("_text"))
     schema = "core long, context long, key long, start int, length int, weight int"
     entries = map_slices(texts.where(F.octet_length("_text") >= LENGTH), ["_key", "_text"], _phrases, schema, rows=2048)
     by_core, by_context = Window.partitionBy("core"), Window.partitionBy("core", "context")
-    judged = (entries.withColumns({"n": F.sum("weight").over(by_context), "low": F.min("context").over(by_core),
+    judged = stored(entries.withColumns({"n": F.sum("weight").over(by_context), "low": F.min("context").over(by_core),
                                    "high": F.max("context").over(by_core),
                                    "place": F.row_number().over(by_context.orderBy("key", "start"))})
               .select(F.col("key").alias("_key"), "start", "length", (F.col("n") > 1).alias("repeats"),
                       ((F.col("low") != F.col("high")) & (F.col("place") == 1)).alias("unsettled"))
-              .where("repeats or unsettled").checkpoint())
-    probes = (judged.where("unsettled").groupBy("_key")
-              .agg(F.collect_list(F.struct("start", "length", F.when(F.col("repeats"), 2).otherwise(1).alias("weight"))).alias("probes"))
-              .checkpoint())
+              .where("repeats or unsettled"))
+    probes = stored(judged.where("unsettled").groupBy("_key")
+              .agg(F.collect_list(F.struct("start", "length", F.when(F.col("repeats"), 2).otherwise(1).alias("weight"))).alias("probes")))
     singles = map_slices(_with_lists(texts, probes, "inner"), ["_key", "_text", "probes"], _suffixes,
                          "print long, key long, start int, weight int")
     edges = (singles.withColumn("n", F.sum("weight").over(Window.partitionBy("print"))).where("n > 1 and weight = 1")
@@ -182,7 +180,7 @@ def cut_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     Cuts what :func:`remove_repeats` removes; every row stays, if with an empty text.
     """
     ship_package(docs.sparkSession)
-    spans = repeated_windows(docs, id_col, text_col).checkpoint()
+    spans = stored(repeated_windows(docs, id_col, text_col))
 
     @pandas_udf("string")
     def cut(texts: pd.Series, starts: pd.Series, lengths: pd.Series) -> pd.Series:
@@ -203,7 +201,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     NULL counts as empty and texts under ``LENGTH`` bytes stay whole. Rows that
     repeat a text lose all of it. An empty table gives an empty result.
     """
-    spans = repeated_windows(docs, id_col, text_col).checkpoint()
+    spans = stored(repeated_windows(docs, id_col, text_col))
 
     def make():
         def work(ids, texts, starts, lengths):
