@@ -29,14 +29,14 @@ from pyspark.sql.functions import pandas_udf
 
 from failwatch.llm.frames import map_slices, stored
 from failwatch.llm.shingles import mix
-from failwatch.session import broadcast_if_small, ship_package
+from failwatch.session import ship_package
 
 LENGTH = 400
 CORE = 160
 TRIGGER = 48  # one position in so many ends a phrase
 MULTIPLIER = 0x5851F42D4C957F2D
-# Rows up to which per-document positions are sent to every executor instead of shuffling the texts.
-BROADCAST_DOCS = 200_000
+# Positions (of about 40 bytes) that are sent to every executor; with more, the texts shuffle to them.
+BROADCAST_POSITIONS = 1_000_000
 
 
 class Fingerprints:
@@ -138,12 +138,28 @@ def _keyed(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     return docs.withColumn("_key", F.xxhash64(F.col(f"`{id_col}`"), F.col(f"`{text_col}`")))
 
 
-def _with_lists(rows: DataFrame, lists: DataFrame, how: str) -> DataFrame:
-    return rows.join(broadcast_if_small(lists, BROADCAST_DOCS), "_key", how)
+def _with_lists(rows: DataFrame, lists: DataFrame, column: str, how: str) -> DataFrame:
+    positions = lists.agg(F.sum(F.size(column) + 1)).first()[0] or 0
+    return rows.join(F.broadcast(lists) if positions <= BROADCAST_POSITIONS else lists, "_key", how)
 
 
-def repeated_windows(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Where windows of ``LENGTH`` bytes that occur elsewhere start: _key and ``spans`` (start, length)."""
+def _byte_ranges():
+    """Maximal runs of bytes under the repeated windows of each text."""
+    def work(keys, starts, lengths):
+        out = {"_key": keys, "from": [], "to": []}
+        for start, length in zip(starts, lengths):
+            start, end = np.array(start, np.int64), np.array(start, np.int64) + np.array(length, np.int64) + LENGTH - 1
+            order = np.argsort(start, kind="stable")
+            start, reach = start[order], np.maximum.accumulate(end[order])
+            new = np.r_[True, start[1:] > reach[:-1]]
+            out["from"].append(start[new])
+            out["to"].append(reach[np.r_[new[1:], True]])
+        return out
+    return work
+
+
+def repeated_ranges(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """Bytes covered by strings of ``LENGTH`` bytes that occur elsewhere: _key and the arrays ``from`` and ``to``."""
     texts = _keyed(docs.select(id_col, text_col), id_col, text_col).select("_key", F.col(f"`{text_col}`").alias("_text"))
     schema = "core long, context long, key long, start int, length int, weight int"
     entries = map_slices(texts.where(F.octet_length("_text") >= LENGTH), ["_key", "_text"], _phrases, schema, rows=2048)
@@ -156,22 +172,19 @@ def repeated_windows(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
               .where("repeats or unsettled"))
     probes = stored(judged.where("unsettled").groupBy("_key")
               .agg(F.collect_list(F.struct("start", "length", F.when(F.col("repeats"), 2).otherwise(1).alias("weight"))).alias("probes")))
-    singles = map_slices(_with_lists(texts, probes, "inner"), ["_key", "_text", "probes"], _suffixes,
+    singles = map_slices(_with_lists(texts, probes, "probes", "inner"), ["_key", "_text", "probes"], _suffixes,
                          "print long, key long, start int, weight int")
     edges = (singles.withColumn("n", F.sum("weight").over(Window.partitionBy("print"))).where("n > 1 and weight = 1")
              .select(F.col("key").alias("_key"), "start", F.lit(1).alias("length")))
-    return (judged.where("repeats").select("_key", "start", "length").unionByName(edges)
-            .groupBy("_key").agg(F.collect_set(F.struct("start", "length")).alias("spans")))
+    windows = (judged.where("repeats").select("_key", "start", "length").unionByName(edges)
+               .groupBy("_key").agg(F.collect_list(F.struct("start", "length")).alias("windows")))
+    return map_slices(windows, ["_key", F.col("windows.start"), F.col("windows.length")], _byte_ranges,
+                      "_key long, from array<int>, to array<int>")
 
 
-def cut_spans(raw: bytes, starts: list[int], lengths: list[int]) -> tuple[bytes, int]:
-    """Bytes outside every repeated window, and the number of runs removed."""
-    change = np.zeros(len(raw) + 1, np.int64)
-    np.add.at(change, np.asarray(starts), 1)
-    np.add.at(change, np.asarray(starts) + np.asarray(lengths) - 1 + LENGTH, -1)
-    gone = np.cumsum(change[:-1]) > 0
-    runs = int(gone[0]) + int((gone[1:] & ~gone[:-1]).sum()) if len(raw) else 0
-    return np.frombuffer(raw, np.uint8)[~gone].tobytes(), runs
+def cut_ranges(raw: bytes, starts: list[int], ends: list[int]) -> bytes:
+    """The bytes outside the given ranges, which are ascending and apart."""
+    return b"".join(raw[a:b] for a, b in zip([0, *ends], [*starts, len(raw)]))
 
 
 def cut_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -180,15 +193,15 @@ def cut_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     Cuts what :func:`remove_repeats` removes; every row stays, if with an empty text.
     """
     ship_package(docs.sparkSession)
-    spans = stored(repeated_windows(docs, id_col, text_col))
+    ranges = stored(repeated_ranges(docs, id_col, text_col))
 
     @pandas_udf("string")
-    def cut(texts: pd.Series, starts: pd.Series, lengths: pd.Series) -> pd.Series:
-        return pd.Series([t if s is None else cut_spans(t.encode("utf-8", "surrogatepass"), s, n)[0].decode("utf-8", "ignore")
-                          for t, s, n in zip(texts, starts, lengths)], dtype=object)
+    def cut(texts: pd.Series, starts: pd.Series, ends: pd.Series) -> pd.Series:
+        return pd.Series([t if a is None else cut_ranges(t.encode("utf-8", "surrogatepass"), a, b).decode("utf-8", "ignore")
+                          for t, a, b in zip(texts, starts, ends)], dtype=object)
 
-    rows = _with_lists(_keyed(docs, id_col, text_col), spans, "left")
-    return rows.withColumn(text_col, cut(F.col(f"`{text_col}`"), F.col("spans.start"), F.col("spans.length"))).select(*[f"`{c}`" for c in docs.columns])
+    rows = _with_lists(_keyed(docs, id_col, text_col), ranges, "from", "left")
+    return rows.withColumn(text_col, cut(F.col(f"`{text_col}`"), F.col("from"), F.col("to"))).select(*[f"`{c}`" for c in docs.columns])
 
 
 def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -201,21 +214,21 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     NULL counts as empty and texts under ``LENGTH`` bytes stay whole. Rows that
     repeat a text lose all of it. An empty table gives an empty result.
     """
-    spans = stored(repeated_windows(docs, id_col, text_col))
+    ranges = stored(repeated_ranges(docs, id_col, text_col))
 
     def make():
-        def work(ids, texts, starts, lengths):
+        def work(ids, texts, starts, ends):
             out = {"id": ids, "n_bytes": [], "n_removed": [], "n_spans": [], "kept_sha256": [], "kept_text": []}
-            for text, cut, long in zip(texts, starts, lengths):
+            for text, start, end in zip(texts, starts, ends):
                 raw = (text or "").encode("utf-8", "surrogatepass")
-                kept, runs = cut_spans(raw, cut, long) if cut else (raw, 0)
-                for name, value in (("n_bytes", len(raw)), ("n_removed", len(raw) - len(kept)), ("n_spans", runs),
+                kept = cut_ranges(raw, start, end) if start else raw
+                for name, value in (("n_bytes", len(raw)), ("n_removed", len(raw) - len(kept)), ("n_spans", len(start or ())),
                                     ("kept_sha256", hashlib.sha256(kept).hexdigest()),
-                                    ("kept_text", kept.decode("utf-8", "ignore") if cut else text or "")):
+                                    ("kept_text", kept.decode("utf-8", "ignore") if start else text or "")):
                     out[name].append(value)
             return out
         return work
 
-    rows = _with_lists(_keyed(docs.select(id_col, text_col), id_col, text_col), spans, "left")
+    rows = _with_lists(_keyed(docs.select(id_col, text_col), id_col, text_col), ranges, "from", "left")
     schema = "id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept_text string"
-    return map_slices(rows, [id_col, text_col, F.col("spans.start"), F.col("spans.length")], make, schema).withColumnRenamed("id", id_col)
+    return map_slices(rows, [id_col, text_col, "from", "to"], make, schema).withColumnRenamed("id", id_col)
