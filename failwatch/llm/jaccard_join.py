@@ -1,19 +1,18 @@
 """Exact Jaccard join of shingle sets by universe partition and pigeonhole.
 
 Two sets of sizes s <= l with Jaccard similarity 0.8 or more differ in at most
-(s + l) / 9 shingles. Within a size band, shingles are hashed into segments. If a
-set's segments carry one credit more than the differences allowed, some segment
-must differ by less than its credit, so a shared index entry finds the pair: a
-segment's exact content earns one credit; with its one-deletion neighbourhood
-(the content less any one shingle) it earns two.
-
-Cost decides the allocation. Exact entries are cheapest, so neighbourhoods are
-kept for small sets, whose few segments could not earn enough otherwise. Frequent
-shingles, found by a fixed-size count over the whole corpus, go to segments of
-their own at the end of the order, and a set reaches them only if its others do
-not earn enough. Passages that many texts share therefore make no candidates.
-
-Sets that share an entry, directly or through others, form a cluster. Each
+(s + l) / 9 shingles. Within a size band, shingles are hashed into segments, and
+a set is indexed by the content of each of its segments. Of a set's k entries all
+but that many are then found in every partner too. In small sets, whose few
+segments could all differ, the one-deletion neighbourhoods (a segment's content
+less any one shingle) are indexed as well, and count for one difference more.
+
+Cost decides which entries search. A set with too many entries that no other set
+has cannot have a partner and drops out, which settles most texts. The others keep
+their rarest entries, as many as the pigeonhole needs, so passages that many
+texts share make few candidates.
+
+Sets that share a kept entry, directly or through others, form a cluster. Each
 cluster is verified exactly in blocks of bounded size; only a spanning forest of
 its true links leaves the task, never all pairs.
 """
@@ -30,7 +29,6 @@ from failwatch.llm.frames import join_groups, map_slices, stored
 from failwatch.llm.shingles import mix, shingle_set
 from failwatch.session import broadcast_if_small, ship_package
 
-COUNTER_BITS = 17
 # Sets of up to this size also index one-deletion neighbourhoods.
 SMALL_SET = 63
 # Shingles in one block of a cluster's verification.
@@ -42,118 +40,84 @@ def similar(common, a, b):
     return 100 * common >= 80 * (a + b - common)
 
 
-def index_entries(shingles: np.ndarray, frequent: np.ndarray) -> np.ndarray:
-    """Index entries of one set; linked sets share one at least.
+def index_entries(shingles: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Index entries of one set, and for each the scheme it belongs to.
 
-    ``frequent`` flags the values of a shingle's leading ``COUNTER_BITS`` bits.
+    A scheme is 16 times the number of entries that any partner shares at least,
+    plus the size band. Where neighbourhoods are indexed that number is 0 and all
+    entries search.
     """
     size = len(shingles)
     if not size:
-        return np.zeros(0, np.uint64)
+        return np.zeros(0, np.uint64), np.zeros(0, np.int32)
     largest = size * 5 // 4
-    needed = (size + largest) // 9 + 1
-    heavy = frequent[(shingles >> np.uint64(64 - COUNTER_BITS)).astype(np.int64)]
+    differences = (size + largest) // 9
     band = (size.bit_length() - 1) // 2
-    out = []
+    entries, schemes = [], []
     for b in (band, band + 1) if largest >= 4 ** (band + 1) else (band,):
         top = 4 ** (b + 1) - 1
-        segments = max(1, top // 2)
         code = mix(shingles + np.uint64(b + 1))
-        segment = (code % np.uint64(segments)).astype(np.int64) + heavy * segments
+        segment = (code % np.uint64(max(1, top // 2))).astype(np.int64)
         order = np.argsort(segment, kind="stable")
         segment, code = segment[order], mix(code[order])
         first = np.flatnonzero(np.r_[True, segment[1:] != segment[:-1]])
-        length = np.diff(np.r_[first, size])
         # Sums do not depend on order, and taking one shingle away is a subtraction.
         content = np.add.reduceat(code, first) + mix(segment[first].astype(np.uint64) * np.uint64(64) + np.uint64(b))
-        near = top <= SMALL_SET
-        credit = np.minimum(length, 2) if near else np.ones(len(first), np.int64)
-        used = int(np.searchsorted(np.cumsum(credit), needed)) + 1
-        out.append(content[:used])
-        if near:
+        shared = len(first) - differences
+        if top <= SMALL_SET:
+            length = np.diff(np.r_[first, size])
+            used = int(np.searchsorted(np.cumsum(np.minimum(length, 2)), differences + 1)) + 1
             of = np.repeat(np.arange(len(first)), length)
             chosen = (of < used) & (length[of] > 1)
-            out.append(content[of[chosen]] - code[chosen])
-    return np.unique(np.concatenate(out))
+            content, shared = np.unique(np.r_[content[:used], content[of[chosen]] - code[chosen]]), 0
+        entries.append(content)
+        schemes.append(np.full(len(content), 16 * max(0, shared) + b, np.int32))
+    return np.concatenate(entries), np.concatenate(schemes)
 
 
-def describe_sets(docs: DataFrame, id_col: str, text_col: str) -> tuple[DataFrame, np.ndarray]:
-    """Per row id, set size and set fingerprint, and the flags of frequent shingle values.
-
-    One pass makes both. The counters have a fixed size; a value is frequent if
-    its count stands far above what the other shingles with the same leading bits
-    explain.
-    """
+def describe_sets(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """Per row its id, set size and set fingerprint."""
     def make():
         import xxhash
 
-        counts = np.zeros(1 << COUNTER_BITS, np.int64)
-
         def work(ids, texts):
             sets = [shingle_set(t) for t in texts]
-            leading = (np.concatenate([np.zeros(0, np.uint64), *sets]) >> np.uint64(64 - COUNTER_BITS)).astype(np.int64)
-            np.add(counts, np.bincount(leading, minlength=len(counts)), out=counts)
-            sizes = [len(s) for s in sets]
-            prints = [xxhash.xxh3_64_intdigest(s.tobytes()) - (1 << 63) for s in sets]
-            return {"id": ids, "n_shingles": sizes, "fp": prints, "counts": [None] * len(ids)}
-
-        work.finish = lambda: {"id": [None], "n_shingles": [None], "fp": [None], "counts": [counts.astype(np.int32).tobytes()]}
+            return {"id": ids, "n_shingles": [len(s) for s in sets],
+                    "fp": [xxhash.xxh3_64_intdigest(s.tobytes()) - (1 << 63) for s in sets]}
         return work
 
-    rows = stored(map_slices(docs, [F.col(f"`{id_col}`").cast("long"), text_col], make,
-                      "id long, n_shingles long, fp long, counts binary"))
-
-    def add(batches):
-        total = np.zeros(1 << COUNTER_BITS, np.int64)
-        for batch in batches:
-            for raw in batch.column(0):
-                total += np.frombuffer(raw.as_py(), np.int32)
-        yield pa.record_batch([pa.array([total.tobytes()], pa.binary())], names=["counts"])
+    return stored(map_slices(docs, [F.col(f"`{id_col}`").cast("long"), text_col], make, "id long, n_shingles long, fp long"))
 
-    parts = rows.where("counts is not null").select("counts").repartition(8).mapInArrow(add, "counts binary").collect()
-    total = sum((np.frombuffer(bytes(r[0]), np.int64) for r in parts), np.zeros(1 << COUNTER_BITS, np.int64))
-    usual = float(np.median(total))
-    return rows.where("counts is null").drop("counts"), total > usual + 6 * np.sqrt(usual) + 8
-
-
-def candidate_clusters(docs: DataFrame, frequent: np.ndarray, text_col: str) -> DataFrame:
-    """Fingerprints of sets that share index entries, with the smallest one of their cluster.
-
-    Sets of one input slice that share an entry are linked right there, and the
-    entry moves on once; an entry of very many near copies thus shuffles few rows.
-    """
-    flags = docs.sparkSession.sparkContext.broadcast(frequent)
 
+def candidate_clusters(docs: DataFrame, text_col: str) -> DataFrame:
+    """Fingerprints of sets that share searching entries, with the smallest one of their cluster."""
     def make():
         import xxhash
 
         seen: set[int] = set()
 
         def work(texts):
-            entries, prints = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
+            entries, schemes, prints = [np.zeros(0, np.uint64)], [np.zeros(0, np.int32)], [np.zeros(0, np.int64)]
             for text in texts:
                 shingles = shingle_set(text)
                 fp = xxhash.xxh3_64_intdigest(shingles.tobytes()) - (1 << 63)
-                if len(shingles) and fp not in seen:  # equal sets have equal entries
+                if fp not in seen:  # equal sets have equal entries
                     seen.add(fp)
-                    found = index_entries(shingles, flags.value)
+                    found, scheme = index_entries(shingles)
                     entries.append(found)
+                    schemes.append(scheme)
                     prints.append(np.full(len(found), fp, np.int64))
-            entry, fp = np.concatenate(entries), np.concatenate(prints)
-            order = np.argsort(entry, kind="stable")
-            entry, fp = entry[order], fp[order]
-            new = np.r_[True, entry[1:] != entry[:-1]][:len(entry)]
-            first = fp[new][np.cumsum(new) - 1]
-            pairs = np.unique(np.stack([fp, first], 1)[~new], axis=0)
-            # A link found here travels under an entry of its own.
-            own = mix(pairs[:, 0].view(np.uint64) ^ mix(pairs[:, 1].view(np.uint64)))
-            return {"entry": np.concatenate([entry[new], own]).view(np.int64), "fp": np.concatenate([fp[new], pairs[:, 0]]),
-                    "other": [None] * int(new.sum()) + pairs[:, 1].tolist()}
+            return {"entry": np.concatenate(entries).view(np.int64), "fp": np.concatenate(prints), "scheme": np.concatenate(schemes)}
         return work
 
-    index = map_slices(docs, [text_col], make, "entry long, fp long, other long", rows=4096)
-    least = F.min("fp").over(Window.partitionBy("entry"))
-    links = index.select("fp", F.coalesce("other", least).alias("first")).where("fp != first").distinct()
+    index = map_slices(docs, [text_col], make, "entry long, fp long, scheme int")
+    by_entry, by_set = Window.partitionBy("entry"), Window.partitionBy("fp", "scheme")
+    # Equal sets met in different tasks count once: what matters is whether another set has the entry.
+    found = (index.withColumns({"n": F.count(F.lit(1)).over(by_entry), "low": F.min("fp").over(by_entry), "high": F.max("fp").over(by_entry)})
+             .where("low < high").select("entry", "fp", "scheme", "n").distinct())
+    searching = (found.withColumns({"found": F.count(F.lit(1)).over(by_set), "place": F.row_number().over(by_set.orderBy("n", "entry"))})
+                 .where("place <= found - shiftright(scheme, 4) + 1").select("entry", "fp"))
+    links = searching.withColumn("first", F.min("fp").over(by_entry)).where("fp != first").select("fp", "first").distinct()
     return connected_components(links, "fp", "first").select(F.col("node").alias("fp"), F.col("component").alias("cluster"))
 
 
@@ -212,10 +176,10 @@ def similarity_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     gives an empty result.
     """
     ship_package(docs.sparkSession)
-    sets, frequent = describe_sets(docs, id_col, text_col)
+    sets = describe_sets(docs, id_col, text_col)
     filled = sets.where("n_shingles > 0")
     nodes = stored(filled.groupBy("fp").agg(F.min("id").alias("node"), F.max("n_shingles").alias("n_shingles"), F.count(F.lit(1)).alias("rows")))
-    clusters = candidate_clusters(docs, frequent, text_col)
+    clusters = candidate_clusters(docs, text_col)
     members = nodes.where("node is not null").join(clusters, "fp").select("node", "cluster", "n_shingles")
     source = docs.select(F.col(f"`{id_col}`").cast("long").alias("node"), F.col(f"`{text_col}`").alias("text"))
     classes = connected_components(verified_links(members, source))
