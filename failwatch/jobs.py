@@ -266,6 +266,11 @@ def _features(spark, data_dir) -> DataFrame:
     return model.breach_features(clean_rows(Tables(spark, data_dir).fails()))
 
 
+def _labelled(spark, data_dir) -> DataFrame:
+    """Clean rows with a breach label; the evaluators need no encoded features."""
+    return clean_rows(Tables(spark, data_dir).fails()).where(F.col(model.LABEL).isNotNull())
+
+
 def encode_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return model.encode_labels(clean_rows(Tables(spark, data_dir).fails()))
 
@@ -274,8 +279,10 @@ def breach_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return _features(spark, data_dir)
 
 
-def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    return model.split_summary(model.stratified_split(_features(spark, data_dir)))
+def stratified_split(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write each row's test or train mark, and summarise the written table."""
+    marked = write_table(model.stratified_split(_features(spark, data_dir)), _out(spark, out_dir, "breach-split"))
+    return model.split_summary(marked)
 
 
 def class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -284,20 +291,20 @@ def class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
-    return model.roc_curve(model.standin_scores(_features(spark, data_dir)))
+    return model.roc_curve(model.standin_scores(_labelled(spark, data_dir)))
 
 
 def roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
-    return model.roc_auc(model.standin_scores(_features(spark, data_dir)))
+    return model.roc_auc(model.standin_scores(_labelled(spark, data_dir)))
 
 
 def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    return model.confusion_matrix(model.predicted_from_scores(model.standin_scores(_features(spark, data_dir))))
+    return model.confusion_matrix(model.predicted_from_scores(model.standin_scores(_labelled(spark, data_dir))))
 
 
 def classification_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return model.classification_report(
-        model.predicted_from_scores(model.standin_scores(_features(spark, data_dir))))
+        model.predicted_from_scores(model.standin_scores(_labelled(spark, data_dir))))
 
 
 def _breach_run(spark, data_dir, out_dir, explain_rows):

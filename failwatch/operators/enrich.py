@@ -169,8 +169,8 @@ def enrich_fail_records(fails: DataFrame, securities: DataFrame, counterparties:
     out = lookup_dimensions(base, securities, counterparties)
     out = out.withColumns(fail_metric_columns())
     regime = assign_regime(base, regimes).select("settlement_date", "regime_base_mult", "is_post_t1")
-    # One row per distinct date; adaptive execution broadcasts it from its measured size.
-    out = out.join(regime, "settlement_date", "left")
+    # One row per distinct date, so the calendar bounds its size.
+    out = out.join(F.broadcast(regime), "settlement_date", "left")
     streaks = fail_streaks(base, calendar, reset="ticker")
     out = out.join(streaks, ["settlement_date", "ticker", "counterparty_id"], "left")
     out = out.withColumns({

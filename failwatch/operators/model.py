@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from failwatch.session import DEFAULT_BROADCAST_ROWS, scratch_path
+from failwatch.sources.sinks import write_table
 from failwatch.functions.numeric import safe_div
 from failwatch.functions.ordering import running_sums
 from failwatch.operators.clean import clean_rows
@@ -50,12 +52,13 @@ def encode_labels(clean: DataFrame, columns: list[str] | None = None) -> DataFra
 def breach_features(clean: DataFrame, codes: DataFrame | None = None) -> DataFrame:
     """The twelve features and the label for every clean row with a label."""
     rows = clean.where(F.col(LABEL).isNotNull())
-    codes = codes if codes is not None else encode_labels(clean)
+    if codes is None:
+        codes = write_table(encode_labels(clean), scratch_path(clean.sparkSession, "label-codes"))
+    small = codes.count() <= DEFAULT_BROADCAST_ROWS
     for col, feat in ENCODED:
         lookup = codes.where(F.col("column_name") == col).select(
             F.col("value").alias(col), F.col("code").alias(feat))
-        # Codes are one row per distinct value; adaptive execution broadcasts them when small.
-        rows = rows.join(lookup, col, "left")
+        rows = rows.join(F.broadcast(lookup) if small else lookup, col, "left")
     return rows.select(
         F.col("fail_rate_pct").cast("double"),
         F.log1p(F.col("fail_value_usd")).alias("log_fail_value"),
@@ -146,7 +149,7 @@ def roc_auc(scored: DataFrame, score: str = "score") -> DataFrame:
     part = counts.agg(
         F.sum(F.col("neg") * (F.col("cum_pos") - F.col("pos") + F.col("pos") * F.lit(0.5))).alias("_num"),
         F.sum("pos").alias("positives"), F.sum("neg").alias("negatives"))
-    pn = F.col("positives") * F.col("negatives")
+    pn = F.col("positives").cast("double") * F.col("negatives").cast("double")  # a product of counts can leave 64 bits
     return part.select(
         safe_div(F.col("_num"), F.when(pn > 0, pn)).alias("auc"),
         F.coalesce(F.col("positives"), F.lit(0)).cast("bigint").alias("positives"),

@@ -16,6 +16,7 @@ from failwatch.functions.ordering import rank_desc
 from failwatch.functions.stats import exact_median
 from failwatch.schema import THRESHOLD_DAYS, THRESHOLD_SHARES
 from failwatch.session import broadcast_if_small
+from failwatch.sources.feed import require_columns
 
 # Fail value (USD) from which a fail counts as critical, and as high.
 CRITICAL_VALUE = 10000000
@@ -124,6 +125,8 @@ def counterparty_risk(clean: DataFrame, by: list[str] | None = None,
     value, with counterparty keys as the tie-breaker.
     """
     by = list(by or [])
+    require_columns(clean, [*by, *CP_KEYS, "ticker", "settlement_date", "quantity_failed", "fail_value_usd", "fail_rate_pct",
+                            "settlement_lag_days"], "counterparty_risk_ranking")
     v = F.col("fail_value_usd")
     g = clean.groupBy(*by, *CP_KEYS).agg(
         _rows().alias("total_fail_events"),

@@ -88,5 +88,6 @@ def nightly_report_refresh(raw_input: DataFrame, out_dir: str, register_views: b
     exports = os.path.join(out_dir, "csv")
     write_csv(load.clean, os.path.join(exports, "clean_fails"))
     for name, order in csv_exports().items():
-        write_csv(stored[name], os.path.join(exports, name), single_file=True, order_by=order)
+        # Reasons include free-text notes, so their report grows with the data.
+        write_csv(stored[name], os.path.join(exports, name), single_file=name != "fail_reason_analysis", order_by=order)
     return spark.createDataFrame(counts, "table_name string, row_count bigint")

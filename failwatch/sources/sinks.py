@@ -29,6 +29,9 @@ def write_csv(df: DataFrame, path: str, single_file: bool = False, order_by: lis
         out = out.coalesce(1)
         if order_by:
             out = out.sortWithinPartitions(*order_by)
+    elif order_by:
+        out = out.orderBy(*order_by)
     # Text is exported exactly as stored: Spark's CSV writer trims spaces unless told not to.
-    (out.write.mode("overwrite").option("header", True)
+    # Quotes inside a field are doubled, as other CSV readers expect.
+    (out.write.mode("overwrite").option("header", True).option("escape", '"')
      .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))

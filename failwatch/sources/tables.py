@@ -32,7 +32,8 @@ def read_fails_csv(spark: SparkSession, path: str, infer_schema: bool = False) -
 
     ``infer_schema`` lets Spark sniff the types instead, for ad-hoc files.
     """
-    reader = spark.read.option("header", True)
+    # Fields may hold doubled quotes and line breaks.
+    reader = spark.read.option("header", True).option("escape", '"').option("multiLine", True)
     if infer_schema:
         return reader.option("inferSchema", True).csv(path)
     return reader.schema(FAIL_RECORD_SCHEMA).csv(path)

@@ -142,3 +142,21 @@ def test_breach_model_meets_the_cutover_flag_bar(spark):
     assert scored.count() == summary["test_rows"]
     assert scored.where(((F.col("probability") >= 0.5).cast("int") != F.col("prediction"))
                         | (F.col("probability") < 0) | (F.col("probability") > 1)).count() == 0
+
+
+def test_auc_of_very_large_classes(spark, monkeypatch):
+    """Four billion rows a class: the counts are given, their product leaves 64 bits."""
+    n = 4_000_000_000
+    counts = spark.createDataFrame([(0.9, n, 0), (0.5, 0, n), (0.1, n, n)], "threshold double, pos long, neg long")
+    monkeypatch.setattr(model, "_score_counts", lambda scored, score: counts)
+    got = model.roc_auc(counts).first()
+    # Of the four pairings of groups two are in order, one is tied and one is not in order.
+    assert abs(got.auc - 2.5 / 4) < 1e-9 and got.positives == 2 * n
+
+
+def test_split_marks_are_written(spark, sf001, tmp_path):
+    from failwatch import jobs
+
+    summary = {r.slo_breach: r.test_rows for r in jobs.stratified_split(spark, sf001, str(tmp_path)).collect()}
+    marked = spark.read.parquet(str(tmp_path / "breach-split"))
+    assert {r.slo_breach: r["count"] for r in marked.where("is_test = 1").groupBy("slo_breach").count().collect()} == summary

@@ -38,3 +38,20 @@ def test_archives_read_from_landing_folder(spark):
     assert archives.count() == 2
     rows = parse_feed_archives(archives).collect()
     assert sorted(r["quantity_failed"] for r in rows) == [100, 200, 300]
+
+
+def test_csv_quotes_and_line_breaks_survive_other_readers(spark, tmp_path):
+    """The note is made up for the test."""
+    import glob
+
+    import pandas as pd
+
+    from failwatch.sources.sinks import write_csv
+    from failwatch.sources.tables import read_fails_csv
+
+    note = 'held by "custodian", see\nsecond line'
+    write_csv(spark.createDataFrame([("A", note)], "ticker string, fail_reason string"), str(tmp_path / "out"), single_file=True)
+    assert pd.read_csv(glob.glob(str(tmp_path / "out" / "part-*"))[0]).fail_reason[0] == note
+    (tmp_path / "in").mkdir()
+    pd.DataFrame({"ticker": ["A"], "fail_reason": [note]}).to_csv(tmp_path / "in" / "fails.csv", index=False)
+    assert read_fails_csv(spark, str(tmp_path / "in"), infer_schema=True).first().fail_reason == note
