@@ -10,8 +10,8 @@ import numpy as np
 
 NONE = np.int32(2**31 - 1)  # rank of a pair that never merges
 
-# Unicode White_Space, the meaning of \s in tokenizer patterns.
-SPACES = "\t\n\x0b\x0c\r \x85\xa0  -     　"
+# Unicode White_Space, the meaning of \s in tokenizer patterns, as the inside of a character class.
+SPACES = r"\t\n\x0b\x0c\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 
 
 def byte_alphabet() -> list[str]:
