@@ -30,6 +30,7 @@ DECAY = 0.6  # weight lost per skipped letter
 SPAN = 5     # longest stretch of letters that a subsequence covers
 FEATURE_BITS = 18
 CACHED_WORDS = 400_000
+BLOCK_WORDS = 10_000  # words of the training vocabulary whose subsequences are held at once
 SPACED = re.compile(r"(?<!\S)(?:\w[ .*_-]){3,}\w(?!\S)")
 GAPS = [(a, b, DECAY ** (b - 2)) for b in range(2, SPAN) for a in range(1, b)]
 
@@ -117,27 +118,30 @@ def train(texts: list[str], labels: list[int]) -> ToxicityModel:
     share = (y.sum() + 0.5) / (len(y) + 1.0)
     if not 0 < y.sum() < len(y):
         return ToxicityModel(np.zeros(size), 0.0, np.array([np.log(share / (1 - share)), 0.0, 0.0, 0.0]))
-    bags = [sorted(words_of(t)) for t in texts]
-    vocabulary = sorted(set().union(*bags))
-    number = {w: i for i, w in enumerate(vocabulary)}
-    bags = [np.array([number[w] for w in b], np.int64) for b in bags]
+    number: dict[str, int] = {}
+    bags = [np.array([number.setdefault(w, len(number)) for w in sorted(words_of(t))], np.int64) for t in texts]
+    vocabulary = sorted(number)
+    place = np.argsort(np.array([number[w] for w in vocabulary], np.int64))
+    bags = [place[b] for b in bags]
     seen = [np.bincount(np.concatenate([b for b, l in zip(bags, y) if l == k] + [np.zeros(0, np.int64)]), minlength=len(vocabulary)) for k in (0, 1)]
-    row, feature, weight = subsequences(vocabulary)
+    blocks = [slice(i, i + BLOCK_WORDS) for i in range(0, len(vocabulary), BLOCK_WORDS)]
+
+    def word_values(weights: np.ndarray) -> np.ndarray:
+        """Weighted sum of the subsequences of every word."""
+        out = [np.zeros(0)]
+        for block in blocks:
+            row, feature, weight = subsequences(vocabulary[block])
+            out.append(np.bincount(row, weight * weights[feature], len(vocabulary[block])))
+        return np.concatenate(out)
+
     # To begin with, a word tells as much as its subsequences occur in toxic texts rather than clean ones.
-    mass = [np.bincount(feature, weight * s[row], size) for s in seen]
-    odds = np.log((mass[1] + 0.5) / (y.sum() + 1)) - np.log((mass[0] + 0.5) / (len(y) - y.sum() + 1))
-    value = np.bincount(row, weight * odds[feature], len(vocabulary))
+    mass = np.zeros((2, size))
+    for block in blocks:
+        row, feature, weight = subsequences(vocabulary[block])
+        for k in (0, 1):
+            mass[k] += np.bincount(feature, weight * seen[k][block][row], size)
+    value = word_values(np.log((mass[1] + 0.5) / (y.sum() + 1)) - np.log((mass[0] + 0.5) / (len(y) - y.sum() + 1)))
     value += np.log((seen[1] + 0.5) / (y.sum() + 1)) - np.log((seen[0] + 0.5) / (len(y) - y.sum() + 1))
-    starts = np.searchsorted(row[order := np.argsort(row, kind="stable")], np.arange(len(vocabulary) + 1))
-    feature, weight = feature[order], weight[order]
-
-    def dense(chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Feature matrix of the chosen words over the features that occur in them."""
-        spans = [slice(starts[i], starts[i + 1]) for i in chosen]
-        columns, at = np.unique(np.concatenate([feature[s] for s in spans]), return_inverse=True)
-        out = np.zeros((len(chosen), len(columns)))
-        np.add.at(out, (np.repeat(np.arange(len(chosen)), [s.stop - s.start for s in spans]), at), np.concatenate([weight[s] for s in spans]))
-        return out, columns
 
     rng = np.random.default_rng(7)
     weights, bias = np.zeros(size), 0.0
@@ -147,19 +151,28 @@ def train(texts: list[str], labels: list[int]) -> ToxicityModel:
         good = np.setdiff1d(np.unique(np.r_[telling(0), rng.choice(len(vocabulary), min(len(vocabulary), 4000), replace=False)]), bad)
         # Landmarks: the words picked most often, and as many clean ones.
         marks = np.r_[bad[np.argsort(-hits, kind="stable")][:LANDMARKS // 2], rng.permutation(good)[:LANDMARKS // 2]].astype(np.int64)
-        base, columns = dense(marks)
+        row, feature, weight = subsequences([vocabulary[i] for i in marks])
+        columns, at = np.unique(feature, return_inverse=True)
+        base = np.zeros((len(marks), len(columns)))
+        np.add.at(base, (row, at), weight)
         values, vectors = np.linalg.eigh(base @ base.T)
         root = vectors @ np.diag(1.0 / np.sqrt(np.maximum(values, 1e-3))) @ vectors.T
-        plane = np.zeros((size, len(marks)), np.float32)
-        plane[columns] = base.T @ root
-        rows = np.r_[bad, good].astype(np.int64)
-        x = np.stack([weight[starts[i]:starts[i + 1]] @ plane[feature[starts[i]:starts[i + 1]]] for i in rows])
+        plane = base.T @ root  # from the features that landmarks have to the machine's inputs
+        column = np.full(size, -1)
+        column[columns] = np.arange(len(columns))
+        chosen = np.r_[bad, good].astype(np.int64)
+        x = np.zeros((len(chosen), len(marks)))
+        for i, word in enumerate(chosen):
+            _, feature, weight = subsequences([vocabulary[word]])
+            shared = column[feature] >= 0
+            x[i] = weight[shared] @ plane[column[feature[shared]]]
         target = np.r_[np.ones(len(bad)), -np.ones(len(good))]
         # A picked word counts by how much more often toxic texts hold it than clean ones.
         trust = np.maximum(0.05, seen[1][bad] / y.sum() - seen[0][bad] / (len(y) - y.sum())) * hits
         fitted = _fit(x, target, np.r_[trust / trust.sum(), np.full(len(good), 1.0 / max(1, len(good)))], _squared_hinge, 1e-3)
-        weights, bias = (plane @ fitted[1:]).astype(np.float64), float(fitted[0])
-        value = np.bincount(np.repeat(np.arange(len(vocabulary)), np.diff(starts)), weight * weights[feature], len(vocabulary)) + bias
+        weights, bias = np.zeros(size), float(fitted[0])
+        weights[columns] = plane @ fitted[1:]
+        value = word_values(weights) + bias
     top = np.array([summary(value[b]) for b in bags])
     return ToxicityModel(weights, bias, _fit(top, np.where(y == 1, 1.0, -1.0), np.ones(len(y)), _logistic, 1e-4, 2000))
 
