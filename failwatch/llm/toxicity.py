@@ -146,7 +146,7 @@ def train(texts: list[str], labels: list[int]) -> ToxicityModel:
     rng = np.random.default_rng(7)
     weights, bias = np.zeros(size), 0.0
     for _ in range(ROUNDS):
-        telling = lambda k: [b[value[b].argmax()] for b, l in zip(bags, y) if l == k and len(b)]
+        telling = lambda k: np.array([b[value[b].argmax()] for b, l in zip(bags, y) if l == k and len(b)], np.int64)
         bad, hits = np.unique(telling(1), return_counts=True)
         good = np.setdiff1d(np.unique(np.r_[telling(0), rng.choice(len(vocabulary), min(len(vocabulary), 4000), replace=False)]), bad)
         # Landmarks: the words picked most often, and as many clean ones.

@@ -184,6 +184,8 @@ def test_toxicity_finds_spaced_and_altered_words():
     assert min(score(prose(900, 40) + x) for x in (" grumbleface", " grumblefaces!", " grum-bleface", " g r u m b l e f a c e")) > 0.5
     assert max(score(prose(k, 40)) for k in range(900, 920)) < 0.3
     assert toxicity.train(["a", "b"], [0, 0]).probability(np.zeros((1, 3)))[0] < 0.5
+    for odd in (["", ""], ["", "some words"], ["some words", ""]):  # texts without words on either side
+        assert 0 <= toxicity.train(odd, [1, 0]).probability(np.zeros((1, 3)))[0] <= 1
 
 
 def test_empty_table_gives_empty_results(docs):
