@@ -68,6 +68,5 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Toxicity score of every document. A quarter of the ids, chosen by checksum, is held out from training."""
     docs = _table(spark, data_dir, "documents")
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
-    labels = _table(spark, data_dir, "labels").where(~held_out).select("doc_id", "toxic")
-    model = toxicity.fit_model(docs.select("doc_id", "text").join(labels, "doc_id"))
+    model = toxicity.fit_model(docs, _table(spark, data_dir, "labels").where(~held_out))
     return toxicity.score_toxicity(docs, model).withColumn("held_out", held_out)

@@ -177,12 +177,18 @@ def train(texts: list[str], labels: list[int]) -> ToxicityModel:
     return ToxicityModel(weights, bias, _fit(top, np.where(y == 1, 1.0, -1.0), np.ones(len(y)), _logistic, 1e-4, 2000))
 
 
-def fit_model(labelled: DataFrame, text_col: str = "text", label_col: str = "toxic") -> ToxicityModel:
-    """Train on a sample of labelled rows: at most ``MAX_TOXIC`` and ``MAX_CLEAN``, chosen by hash of the text."""
+def fit_model(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+              label_col: str = "toxic") -> ToxicityModel:
+    """Train on a sample of labelled ids: at most ``MAX_TOXIC`` and ``MAX_CLEAN``, chosen by hash of the id.
+
+    The sample is drawn from the labels, so only its texts leave their files. A repeated
+    id gives one text; labels other than 0 and 1, NULL ones included, and ids without a document are left out.
+    """
     rows = []
     for label, most in ((1, MAX_TOXIC), (0, MAX_CLEAN)):
-        of_label = labelled.where(F.col(label_col) == label).select(F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-        rows += [(r[0], label) for r in of_label.orderBy(F.xxhash64("text")).limit(most).collect()]
+        chosen = labels.where(F.col(label_col) == label).select(F.col(id_col).alias("id")).distinct().orderBy(F.xxhash64("id"), "id").limit(most)
+        texts = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text")).join(F.broadcast(chosen), "id")
+        rows += [(r["text"], label) for r in sorted(texts.groupBy("id").agg(F.min("text").alias("text")).collect())]
     return train([r[0] for r in rows], [r[1] for r in rows])
 
 

@@ -188,6 +188,19 @@ def test_toxicity_finds_spaced_and_altered_words():
         assert 0 <= toxicity.train(odd, [1, 0]).probability(np.zeros((1, 3)))[0] <= 1
 
 
+def test_toxicity_trains_on_odd_labels(spark):
+    """Repeated, NULL and unknown ids, NULL labels and clashing columns. The sentences are made up; 'grumbleface' stands for an insult."""
+    texts = [(i, prose(i, 40) + (" grumbleface" if i % 3 == 0 else ""), 0) for i in range(240)]
+    docs = spark.createDataFrame(texts + texts[:5] + [(None, "grumbleface", 0), (240, None, 0)], "doc_id long, text string, toxic int")
+    marks = [(i, int(i % 3 == 0), "x") for i in range(241)]
+    labels = spark.createDataFrame(marks + marks[:9] + [(None, 1, "x"), (3, None, "x"), (999, 1, "x")], "doc_id long, toxic int, text string")
+    model = toxicity.fit_model(docs, labels)
+    scored = {r.doc_id: r.predicted for r in toxicity.score_toxicity(docs.dropDuplicates(["doc_id"]).where("doc_id < 240"), model).collect()}
+    assert sum(scored[i] == int(i % 3 == 0) for i in range(240)) >= 230
+    nothing = toxicity.fit_model(docs, labels.where(F.lit(False)))
+    assert len(toxicity.score_toxicity(docs, nothing).where("score between 0 and 1").collect()) == docs.count()
+
+
 def test_empty_table_gives_empty_results(docs):
     empty = docs.where(F.lit(False))
     for operator in (exact_dedup.mark_copies, exact_dedup.drop_copies, jaccard_join.similarity_classes, repeated_text.remove_repeats,
