@@ -7,6 +7,9 @@ a small table of groups rather than over fact rows.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import wraps
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -14,7 +17,7 @@ from failwatch.functions.frames import join_null_safe
 from failwatch.functions.numeric import pct, round_half_away as rnd, safe_div
 from failwatch.functions.ordering import rank_desc
 from failwatch.functions.stats import exact_median
-from failwatch.schema import THRESHOLD_DAYS, THRESHOLD_SHARES
+from failwatch.schema import BUSINESS_COLUMNS, THRESHOLD_DAYS, THRESHOLD_SHARES
 from failwatch.session import broadcast_if_small
 from failwatch.sources.feed import require_columns
 
@@ -52,8 +55,18 @@ def _desc(c: str) -> Column:
     return F.col(c).desc_nulls_last()
 
 
+def on_fail_records(report: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Refuse other tables, such as the regulator's feed, with one error that names every missing column."""
+    @wraps(report)
+    def checked(clean: DataFrame, *args, **kwargs) -> DataFrame:
+        require_columns(clean, BUSINESS_COLUMNS, report.__name__)
+        return report(clean, *args, **kwargs)
+    return checked
+
+
 # ---------------------------------------------------------------- daily health
 
+@on_fail_records
 def daily_portfolio_health(clean: DataFrame, reset_yearly: bool = False, zscore_on: str = "daily") -> DataFrame:
     """One row per (date, cutover flag, regime multiplier) with trend windows.
 
@@ -183,6 +196,7 @@ def counterparty_risk_by_regime(clean: DataFrame, weights=(0.4, 0.4, 0.2)) -> Da
 
 # ------------------------------------------------------------------- sectors
 
+@on_fail_records
 def sector_fail_analysis(clean: DataFrame) -> DataFrame:
     """Value concentration by sector and asset class within each regime."""
     g = clean.groupBy("sector", "asset_class", "is_post_t1").agg(
@@ -233,6 +247,7 @@ def sector_fail_trend_weekly(clean: DataFrame) -> DataFrame:
 
 # ----------------------------------------------------------- watch list
 
+@on_fail_records
 def threshold_watch_list(clean: DataFrame, days: int = THRESHOLD_DAYS,
                          shares: int = THRESHOLD_SHARES, by: list[str] | None = None) -> DataFrame:
     """Securities with a fail streak of ``days`` or more, and the action each needs.
@@ -262,6 +277,7 @@ def threshold_watch_list(clean: DataFrame, days: int = THRESHOLD_DAYS,
 REGIME_LABELS = {0: "T+2 Regime (pre May 28 2024)", 1: "T+1 Regime (post May 28 2024)"}
 
 
+@on_fail_records
 def regime_comparison(clean: DataFrame) -> DataFrame:
     """Before against after the move to next-day settlement."""
     g = clean.groupBy("is_post_t1").agg(
@@ -283,6 +299,7 @@ def regime_comparison(clean: DataFrame) -> DataFrame:
 
 # ------------------------------------------------------------- root causes
 
+@on_fail_records
 def fail_reason_analysis(clean: DataFrame) -> DataFrame:
     """Root causes per counterparty type, with rank and value share in the type.
 
@@ -310,6 +327,7 @@ def fail_reason_analysis(clean: DataFrame) -> DataFrame:
     )
 
 
+@on_fail_records
 def fail_reason_rollup(clean: DataFrame) -> DataFrame:
     """Subtotals reason > sector > counterparty type, and a grand total.
 
@@ -338,6 +356,7 @@ def fail_reason_rollup(clean: DataFrame) -> DataFrame:
     )
 
 
+@on_fail_records
 def fail_reason_monthly_trend(clean: DataFrame) -> DataFrame:
     """Monthly value per reason with change, running total and rank in the month."""
     df = clean if "month_start" in clean.columns else clean.withColumn(
@@ -362,6 +381,7 @@ def fail_reason_monthly_trend(clean: DataFrame) -> DataFrame:
                     "cumulative_fail_value_M", "monthly_rank")
 
 
+@on_fail_records
 def slo_breach_attribution(clean: DataFrame, min_rows: int = 10, k: int = 25) -> DataFrame:
     """Top ``k`` (type, reason, sector) segments by breach rate, with a risk tier."""
     seg = ["counterparty_type", "fail_reason", "sector"]
@@ -383,6 +403,7 @@ def slo_breach_attribution(clean: DataFrame, min_rows: int = 10, k: int = 25) ->
     return ranked.orderBy(_desc("breach_rate_pct"), *[_asc(c) for c in seg]).limit(k)
 
 
+@on_fail_records
 def counterparty_efficiency(clean: DataFrame, weights: tuple[float, float, float] = (0.35, 0.35, 0.30)) -> DataFrame:
     """Efficiency score from inverted percent ranks of lag, rate and breach rate."""
     g = clean.groupBy("counterparty_id", "counterparty_type").agg(

@@ -1,8 +1,8 @@
 """Regulator-feed refresh: unpack archives, then rebuild the feed reports.
 
 The feed has no counterparty, lag or reason, so fail-record reports cannot
-run on it; ``refuse_fail_report`` raises an error naming what is missing
-rather than inventing values.
+run on it; they raise an error naming what is missing rather than inventing
+values.
 """
 
 from __future__ import annotations
@@ -13,8 +13,7 @@ from pyspark.sql import DataFrame
 
 from failwatch.operators.feed_reports import feed_daily_value, feed_missing_trading_days
 from failwatch.operators.threshold import feed_threshold_securities
-from failwatch.schema import BUSINESS_COLUMNS
-from failwatch.sources.feed import parse_feed_archives, require_columns
+from failwatch.sources.feed import parse_feed_archives
 from failwatch.sources.sinks import write_table
 
 
@@ -32,8 +31,3 @@ def regulator_feed_refresh(archives: DataFrame, calendar: DataFrame, out_dir: st
     }
     counts = [(name, df.count()) for name, df in tables.items()]
     return spark.createDataFrame(counts, "table_name string, row_count bigint")
-
-
-def refuse_fail_report(feed: DataFrame, report: str, needed: list[str] | None = None) -> None:
-    """Raise for a fail-record report asked to run on the feed."""
-    require_columns(feed, needed or BUSINESS_COLUMNS, report)

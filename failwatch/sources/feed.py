@@ -1,8 +1,8 @@
 """The regulator's public fail feed: ZIP archives of pipe-delimited text.
 
 Spark's text readers cannot open ZIP archives, so each archive is unpacked in
-a Python worker (``mapInPandas``), which only splits members into lines and
-fields. Typing, date validation and everything after it run in the JVM.
+a Python worker (``mapInPandas``), which only splits members into lines.
+Fields, typing, date validation and everything after it run in the JVM.
 An archive is not splittable and must fit in one task's memory.
 """
 
@@ -15,47 +15,27 @@ from collections.abc import Iterator
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from failwatch.schema import FEED_SCHEMA
 from failwatch.session import ship_package
 
 FEED_FIELDS = ["settlement_date", "cusip", "ticker", "quantity_failed", "description", "price_usd"]
 
-_RAW_SCHEMA = T.StructType([T.StructField(f, T.StringType(), True) for f in FEED_FIELDS])
-
-
-def split_member(text: str) -> list[list[str | None]]:
-    """Lines of one decoded member, header and empty lines skipped, as 6 fields."""
-    rows = []
-    for i, line in enumerate(text.split("\n")):
-        if line.endswith("\r"):
-            line = line[:-1]
-        if i == 0 or line == "":
-            continue
-        parts = line.split("|")
-        fields = parts[:6] + [None] * (6 - len(parts[:6]))
-        rows.append(fields)
-    return rows
-
-
-def unzip_lines(content: bytes) -> list[list[str | None]]:
-    """Every member of one ZIP archive, decoded as Latin-1 and split."""
-    rows: list[list[str | None]] = []
-    with zipfile.ZipFile(io.BytesIO(content)) as zf:
-        for name in zf.namelist():
-            if name.endswith("/"):
-                continue
-            rows.extend(split_member(zf.read(name).decode("latin-1")))
-    return rows
+# Lines handed to the JVM at a time, so a large archive never becomes one frame.
+CHUNK_LINES = 50_000
 
 
 def _unzip_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Lines of every member of every archive, decoded as Latin-1, without the members' header lines."""
     for pdf in batches:
         for content in pdf["content"]:
-            rows = unzip_lines(bytes(content))
-            if rows:
-                yield pd.DataFrame(rows, columns=FEED_FIELDS, dtype=object)
+            with zipfile.ZipFile(io.BytesIO(bytes(content))) as zf:
+                for name in zf.namelist():
+                    if name.endswith("/"):
+                        continue
+                    lines = zf.read(name).decode("latin-1").split("\n")[1:]
+                    for at in range(0, len(lines), CHUNK_LINES):
+                        yield pd.DataFrame({"line": lines[at:at + CHUNK_LINES]}, dtype=object)
 
 
 def parse_feed_archives(archives: DataFrame) -> DataFrame:
@@ -66,8 +46,13 @@ def parse_feed_archives(archives: DataFrame) -> DataFrame:
     fields stay verbatim; quantity is a whole number or NULL, and price is a
     number or NULL ('.' marks a missing price). Repeated lines are kept.
     """
-    ship_package(archives.sparkSession)
-    raw = archives.select("content").mapInPandas(_unzip_batches, _RAW_SCHEMA)
+    spark = archives.sparkSession
+    ship_package(spark)
+    # Many archives can lie in one file split; dealing them out unpacks them in parallel.
+    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    lines = archives.select("content").repartition(tasks).mapInPandas(_unzip_batches, "line string")
+    parts = F.split(F.regexp_replace("line", r"\r\z", ""), r"\|")
+    raw = lines.select(*[F.get(parts, F.lit(i)).alias(name) for i, name in enumerate(FEED_FIELDS)])
     d = F.col("settlement_date")
     parsed = raw.select(
         F.when(d.rlike("^[0-9]{8}$"), F.try_to_date(d, "yyyyMMdd")).alias("settlement_date"),

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from failwatch import jobs
 from failwatch.operators.feed_reports import latest_deliveries
-from failwatch.plans.feed_refresh import refuse_fail_report
+from failwatch.operators import reports
 from failwatch.schema import FAIL_COLUMNS, FAIL_KEY
 from failwatch.sources.feed import parse_feed_archives
 from failwatch.sources.tables import Tables
@@ -42,8 +42,10 @@ def test_feed_refresh_counts_and_refusal(spark, sf001):
     assert got["feed_daily_value"] == jobs.feed_daily_value(spark, sf001).count()
     assert got["feed_threshold_securities"] == jobs.feed_threshold_securities(spark, sf001).count()
     feed = spark.read.parquet(os.path.join(out, "feed"))
-    with pytest.raises(ValueError, match="counterparty_id"):
-        refuse_fail_report(feed, "counterparty_risk_ranking")
+    for report in (reports.counterparty_risk_ranking, reports.daily_portfolio_health, reports.regime_comparison,
+                   reports.fail_reason_analysis, reports.slo_breach_attribution):
+        with pytest.raises(ValueError, match="counterparty_id.*settlement_lag_days"):
+            report(feed)
 
 
 def _zip(members):
