@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from failwatch.schema import FAIL_KEY
 from failwatch.session import DEFAULT_BROADCAST_ROWS, scratch_path
 from failwatch.sources.sinks import write_table
 from failwatch.functions.numeric import safe_div
@@ -27,6 +28,9 @@ FEATURES = ["fail_rate_pct", "log_fail_value", "log_quantity", "days_failed_cons
             "fail_reason_enc", "counterparty_enc", "cp_type_enc", "sector_enc", "is_large_cap",
             "is_post_t1", "regime_base_mult"]
 
+# What traces a row back to its fail record. Never a feature.
+TRADE_KEYS = [*FAIL_KEY, "received_at"]
+
 # Number of hash ranges the exact stratified split works in.
 SPLIT_RANGE_BITS = 16
 
@@ -49,8 +53,8 @@ def encode_labels(clean: DataFrame, columns: list[str] | None = None) -> DataFra
     return coded.select("column_name", "value", (F.col("cum__one") - 1).cast("int").alias("code"))
 
 
-def breach_features(clean: DataFrame, codes: DataFrame | None = None) -> DataFrame:
-    """The twelve features and the label for every clean row with a label."""
+def breach_features(clean: DataFrame, codes: DataFrame | None = None, keys: list[str] | None = None) -> DataFrame:
+    """The twelve features and the label for every clean row with a label, after the columns in ``keys``."""
     rows = clean.where(F.col(LABEL).isNotNull())
     if codes is None:
         codes = write_table(encode_labels(clean), scratch_path(clean.sparkSession, "label-codes"))
@@ -60,6 +64,7 @@ def breach_features(clean: DataFrame, codes: DataFrame | None = None) -> DataFra
             F.col("value").alias(col), F.col("code").alias(feat))
         rows = rows.join(F.broadcast(lookup) if small else lookup, col, "left")
     return rows.select(
+        *(keys or []),
         F.col("fail_rate_pct").cast("double"),
         F.log1p(F.col("fail_value_usd")).alias("log_fail_value"),
         F.log1p(F.col("quantity_failed").cast("double")).alias("log_quantity"),
@@ -74,16 +79,16 @@ def breach_features(clean: DataFrame, codes: DataFrame | None = None) -> DataFra
 
 
 def stratified_split(rows: DataFrame, test_share: float = 0.2, seed: int = 42,
-                     label: str = LABEL, out: str = "is_test") -> DataFrame:
+                     label: str = LABEL, out: str = "is_test", keys: list[str] | None = None) -> DataFrame:
     """Mark exactly floor(test_share x n + 0.5) rows of each class as test.
 
-    Rows are ordered by a seeded hash of their values. The hash space is cut
+    Rows are ordered by a seeded hash of their values, those in ``keys`` aside. The hash space is cut
     into 2^16 ranges whose per-class counts (a small table) give each range's
     offset; only the single range per class that straddles the cut needs a
     row number, so no task ever ranks a whole class.
     """
     cols = [c for c in rows.columns if c != out]
-    h = F.xxhash64(*[F.col(c) for c in cols], F.lit(seed))
+    h = F.xxhash64(*[F.col(c) for c in cols if c not in (keys or [])], F.lit(seed))
     df = rows.withColumn("_h", h).withColumn("_b", F.shiftrightunsigned("_h", 64 - SPLIT_RANGE_BITS))
     counts = df.groupBy(label, "_b").agg(F.count(F.lit(1)).alias("_cnt"))
     before = Window.partitionBy(label).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)

@@ -92,6 +92,12 @@ def test_attributions_sum_to_model_margin(spark):
     imp = explain.shap_importance(spark.createDataFrame(shap)).orderBy("importance_rank").collect()
     assert [r["importance_rank"] for r in imp] == list(range(1, 13))
     assert all(a["mean_abs_shap"] >= b["mean_abs_shap"] for a, b in zip(imp, imp[1:]))
+    # Attributions carry the keys of their fail record, here made up from the price.
+    keyed = rows.withColumns({"settlement_date": F.lit("2024-05-28").cast("date"), "ticker": F.col("price_usd").cast("string"),
+                              "counterparty_id": F.lit(None).cast("string"), "received_at": F.lit("2024-05-29 01:02:03").cast("timestamp")})
+    traced = explain.shap_values(gbt, keyed)
+    assert traced.join(keyed.select(*model.TRADE_KEYS[:2], "received_at"), ["settlement_date", "ticker", "received_at"]).where(
+        F.col("ticker") == F.col("price_usd").cast("string")).count() == rows.count()
     top3 = explain.shap_importance(spark.createDataFrame(shap), k=3).orderBy("importance_rank").collect()
     assert [r["feature"] for r in top3] == [r["feature"] for r in imp[:3]]
 
