@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from failwatch.llm import (encoding, exact_dedup, html_text, jaccard_join, merges, packing, quality_rules, repeated_text, sharding,
                            token_counts, toxicity)
 
@@ -98,6 +99,28 @@ def test_repeated_passages_match_brute_force(docs):
     assert repeated_text.cut_repeats(docs).columns == docs.columns
 
 
+def test_repeated_passages_of_over_50_words_are_cut_at_any_byte_length(spark):
+    rng = random.Random(11)
+    shared = prose(20, 60).split()
+    texts = [prose(30 + i, 90).split() for i in range(8)]
+    for i, (first, end) in enumerate([(0, 51), (0, 51), (5, 56), (9, 60), (0, 50), (10, 60)]):
+        at = rng.randint(0, 90)
+        texts[i][at:at] = shared[first:end]
+    texts += [[w[:1] for w in prose(50, 120).split()]] * 2 + [prose(51, 51).split()[:50]] * 2
+    seen = Counter(tuple(t[i:i + 51]) for t in texts for i in range(len(t) - 50))
+    want = {}
+    for k, t in enumerate(texts):
+        gone = {i + j for i in range(len(t) - 50) if seen[tuple(t[i:i + 51])] > 1 for j in range(51)}
+        want[k] = [w for i, w in enumerate(t) if i not in gone]
+    assert len(" ".join(shared[:51])) < 400 and len(want[0]) == 90 and len(want[4]) == 140
+    rows = [(k, ("\n" if k % 2 else " ").join(t)) for k, t in enumerate(texts)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    words = repeated_text.cut_repeats(docs, passages=(repeated_text.OVER_50_WORDS,))
+    assert {r.doc_id: r.text.split() for r in words.collect()} == want
+    both = {r.doc_id: r.text.split() for r in corpus_pipeline.cut_shared_passages(spark, docs, "").collect()}
+    assert all(both[k] == want[k] for k in (0, 1, 6, 7, 8, 9, 10, 11))
+
+
 def test_tokens_match_the_tokenizers_library(docs):
     from tokenizers import Tokenizer
 
