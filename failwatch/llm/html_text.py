@@ -17,13 +17,11 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from failwatch.llm.frames import map_slices
+from failwatch.llm.frames import join_groups, map_slices, stored
 from failwatch.session import broadcast_if_small
 
-# A subtree is template if it occurs on this many pages of its host, and on this share of them.
-# The share also bounds the number of templates of a host.
+# A subtree is template if it occurs on this many pages of its host, however many pages the host has.
 MIN_PAGES = 8
-MIN_SHARE = 0.05
 # A subtree holding more than this share of a page's text is its content, however often it is mirrored.
 CONTENT_SHARE = 0.4
 
@@ -145,7 +143,7 @@ def subtree_hash(tag: str, blocks: list[str]) -> int:
 
 
 def main_text(source: str, templates: frozenset[int] = frozenset()) -> str:
-    """Main text of a page, one line a block. ``templates`` holds the host's recurring subtrees."""
+    """Main text of a page, one line a block. ``templates`` holds those of its subtrees that recur on the host."""
     page = parse(source)
     length = lambda first, end: sum(map(len, page.blocks[first:end]))
     # The longest article; an outer <main> counts only where no article is marked.
@@ -160,24 +158,35 @@ def main_text(source: str, templates: frozenset[int] = frozenset()) -> str:
     return "\n".join(b for b, k in zip(page.blocks, keep) if k)
 
 
-def host_templates(pages: DataFrame, url_col: str = "url", html_col: str = "html") -> DataFrame:
-    """Per host, the hashes of subtrees that recur across its pages: host and ``templates``."""
+def page_templates(pages: DataFrame, url_col: str = "url", html_col: str = "html") -> DataFrame:
+    """Per page, the hashes of its subtrees that recur across its host: ``page`` (see :func:`page_key`) and ``templates``.
+
+    Pages without any are left out. A list holds subtrees of one page only, so none grows with the host.
+    """
     def make():
-        def work(hosts, sources):
-            found = []
-            for source in sources:
+        def work(keys, hosts, sources):
+            out = {"page": [], "host": [], "subtree": []}
+            for key, host, source in zip(keys, hosts, sources):
                 page = parse(source or "")
-                found.append({subtree_hash(t, page.blocks[a:b]) for t, a, b, _ in page.subtrees})
-            return {"host": hosts, "subtrees": [list(f) for f in found]}
+                found = {subtree_hash(t, page.blocks[a:b]) for t, a, b, _ in page.subtrees}
+                out["page"] += [key] * len(found)
+                out["host"] += [host] * len(found)
+                out["subtree"] += found
+            return out
         return work
 
     host = page_host(url_col)
-    hashed = map_slices(pages.where(host != ""), [host, html_col], make, "host string, subtrees array<long>")
-    sizes = pages.groupBy(host.alias("host")).agg(F.count(F.lit(1)).alias("pages"))
-    counts = (hashed.select("host", F.explode("subtrees").alias("subtree")).groupBy("host", "subtree")
-              .agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= MIN_PAGES))
-    return (counts.join(sizes, "host").where(F.col("n") >= MIN_SHARE * F.col("pages"))
-            .groupBy("host").agg(F.collect_list("subtree").alias("templates")))
+    subtrees = stored(map_slices(pages.where(host != ""), [page_key(url_col, html_col), F.xxhash64(host), html_col], make,
+                                 "page long, host long, subtree long")
+                      .select("page", "subtree", F.xxhash64("host", "subtree").alias("on_host")))
+    recurring = stored(subtrees.groupBy("on_host").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= MIN_PAGES))
+    return (join_groups(subtrees, recurring, "on_host", "n", subtrees.count())
+            .groupBy("page").agg(F.collect_set("subtree").alias("templates")))
+
+
+def page_key(url_col: str, html_col: str):
+    """Key of a page's host and source; copies of a page on one host share it."""
+    return F.xxhash64(page_host(url_col), F.col(f"`{html_col}`"))
 
 
 def page_host(url_col: str):
@@ -193,9 +202,9 @@ def extract_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url"
     gives an empty text. Pages without a host are extracted without template counts.
     Repeated rows get equal results; an empty table gives an empty result.
     """
-    templates = broadcast_if_small(host_templates(pages, url_col, html_col), 100_000)
+    templates = broadcast_if_small(stored(page_templates(pages, url_col, html_col)), 100_000)
     rows = pages.select(F.col(f"`{id_col}`").alias("id"), F.col(f"`{url_col}`").alias("url"), F.col(f"`{html_col}`").alias("html"),
-                        page_host(url_col).alias("host")).join(templates, "host", "left")
+                        page_key(url_col, html_col).alias("page")).join(templates, "page", "left")
 
     def make():
         def work(ids, urls, sources, found):

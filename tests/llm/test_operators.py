@@ -195,6 +195,17 @@ def test_page_text_drops_asides_and_site_templates(spark):
     assert got[40] == "" and got[41] == "plain < text"
 
 
+def test_site_templates_are_found_on_large_hosts(spark):
+    """A box on few of a host's many pages goes; on another host, where it stands once, it stays."""
+    own = "<body><div><p>Text {0} that is long enough to be the page's own</p></div>{1}</body>"
+    box = "<section>Part of a series</section>"
+    rows = [(i, f"http://big.example/{i}", own.format(i, box if i < 10 else "")) for i in range(400)]
+    rows.append((400, "http://small.example/", own.format(400, box)))
+    got = {r.page_id: r.text for r in html_text.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert all(got[i] == f"Text {i} that is long enough to be the page's own" for i in range(400))
+    assert got[400].endswith("\nPart of a series")
+
+
 def test_toxicity_finds_spaced_and_altered_words():
     """Labelled sentences made up of nonsense words; 'grumbleface' stands for an insult."""
     texts = [prose(i, 40) + (" grumbleface" if i % 3 == 0 else "") for i in range(240)]
