@@ -3,8 +3,8 @@
 Navigation, notices, adverts and the like go by their element names, roles and
 class names. What a site repeats under neutral names is found by counting: every
 page emits a hash of each of its element subtrees, Spark counts them per host,
-and subtrees that recur on many pages of a host are deleted from its pages. An
-article's own paragraphs stay even when other pages quote them; within an
+and subtrees that recur on many pages of a host are deleted from its pages. Where text
+is split over several articles, all count but teasers and comments. An article's own paragraphs stay even when other pages quote them; within an
 article only boxes (``BOXES``) can be template.
 """
 
@@ -41,6 +41,10 @@ ASIDE_WORDS = frozenset(
     "overlay sidebar menu nav navbar navigation breadcrumb breadcrumbs masthead footer comment comments disqus respond reply replies "
     "share sharing social related recommended newsletter subscribe subscription signup login search contentinfo complementary hidden "
     "pagination pager toolbar widget".split())
+# Words that mark an article as something other than main text, if it is not the longest one.
+TEASER_WORDS = frozenset(
+    "ad ads advert adverts advertisement sponsor sponsored promo related recommended teaser teasers card cards preview excerpt "
+    "comment comments reply replies widget".split())
 BLOCKS = frozenset(
     "html body main article section div header hgroup h1 h2 h3 h4 h5 h6 p ul ol li dl dt dd blockquote pre table caption thead tbody "
     "tfoot tr td th figure figcaption address details summary fieldset hr center".split())
@@ -54,7 +58,7 @@ class Page:
 
     blocks: list[str] = field(default_factory=list)
     subtrees: list[tuple[str, int, int, bool]] = field(default_factory=list)  # tag, first block, end, inside an article
-    articles: list[tuple[str, int, int]] = field(default_factory=list)  # tag, first block, end
+    articles: list[tuple[str, int, int, bool]] = field(default_factory=list)  # tag, first block, end, marked as a teaser or the like
 
 
 def _is_aside(tag: str, attributes: str, in_article: bool) -> bool:
@@ -62,14 +66,18 @@ def _is_aside(tag: str, attributes: str, in_article: bool) -> bool:
         return True
     if tag in ("html", "body", "main", "article") and "comment" not in attributes.lower() or "=" not in attributes and "hidden" not in attributes:
         return False
+    return _is_marked(attributes, ASIDE_WORDS)
+
+
+def _is_marked(attributes: str, words: frozenset[str]) -> bool:
     found = HINTS.findall(attributes)
-    return any(hidden or ASIDE_WORDS.intersection(w.lower() for w in WORD.findall(a or b or c)) for a, b, c, hidden in found)
+    return any(hidden or words.intersection(w.lower() for w in WORD.findall(a or b or c)) for a, b, c, hidden in found)
 
 
 def parse(source: str) -> Page:
     """Blocks and subtrees of a page, without what is aside from the main text. Unclosed elements are tolerated."""
     page, text = Page(), []
-    stack: list[tuple[str, int, bool]] = []  # tag, first block, in article
+    stack: list[tuple[str, int, bool, bool]] = []  # tag, first block, in article, marked as a teaser or the like
     aside: list[str] = []  # open elements from the outermost one aside
 
     def end_block():
@@ -80,11 +88,11 @@ def parse(source: str) -> Page:
             page.blocks.append(block)
 
     def pop():
-        tag, first, in_article = stack.pop()
+        tag, first, in_article, marked = stack.pop()
         if len(page.blocks) > first:
             if tag in ("article", "main"):
-                page.articles.append((tag, first, len(page.blocks)))
-            elif tag != "span" and (tag in BOXES or not in_article):
+                page.articles.append((tag, first, len(page.blocks), marked))
+            if tag == "article" or tag != "main" and tag != "span" and (tag in BOXES or not in_article):
                 page.subtrees.append((tag, first, len(page.blocks), in_article))
 
     at = 0
@@ -127,7 +135,7 @@ def parse(source: str) -> Page:
                 if not mark[4].endswith("/"):
                     aside.append(tag)
             elif tag != "hr":
-                stack.append((tag, len(page.blocks), in_article))
+                stack.append((tag, len(page.blocks), in_article, tag == "article" and _is_marked(mark[4], TEASER_WORDS)))
     if not aside:
         text.append(source[at:])
     end_block()
@@ -146,14 +154,20 @@ def main_text(source: str, templates: frozenset[int] = frozenset()) -> str:
     """Main text of a page, one line a block. ``templates`` holds those of its subtrees that recur on the host."""
     page = parse(source)
     length = lambda first, end: sum(map(len, page.blocks[first:end]))
-    # The longest article; an outer <main> counts only where no article is marked.
-    marked = [a for a in page.articles if a[0] == "article"] or page.articles
-    _, first, end = max(marked, key=lambda a: length(a[1], a[2]), default=("body", 0, len(page.blocks)))
-    keep = [first <= i < end for i in range(len(page.blocks))]
+    # An outer <main> counts only where no article is marked. Outer elements end after those inside them.
+    marked = [a for a in reversed(page.articles) if a[0] == "article"]
+    outer = marked or page.articles or [("body", 0, len(page.blocks), False)]
+    longest = max(outer, key=lambda a: length(a[1], a[2]))
+    keep, reach = [False] * len(page.blocks), 0
+    for article in sorted(marked, key=lambda a: (a[1], -a[2])) or [longest]:
+        _, first, end, teaser = article
+        if end > reach:
+            keep[first:end] = [article is longest or not teaser] * (end - first)
+            reach = end
     if templates:
-        most = CONTENT_SHARE * length(first, end)
+        most = CONTENT_SHARE * sum(len(b) for b, k in zip(page.blocks, keep) if k)
         for tag, a, b, _ in page.subtrees:
-            if a >= first and b <= end and length(a, b) <= most and subtree_hash(tag, page.blocks[a:b]) in templates:
+            if any(keep[a:b]) and length(a, b) <= most and subtree_hash(tag, page.blocks[a:b]) in templates:
                 keep[a:b] = [False] * (b - a)
     return "\n".join(b for b, k in zip(page.blocks, keep) if k)
 

@@ -195,6 +195,16 @@ def test_page_text_drops_asides_and_site_templates(spark):
     assert got[40] == "" and got[41] == "plain < text"
 
 
+def test_main_text_in_several_articles_is_kept():
+    page = ("<main><article><h1>One</h1><p>The first and longest part of the text<article><p>Nested</article></article><p>Between"
+            "<article class='teaser'><p>Read more</article><article><p>The second part</article>"
+            "<article class='user-comment'><p>Reader says</article></main>")
+    assert html_text.main_text(page) == "One\nThe first and longest part of the text\nNested\nThe second part"
+    latest = html_text.subtree_hash("article", ["The second part"])
+    assert html_text.main_text(page, frozenset([latest])) == "One\nThe first and longest part of the text\nNested"
+    assert html_text.main_text("<article class=card><p>Only one</article>") == "Only one"
+
+
 def test_site_templates_are_found_on_large_hosts(spark):
     """A box on few of a host's many pages goes; on another host, where it stands once, it stays."""
     own = "<body><div><p>Text {0} that is long enough to be the page's own</p></div>{1}</body>"
