@@ -1,8 +1,8 @@
 """Quality rules with compression bands.
 
 Word and line statistics reject very short and very repetitive texts. Then
-zstandard ratios (compressed size / size) of the whole text and of fixed-size
-chunks must lie inside a band: a ratio below it means repetition, one above it
+zstandard ratios (compressed size / size) of the whole text and of its chunks, the
+shorter last one included, must lie inside a band: a ratio below it means repetition, one above it
 means noise. Short texts compress less, so each length class has its own band.
 """
 
@@ -23,6 +23,8 @@ from failwatch.session import ship_package
 SYMBOLS = re.compile(r"[#*$%&|<>]")
 MIN_WORDS = 50
 CHUNK_BYTES = 4096
+# Bytes that a text's last chunk has at least; a shorter rest is judged with the bytes before it.
+MIN_TAIL = 1024
 
 
 @dataclass(frozen=True)
@@ -74,9 +76,13 @@ def text_statistics(text: str) -> tuple[int, int, int, int, int]:
 def compression_verdict(raw: bytes, compress) -> tuple[float, float, bool]:
     """Ratio of the whole text, share of chunks outside their band, and whether both pass."""
     ratio = len(compress(raw)) / max(1, len(raw))
-    band = next(b for b in TEXT_BANDS if len(raw) <= b.max_bytes)
-    chunks = [raw[i:i + CHUNK_BYTES] for i in range(0, len(raw) - CHUNK_BYTES + 1, CHUNK_BYTES)]
-    odd = sum(not CHUNK_BAND.low <= len(compress(c)) / CHUNK_BYTES <= CHUNK_BAND.high for c in chunks)
+    band_of = lambda size: next(b for b in TEXT_BANDS if size <= b.max_bytes)
+    band = band_of(len(raw))
+    chunks = [(raw[i:i + CHUNK_BYTES], CHUNK_BAND) for i in range(0, len(raw) - CHUNK_BYTES + 1, CHUNK_BYTES)]
+    if chunks and len(raw) % CHUNK_BYTES:
+        tail = raw[-max(MIN_TAIL, len(raw) % CHUNK_BYTES):]
+        chunks.append((tail, band_of(len(tail))))
+    odd = sum(not b.low <= len(compress(c)) / len(c) <= b.high for c, b in chunks)
     share = odd / len(chunks) if chunks else 0.0
     return ratio, share, band.low <= ratio <= band.high and share <= MAX_ODD_CHUNKS
 

@@ -7,6 +7,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+import zstandard
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -183,6 +184,23 @@ def test_quality_statistics_and_bands(docs):
     assert {r.doc_id for r in quality_rules.keep_good(docs).collect()} == {i for i, k in verdict.items() if k}
 
 
+def test_noise_at_the_end_of_a_text_counts_as_a_chunk():
+    """Nonsense prose with a repetitive end that is shorter than a chunk."""
+    judged = []
+
+    def compress(raw):
+        judged.append(len(raw))
+        return zstandard.ZstdCompressor(level=3).compress(raw)
+
+    start = prose(60, 1000).encode()[:4096]
+    for size in (3000, 1023):
+        _, share, fits = quality_rules.compression_verdict(start + b"ab " * (size // 3), compress)
+        assert share >= 0.5 and not fits
+    quality_rules.compression_verdict(start + b"a few more", compress)
+    quality_rules.compression_verdict(start, compress)
+    assert judged == [7096, 4096, 3000, 5119, 4096, 1024, 4106, 4096, 1024, 4096, 4096]
+
+
 def test_page_text_drops_asides_and_site_templates(spark):
     page = ("<html><head><title>t</title></head><body class='no-sidebar'><nav><ul><li>Menu</ul></nav><div>Our network of sites</div>"
             "<article><h1>Head &amp; {0}</h1><p>First <b>para</b>graph\n {0}<br>goes on<p>Second &nbsp;one<div class='share-bar'>Tweet</div>"
