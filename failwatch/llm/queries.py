@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from failwatch.llm import encoding, exact_dedup, html_text, jaccard_join, packing, quality_rules, repeated_text, sharding, token_counts, toxicity
+from failwatch.llm import (clustering, encoding, exact_dedup, html_text, jaccard_join, packing, quality_rules, ranked_search, repeated_text,
+                           sharding, token_counts, toxicity, url_filter)
 
 SHARDS = 8
 
@@ -70,3 +71,18 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
     model = toxicity.fit_model(docs, _table(spark, data_dir, "labels").where(~held_out))
     return toxicity.score_toxicity(docs, model).withColumn("held_out", held_out)
+
+
+def benchmark_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 documents that match each benchmark item best."""
+    return ranked_search.search_documents(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+
+
+def embedding_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cluster of every embedding after three rounds of k-means with 16 centroids."""
+    return clustering.cluster_vectors(_table(spark, data_dir, "embeddings"))
+
+
+def page_url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the URL of each page is allowed or blocked, by rule or by its words."""
+    return url_filter.judge_urls(_table(spark, data_dir, "pages"))
