@@ -3,7 +3,9 @@
 Word and line statistics reject very short and very repetitive texts. Then
 zstandard ratios (compressed size / size) of the whole text and of its chunks, the
 shorter last one included, must lie inside a band: a ratio below it means repetition, one above it
-means noise. Short texts compress less, so each length class has its own band.
+means noise. Short texts compress less, so each length class has its own band. Letters of
+other alphabets are compressed as one byte each, like Latin ones, so that a text passes or fails
+in any of them alike.
 """
 
 from __future__ import annotations
@@ -40,6 +42,9 @@ class Band:
 TEXT_BANDS = (Band(512, 0.50, 0.85), Band(1024, 0.485, 0.80), Band(2048, 0.455, 0.72), Band(4096, 0.44, 0.65),
               Band(16384, 0.36, 0.62), Band(float("inf"), 0.28, 0.60))
 CHUNK_BAND = Band(CHUNK_BYTES, 0.43, 0.62)
+# Characters of alphabets beyond Latin and of kana. Each fills at most half a block of 256 code points.
+ALPHABETS = re.compile("([\u0370-\u2e7f\u3040-\u30ff]+)")
+UPPER_HALF = bytes(128 | b & 127 for b in range(256))
 # Share of a text's chunks that may lie outside the chunk band.
 MAX_ODD_CHUNKS = 0.34
 
@@ -73,6 +78,17 @@ def text_statistics(text: str) -> tuple[int, int, int, int, int]:
     return len(words), len(text) - blanks, len(SYMBOLS.findall(text)), len(lines) - len(set(lines)), repeated_words(words)
 
 
+def even_bytes(text: str) -> bytes:
+    """UTF-8 of a text, but with one byte for each character of ``ALPHABETS``, so its length says as much as that of Latin text.
+
+    Ideographs keep their three bytes, about as many as the letters of the word that each stands for.
+    """
+    if text.isascii() or not ALPHABETS.search(text):
+        return text.encode("utf-8", "surrogatepass")
+    low_bytes = lambda letters: letters.encode("utf-16-le")[::2].translate(UPPER_HALF)
+    return b"".join(low_bytes(part) if at % 2 else part.encode("utf-8", "surrogatepass") for at, part in enumerate(ALPHABETS.split(text)))
+
+
 def compression_verdict(raw: bytes, compress) -> tuple[float, float, bool]:
     """Ratio of the whole text, share of chunks outside their band, and whether both pass."""
     ratio = len(compress(raw)) / max(1, len(raw))
@@ -100,7 +116,7 @@ def _judge():
             text = text or ""
             stats = text_statistics(text)
             failed = stats[0] < MIN_WORDS or 100 * stats[4] > 50 * stats[0]
-            ratio, share, fits = compression_verdict(text.encode("utf-8", "surrogatepass"), compress)
+            ratio, share, fits = compression_verdict(even_bytes(text), compress)
             rows.append((i, *stats, ratio, share, failed, not failed and fits))
         return dict(zip(names, zip(*rows))) if rows else {n: [] for n in names}
     return work

@@ -269,3 +269,25 @@ def test_empty_table_gives_empty_results(docs):
                      token_counts.count_tokens, encoding.encoding_digests, packing.pack_documents, quality_rules.judge_quality,
                      lambda d: sharding.assign_shards(d, 8)):
         assert operator(empty).collect() == []
+
+
+def test_quality_verdicts_do_not_depend_on_the_alphabet(spark):
+    rng = random.Random(11)
+    words = [prose(s, 1) for s in range(400)]
+    texts = [" ".join(rng.choices(words, k=n)).capitalize() + "." for n in (60, 90, 150, 300, 700, 2000) for _ in range(5)]
+    texts += ["the same words again " * 60, " ".join(words[:6] * 40), "".join(rng.choices("abcdefghijklmnopqrstuvwxyz ", k=4000))]
+    kept = quality_rules.judge_quality(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    want = [r.kept for r in kept.orderBy("doc_id").collect()]
+    assert 0 < sum(want) < len(want)
+    for start in (0x3B1, 0x430, 0x5D0, 0x905):  # Greek, Cyrillic, Hebrew, Devanagari
+        letters = {ord("a") + i: start + i for i in range(26)} | {ord("A") + i: start + i for i in range(26)}
+        other = spark.createDataFrame([(i, t.translate(letters)) for i, t in enumerate(texts)], "doc_id long, text string")
+        got = [r.kept for r in quality_rules.judge_quality(other).orderBy("doc_id").collect()]
+        assert got[-3:] == [False] * 3  # repetition and noise
+        assert sum(a == b for a, b in zip(got, want)) >= len(want) - 2  # a ratio at the edge of its band may fall either way
+
+
+def test_texts_of_one_alphabet_are_compressed_one_byte_a_letter():
+    assert quality_rules.even_bytes("naïve café") == "naïve café".encode()
+    assert len(quality_rules.even_bytes("слово and λόγος")) == 15
+    assert quality_rules.even_bytes("漢字 x") == "漢字 x".encode()
