@@ -275,7 +275,7 @@ def test_quality_verdicts_do_not_depend_on_the_alphabet(spark):
     rng = random.Random(11)
     words = [prose(s, 1) for s in range(400)]
     texts = [" ".join(rng.choices(words, k=n)).capitalize() + "." for n in (60, 90, 150, 300, 700, 2000) for _ in range(5)]
-    texts += ["the same words again " * 60, " ".join(words[:6] * 40), "".join(rng.choices("abcdefghijklmnopqrstuvwxyz ", k=4000))]
+    texts += ["the same words again " * 60, " ".join(words[:6] * 40), " ".join("".join(map(chr, rng.choices(range(0x4e00, 0x9fa5), k=9))) for _ in range(90))]
     kept = quality_rules.judge_quality(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
     want = [r.kept for r in kept.orderBy("doc_id").collect()]
     assert 0 < sum(want) < len(want)
