@@ -18,6 +18,12 @@ import math
 import numpy as np
 
 DIFFUSE = 1e6
+# Likelihood evaluations of the last search; it usually settles within 350.
+MAX_EVALS = 1000
+
+
+class NotConverged(ArithmeticError):
+    """The search for the parameters ended before it settled."""
 
 
 def _polys(params: np.ndarray, s: int) -> tuple[np.ndarray, np.ndarray]:
@@ -102,8 +108,8 @@ def neg_loglike(params: np.ndarray, y: np.ndarray, s: int) -> float:
     return 0.5 * (n * (math.log(2 * math.pi) + 1.0 + math.log(sigma2)) + logf)
 
 
-def nelder_mead(fun, x0: np.ndarray, step: float = 0.2, max_evals: int = 1200, tol: float = 1e-9) -> np.ndarray:
-    """Minimise ``fun`` from ``x0`` with the standard simplex moves."""
+def nelder_mead(fun, x0: np.ndarray, step: float = 0.2, max_evals: int = 1200, tol: float = 1e-9) -> tuple[np.ndarray, bool]:
+    """Minimise ``fun`` from ``x0`` with the standard simplex moves; returns the point and whether the search settled."""
     n = len(x0)
     pts = [x0.astype(float)]
     for i in range(n):
@@ -112,12 +118,14 @@ def nelder_mead(fun, x0: np.ndarray, step: float = 0.2, max_evals: int = 1200, t
         pts.append(e)
     vals = [fun(x) for x in pts]
     evals = n + 1
+    settled = False
     while evals < max_evals:
         order = np.argsort(vals)
         pts = [pts[i] for i in order]
         vals = [vals[i] for i in order]
         if abs(vals[-1] - vals[0]) <= tol * (abs(vals[0]) + 1e-12) and \
                 max(np.max(np.abs(p - pts[0])) for p in pts[1:]) < 1e-7:
+            settled = True
             break
         centroid = np.mean(pts[:-1], axis=0)
         worst = pts[-1]
@@ -146,7 +154,7 @@ def nelder_mead(fun, x0: np.ndarray, step: float = 0.2, max_evals: int = 1200, t
                 vals = [vals[0]] + [fun(p) for p in pts[1:]]
                 evals += n
     i = int(np.argmin(vals))
-    return pts[i]
+    return pts[i], settled
 
 
 STARTS = [np.array(x) for x in ([0.0, 0.0, 0.0, 0.0], [0.0, 0.0, -0.8, 0.0], [0.3, 0.1, -0.9, -0.1],
@@ -181,11 +189,11 @@ def css(params: np.ndarray, w: np.ndarray, s: int) -> float:
     return total
 
 
-def fit(y: np.ndarray, s: int = 5) -> np.ndarray:
+def fit(y: np.ndarray, s: int = 5, max_evals: int = MAX_EVALS) -> np.ndarray:
     """Maximum-likelihood (phi, Phi, theta, Theta).
 
     A conditional-sum-of-squares fit, which is cheap, gives the start; the
-    exact likelihood then refines it.
+    exact likelihood then refines it. Raises :class:`NotConverged` if that takes more than ``max_evals`` evaluations.
     """
     w = np.diff(y)
 
@@ -195,10 +203,13 @@ def fit(y: np.ndarray, s: int = 5) -> np.ndarray:
     def exact(x):
         return neg_loglike(x, y, s)
 
-    start = nelder_mead(cheap, min(STARTS, key=cheap), max_evals=800)
+    start, _ = nelder_mead(cheap, min(STARTS, key=cheap), max_evals=800)
     candidates = [start, min(STARTS, key=exact)]
     best = min(candidates, key=exact)
-    return nelder_mead(exact, best, step=0.05, max_evals=300)
+    params, settled = nelder_mead(exact, best, step=0.05, max_evals=max_evals)
+    if not settled:
+        raise NotConverged(f"no maximum found in {max_evals} evaluations")
+    return params
 
 
 def forecast(y: np.ndarray, params: np.ndarray, steps: int, s: int = 5, z: float = 1.6448536269514722):

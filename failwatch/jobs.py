@@ -13,9 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pyspark.sql import functions as F
 
-from failwatch.operators import approx, enrich, feed_reports, forecast, kpis, model, quality, reports, threshold
+from failwatch.operators import (approx, audit, close_out, enrich, explain, feed_reports, forecast, kpis, model, quality, reports, revisions,
+                                 threshold)
 from failwatch.operators.clean import build_clean, clean_rows, rejected_rows
 from failwatch.plans.breach_model import run_breach_model
+from failwatch.plans.conform import conform_fails
+from failwatch.plans.early_warning import run_early_warning
 from failwatch.plans.feed_refresh import regulator_feed_refresh as refresh_feed
 from failwatch.plans.forecast_run import run_portfolio_forecast
 from failwatch.plans.load import load_clean_fails
@@ -101,6 +104,12 @@ def rejected_fail_rows(spark: SparkSession, data_dir: str, out_dir: str | None =
     return write_table(rejected_rows(Tables(spark, data_dir).fails()), _out(spark, out_dir, "rejected_fails"))
 
 
+def conform_fail_records(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The trusted current fail table; records without a known security or counterparty go to its quarantine."""
+    t = Tables(spark, data_dir)
+    return conform_fails(t.fails(), t.securities(), t.counterparties(), out_dir or scratch_path(spark, "conformed")).current
+
+
 # ------------------------------------------------------------- quality
 
 def quality_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -128,6 +137,17 @@ def unknown_reference_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.unknown_reference_keys(t.fails(), t.securities(), t.counterparties())
 
 
+def upstream_value_audit(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write every disagreement with the upstream system's derived values, and count them by column."""
+    t = Tables(spark, data_dir)
+    found = audit.value_disagreements(t.fails(), t.securities(), t.counterparties(), _calendar(spark, data_dir), t.regimes())
+    return audit.audit_summary(write_table(found, _out(spark, out_dir, "value_disagreements")), t.fails().count())
+
+
+def report_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return revisions.report_revisions(clean_rows(Tables(spark, data_dir).fails()))
+
+
 # ------------------------------------------------------------- reports
 
 def daily_portfolio_health(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -216,6 +236,14 @@ def kpi_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return kpis.kpi_alerts(daily_portfolio_health(spark, data_dir))
 
 
+def anomaly_day_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return kpis.anomaly_day_drivers(clean_rows(Tables(spark, data_dir).fails()))
+
+
+def industry_benchmark_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    return kpis.industry_benchmark_comparison(clean_rows(Tables(spark, data_dir).fails()))
+
+
 # ----------------------------------------------------------- thresholds
 
 def threshold_securities(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -228,6 +256,11 @@ def threshold_securities_outstanding(spark: SparkSession, data_dir: str) -> Data
                                                       t.securities())
 
 
+def close_out_deadlines(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return close_out.close_out_deadlines(clean_rows(t.fails()), t.holidays())
+
+
 # ----------------------------------------------------------------- feed
 
 def ingest_regulator_feed(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -336,6 +369,23 @@ def shap_importance(spark: SparkSession, data_dir: str, out_dir: str | None = No
     return _breach_run(spark, data_dir, out_dir, True).importance
 
 
+def recall_first_cutoff(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Alert cut-offs for the breach model by the share of breaches that they must catch."""
+    return model.recall_cutoffs(score_breach(spark, data_dir, out_dir), score="probability")
+
+
+def breach_explanation_by_trade(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Breach probability of every held-out fail record and what each feature adds to it."""
+    out_dir = out_dir or scratch_path(spark, "breach-explanations")
+    run = _breach_run(spark, data_dir, out_dir, False)
+    return write_table(explain.explain_trades(run.model, run.marked.where(F.col("is_test") == 1)), os.path.join(out_dir, "explanations"))
+
+
+def breach_early_warning_run(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Learn from past months and flag the newest month's fails that are likely to breach their SLO."""
+    return run_early_warning(Tables(spark, data_dir).fails(), out_dir or scratch_path(spark, "early-warning"))
+
+
 # ------------------------------------------------------------ forecasting
 
 def fail_rate_series(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -366,6 +416,11 @@ def forecast_mape(spark: SparkSession, data_dir: str, out_dir: str | None = None
     return _forecast_run(spark, data_dir, out_dir).mape
 
 
+def forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The portfolio forecast refitted at past month ends and compared with what happened."""
+    return forecast.backtest(forecast.portfolio_series(clean_rows(Tables(spark, data_dir).fails())))
+
+
 # -------------------------------------------------------------- streaming
 
 def _stream_dirs(spark, out_dir, name):

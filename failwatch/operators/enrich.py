@@ -157,15 +157,15 @@ def flag_threshold(fails: DataFrame, days: int = THRESHOLD_DAYS, shares: int = T
 
 
 def enrich_fail_records(fails: DataFrame, securities: DataFrame, counterparties: DataFrame,
-                        calendar: DataFrame, regimes: DataFrame) -> DataFrame:
+                        calendar: DataFrame, regimes: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Recompute every derived column of the fail records from their base fields.
 
     Kept: date, ticker, counterparty, shares, price, volume, lag, reason and
     arrival time. Replaced: attributes, value, rate, breach, regime, cutover
-    flag, streak (ticker reset) and threshold flag.
+    flag, streak (ticker reset) and threshold flag. Columns in ``keep`` stay with their row and come last.
     """
     base = fails.select("settlement_date", "ticker", "counterparty_id", "quantity_failed", "price_usd",
-                        "daily_volume_shares", "settlement_lag_days", "fail_reason", "received_at")
+                        "daily_volume_shares", "settlement_lag_days", "fail_reason", "received_at", *keep)
     out = lookup_dimensions(base, securities, counterparties)
     out = out.withColumns(fail_metric_columns())
     regime = assign_regime(base, regimes).select("settlement_date", "regime_base_mult", "is_post_t1")
@@ -181,4 +181,4 @@ def enrich_fail_records(fails: DataFrame, securities: DataFrame, counterparties:
         "settlement_date", "ticker", "sector", "market_cap_tier", "asset_class", "counterparty_id",
         "counterparty_type", "counterparty_size", "quantity_failed", "price_usd", "fail_value_usd",
         "daily_volume_shares", "fail_rate_pct", "days_failed_consecutive", "settlement_lag_days",
-        "slo_breach", "threshold_flag", "fail_reason", "regime_base_mult", "is_post_t1", "received_at")
+        "slo_breach", "threshold_flag", "fail_reason", "regime_base_mult", "is_post_t1", "received_at", *keep)

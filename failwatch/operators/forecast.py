@@ -4,7 +4,7 @@ Spark aggregates the fact into one long-form series per key (counterparty,
 security, or the whole portfolio), shuffles by key, and fits every series in
 parallel in ``applyInPandas``. A series has at most one point per day of the
 span, so a task's memory does not grow with the fact. A series that is too
-short, constant or fails to fit yields a ``failed`` status row and does not
+short, constant or does not converge yields a ``failed`` status row and does not
 affect the others.
 """
 
@@ -74,7 +74,7 @@ def _fit_one(keys: list[str], steps: int, season: int, min_points: int, holidays
         try:
             params = sarima.fit(y, season)
             fitted, mean, lo, hi = sarima.forecast(y, params, steps, season, z)
-        except (FloatingPointError, ValueError, ZeroDivisionError, np.linalg.LinAlgError):
+        except (ArithmeticError, ValueError, np.linalg.LinAlgError):
             return failed()
         if not (np.all(np.isfinite(mean)) and np.all(np.isfinite(lo)) and np.all(np.isfinite(hi))):
             return failed()
@@ -136,3 +136,32 @@ def forecast_mape(fitted: DataFrame, keys: list[str], burn_in: int = 0) -> DataF
 def portfolio_series(clean: DataFrame) -> DataFrame:
     """The whole-portfolio daily mean rate, as a series with a constant key."""
     return fail_rate_series(clean, []).withColumn("series", F.lit("portfolio"))
+
+
+def backtest(series: DataFrame, min_history: int = 120, steps: int = STEPS, naive_points: int = 5) -> DataFrame:
+    """Forecasts from past month ends, each set against what happened.
+
+    ``series`` holds one row per ``settlement_date`` with its ``value``. An origin is a month's last
+    date with at least ``min_history`` points up to it and ``steps`` after it. Every origin gets its own
+    history, without later points, and all are fitted in parallel. ``naive`` is the mean of the last
+    ``naive_points`` points. A fit that fails leaves its forecasts NULL and does not affect other origins.
+    """
+    # One row per day of the data, so these windows are small.
+    by_date = Window.orderBy("settlement_date")
+    points = (series.where(F.col("value").isNotNull())
+              .select("settlement_date", "value", F.row_number().over(by_date).alias("n"), F.count(F.lit(1)).over(Window.partitionBy()).alias("total")))
+    month_end = F.max("settlement_date").over(Window.partitionBy(F.trunc("settlement_date", "month")))
+    origins = (points.withColumn("_end", month_end)
+               .where((F.col("settlement_date") == F.col("_end")) & (F.col("n") >= min_history) & (F.col("total") - F.col("n") >= steps))
+               .select(F.col("settlement_date").alias("origin_date"), F.col("n").alias("origin")))
+    origins = F.broadcast(origins)
+    history = points.join(origins, F.col("n") <= F.col("origin"))
+    naive = history.where(F.col("n") > F.col("origin") - naive_points).groupBy("origin_date").agg(F.avg("value").alias("naive"))
+    ahead = F.col("n") - F.col("origin")
+    actual = points.join(origins, ahead.between(1, steps)).select(
+        "origin_date", ahead.cast("int").alias("step"), F.col("settlement_date").alias("target_date"), F.col("value").alias("actual"))
+    fitted = forecasts(fit_series(history, ["origin_date"], steps), ["origin_date"])
+    good = fitted.where("status = 'ok'").select("origin_date", "step", "forecast", "lower", "upper")
+    return (actual.join(naive, "origin_date").join(good, ["origin_date", "step"], "left")
+            .select("origin_date", "step", "target_date", "actual", "forecast", "lower", "upper", "naive",
+                    F.when(F.col("forecast").isNull(), "failed").otherwise("ok").alias("status")))

@@ -15,7 +15,6 @@ from failwatch.session import DEFAULT_BROADCAST_ROWS, scratch_path
 from failwatch.sources.sinks import write_table
 from failwatch.functions.numeric import safe_div
 from failwatch.functions.ordering import running_sums
-from failwatch.operators.clean import clean_rows
 
 LABEL = "slo_breach"
 
@@ -28,6 +27,13 @@ FEATURES = ["fail_rate_pct", "log_fail_value", "log_quantity", "days_failed_cons
             "fail_reason_enc", "counterparty_enc", "cp_type_enc", "sector_enc", "is_large_cap",
             "is_post_t1", "regime_base_mult"]
 
+# Their names for readers, in the same order.
+FEATURE_LABELS = ["Fail Rate (%)", "Log(Fail Value)", "Log(Shares Failed)", "Consecutive Fail Days", "Security Price ($)",
+                  "Fail Reason", "Counterparty ID", "Counterparty Type", "Sector", "Large Cap Flag", "Post-T+1 Regime", "Market Regime"]
+
+# Shares of the breaches that an alert cut-off must catch, in percent.
+RECALL_TARGETS = (50, 60, 70, 80, 90, 95)
+
 # What traces a row back to its fail record. Never a feature.
 TRADE_KEYS = [*FAIL_KEY, "received_at"]
 
@@ -55,9 +61,16 @@ def encode_labels(clean: DataFrame, columns: list[str] | None = None) -> DataFra
 
 def breach_features(clean: DataFrame, codes: DataFrame | None = None, keys: list[str] | None = None) -> DataFrame:
     """The twelve features and the label for every clean row with a label, after the columns in ``keys``."""
-    rows = clean.where(F.col(LABEL).isNotNull())
     if codes is None:
         codes = write_table(encode_labels(clean), scratch_path(clean.sparkSession, "label-codes"))
+    return feature_rows(clean.where(F.col(LABEL).isNotNull()), codes, keys)
+
+
+def feature_rows(rows: DataFrame, codes: DataFrame, keys: list[str] | None = None) -> DataFrame:
+    """The twelve features and the label, which may be NULL, of every row, after the columns in ``keys``.
+
+    Values that have no code, such as reasons first seen after the codes were made, count as missing.
+    """
     small = codes.count() <= DEFAULT_BROADCAST_ROWS
     for col, feat in ENCODED:
         lookup = codes.where(F.col("column_name") == col).select(
@@ -196,6 +209,16 @@ def predicted_from_scores(scored: DataFrame, score: str = "score", cut: float =
     return scored.select("label", (F.col(score) >= cut).cast("int").alias("prediction"))
 
 
-def model_rows(clean: DataFrame) -> DataFrame:
-    """Feature rows from raw or clean fail records (the clean rule is reapplied)."""
-    return breach_features(clean_rows(clean))
+def recall_cutoffs(scored: DataFrame, targets: tuple[int, ...] = RECALL_TARGETS, score: str = "score") -> DataFrame:
+    """Per recall target, the highest cut-off that catches that percentage of the breaches, and what it costs.
+
+    Rows at the cut-off itself all raise an alert. Without breaches there is no cut-off, and the columns after it are NULL.
+    """
+    size = scored.agg(F.count(F.lit(1)).alias("rows"), F.count_if(F.col("label") == 1).alias("breaches")).first()
+    counts = running_sums(_score_counts(scored, score).withColumn("rows", F.col("pos") + F.col("neg")), [], "threshold", ["pos", "rows"], descending=True)
+    enough = lambda target: (F.col("cum_pos") * 100 >= target * size["breaches"]) & F.lit(size["breaches"] > 0)
+    reached = [F.struct(F.lit(t).alias("min_recall_pct"), F.max(F.when(enough(t), F.struct("threshold", "cum_rows", "cum_pos"))).alias("at")) for t in targets]
+    return counts.agg(F.array(*reached).alias("targets")).select(F.inline("targets")).select(
+        "min_recall_pct", F.lit(size["rows"]).cast("bigint").alias("scored_rows"), F.lit(size["breaches"]).cast("bigint").alias("breaches"),
+        F.col("at.threshold").alias("cutoff"), F.col("at.cum_rows").alias("alerts"), F.col("at.cum_pos").alias("caught"),
+        safe_div(F.col("at.cum_pos"), F.lit(size["breaches"] or None)).alias("recall"), safe_div(F.col("at.cum_pos"), F.col("at.cum_rows")).alias("precision"))

@@ -273,13 +273,16 @@ def threshold_watch_list(clean: DataFrame, days: int = THRESHOLD_DAYS,
 
 # -------------------------------------------------------- regime comparison
 
-# Display names of the two settlement regimes, by is_post_t1.
+# Display names of the two settlement regimes. Records without the flag count as older ones.
 REGIME_LABELS = {0: "T+2 Regime (pre May 28 2024)", 1: "T+1 Regime (post May 28 2024)"}
 
 
 @on_fail_records
 def regime_comparison(clean: DataFrame) -> DataFrame:
-    """Before against after the move to next-day settlement."""
+    """Before against after the move to next-day settlement.
+
+    Records without ``is_post_t1`` form a row of their own, labelled as the older regime.
+    """
     g = clean.groupBy("is_post_t1").agg(
         F.countDistinct("settlement_date").alias("trading_days"),
         _rows().alias("total_fail_records"),
@@ -290,8 +293,7 @@ def regime_comparison(clean: DataFrame) -> DataFrame:
     )
     med = exact_median(clean, ["is_post_t1"], "fail_rate_pct", "_median")
     g = join_null_safe(g, med, ["is_post_t1"])
-    flag = F.col("is_post_t1")
-    label = F.when(flag == 0, REGIME_LABELS[0]).when(flag == 1, REGIME_LABELS[1])
+    label = F.when(F.col("is_post_t1") == 1, REGIME_LABELS[1]).otherwise(REGIME_LABELS[0])
     return g.select(label.alias("regime"), "trading_days", "total_fail_records", "avg_fail_rate_pct",
                     rnd(F.col("_median"), 4).alias("median_fail_rate_pct"), "avg_settlement_lag",
                     "slo_breach_rate_pct", "total_fail_value_B")

@@ -95,3 +95,5 @@ FUND_SECTORS = ("ETF", "Bond ETF")
 
 # Published industry fail rate (percent) that the daily rate is compared with.
 INDUSTRY_FAIL_RATE_PCT = 2.12
+# The same for groups of securities: all, exchange-traded funds, and others.
+INDUSTRY_RATES = {"all": INDUSTRY_FAIL_RATE_PCT, "etf": 6.0, "non_etf": 2.0}

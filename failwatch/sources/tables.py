@@ -27,13 +27,14 @@ def read_fail_records(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(FAIL_RECORD_SCHEMA).parquet(path)
 
 
-def read_fails_csv(spark: SparkSession, path: str, infer_schema: bool = False) -> DataFrame:
+def read_fails_csv(spark: SparkSession, path: str, infer_schema: bool = False, line_breaks: bool = False) -> DataFrame:
     """Fail records from header CSV files, typed by the declared schema.
 
-    ``infer_schema`` lets Spark sniff the types instead, for ad-hoc files.
+    A large file is split over many tasks. Set ``line_breaks`` if quoted fields may hold line breaks;
+    a file can then only be read as a whole, by one task. ``infer_schema`` lets Spark sniff the types instead, for ad-hoc files.
     """
-    # Fields may hold doubled quotes and line breaks.
-    reader = spark.read.option("header", True).option("escape", '"').option("multiLine", True)
+    # Quotes inside a field are doubled.
+    reader = spark.read.option("header", True).option("escape", '"').option("multiLine", line_breaks)
     if infer_schema:
         return reader.option("inferSchema", True).csv(path)
     return reader.schema(FAIL_RECORD_SCHEMA).csv(path)

@@ -3,7 +3,9 @@
 import datetime as dt
 
 import numpy as np
+import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from failwatch.functions import sarima
 from failwatch.operators import forecast
@@ -100,3 +102,37 @@ def test_forecast_dates_can_skip_holidays_and_mape_burn_in(spark):
     full = forecast.forecast_mape(fitted, ["counterparty_id"]).first()
     trimmed = forecast.forecast_mape(fitted, ["counterparty_id"], burn_in=1).first()
     assert trimmed["points"] == full["points"] - 1
+
+
+def test_search_that_does_not_settle_is_a_failed_forecast(spark, monkeypatch):
+    y = simulate(120, 0.3, 0.1, -0.5, 0.1, seed=4)
+    with pytest.raises(sarima.NotConverged):
+        sarima.fit(y, max_evals=20)
+
+    def give_up(y, s):
+        raise sarima.NotConverged("no maximum found")
+    monkeypatch.setattr(sarima, "fit", give_up)
+    rows = pd.DataFrame({"key": "a", "settlement_date": pd.date_range("2024-01-01", periods=len(y)), "value": y})
+    assert list(forecast._fit_one(["key"], 30, 5, 20, frozenset(), 1.6)(rows)["status"]) == ["failed"]
+
+
+def test_backtest_sees_no_later_points(spark):
+    y = simulate(300, 0.3, 0.1, -0.5, 0.1, seed=9)
+    series = _series_frame(spark, {"a": y}).drop("counterparty_id")
+    got = forecast.backtest(series).orderBy("origin_date", "step").collect()
+    # 300 days from 1 January: April ends on day 121, September on day 274, which leaves fewer than 30 days.
+    origins = [dt.date(2024, m, d) for m, d in ((4, 30), (5, 31), (6, 30), (7, 31), (8, 31))]
+    assert [(r.origin_date, r.step) for r in got] == [(o, s) for o in origins for s in range(1, 31)]
+    first = got[0]
+    assert first.target_date == dt.date(2024, 5, 1) and first.actual == pytest.approx(y[121]) and first.naive == pytest.approx(y[116:121].mean())
+    assert all(r.status == "ok" and r.lower <= r.forecast <= r.upper for r in got)
+    changed = _series_frame(spark, {"a": np.r_[y[:121], y[121:] * 3 + 7]}).drop("counterparty_id")
+    again = forecast.backtest(changed).where(F.col("origin_date") == origins[0]).orderBy("step").collect()
+    assert [(r.forecast, r.lower, r.upper, r.naive) for r in again] == [(r.forecast, r.lower, r.upper, r.naive) for r in got[:30]]
+
+
+def test_backtest_goes_on_after_a_failed_origin(spark):
+    y = np.r_[np.full(125, 2.0), simulate(100, 0.3, 0.1, -0.5, 0.1, seed=2)]
+    got = forecast.backtest(_series_frame(spark, {"a": y}).drop("counterparty_id")).collect()
+    status = {r.origin_date: (r.status, r.forecast is None) for r in got}
+    assert status == {dt.date(2024, 4, 30): ("failed", True), dt.date(2024, 5, 31): ("ok", False), dt.date(2024, 6, 30): ("ok", False)}

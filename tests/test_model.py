@@ -1,5 +1,6 @@
 """Breach-model operators: exact split, evaluators and tree attributions."""
 
+import datetime as dt
 import itertools
 import math
 import os
@@ -11,10 +12,15 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
 from conftest import data_root
+from failwatch import jobs
 from failwatch.operators import boosting, explain, model
+from failwatch.operators.clean import clean_rows
 from failwatch.plans.breach_model import run_breach_model
+from failwatch.plans.early_warning import WarningModel, run_early_warning, split_by_time
 from failwatch.sources.tables import Tables
 
+from rows import fails
+
 
 def _tree_nodes():
     # Depth-3 tree over features 0..2 that reuses feature 0 on one path.
@@ -166,3 +172,57 @@ def test_split_marks_are_written(spark, sf001, tmp_path):
     summary = {r.slo_breach: r.test_rows for r in jobs.stratified_split(spark, sf001, str(tmp_path)).collect()}
     marked = spark.read.parquet(str(tmp_path / "breach-split"))
     assert {r.slo_breach: r["count"] for r in marked.where("is_test = 1").groupBy("slo_breach").count().collect()} == summary
+
+
+def test_recall_cutoffs_worked_by_hand(spark):
+    scored = spark.createDataFrame([(1, 0.9), (0, 0.8), (1, 0.6), (0, 0.2)], "label int, score double")
+    got = {r.min_recall_pct: tuple(r[1:]) for r in model.recall_cutoffs(scored).collect()}
+    assert list(got) == list(model.RECALL_TARGETS)
+    assert got[50] == (4, 2, 0.9, 1, 1, 0.5, 1.0) and got[60] == got[95] == (4, 2, 0.6, 3, 2, 1.0, pytest.approx(2 / 3))
+    tied = scored.unionByName(spark.createDataFrame([(0, 0.9), (0, 0.9)], scored.schema))
+    assert model.recall_cutoffs(tied, (50,)).first()["alerts"] == 3
+    nothing = (None,) * 5
+    assert tuple(model.recall_cutoffs(scored.where("label = 0"), (80,)).first()) == (80, 2, 0, *nothing)
+    assert tuple(model.recall_cutoffs(scored.limit(0), (80,)).first()) == (80, 0, 0, *nothing)
+
+
+def test_early_warning_learns_nothing_from_the_scored_month(spark, sf001, tmp_path):
+    raw = Tables(spark, sf001).fails()
+    params = boosting.BoostParams(max_iter=5, min_instances_per_node=5)
+    got = run_early_warning(raw, str(tmp_path / "a"), params=params)
+    clean = clean_rows(raw)
+    month = clean.agg(F.trunc(F.max("settlement_date"), "month").alias("m")).first()["m"]
+    newest = F.col("settlement_date") >= F.lit(month)
+    columns = ["settlement_date", "ticker", "counterparty_id", "fail_value_usd", "received_at"]
+    scored, wanted = got.select(columns), clean.where(newest).select(columns)
+    assert scored.exceptAll(wanted).count() == wanted.exceptAll(scored).count() == 0 < scored.count()
+    assert {r.main_reason for r in got.collect()} <= set(model.FEATURE_LABELS)
+    assert got.where((F.col("alert") == 1) != (F.col("probability") >= F.col("cutoff"))).count() == 0
+
+    other = raw.withColumns({"slo_breach": F.when(newest, 1 - F.col("slo_breach")).otherwise(F.col("slo_breach")),
+                             "settlement_lag_days": F.when(newest & F.col("settlement_lag_days").between(1, 10), 11 - F.col("settlement_lag_days")).otherwise(F.col("settlement_lag_days"))})
+    again = run_early_warning(other, str(tmp_path / "b"), params=params)
+    assert again.exceptAll(got).count() == got.exceptAll(again).count() == 0
+
+    unseen = spark.read.parquet(str(tmp_path / "a" / "cutoff_rows"))
+    cutoff = got.first()["cutoff"]
+    caught = lambda at: unseen.where(f"label = 1 and probability {at}").count()
+    assert caught(f">= {cutoff!r}") >= 0.8 * caught(">= 0") > caught(f"> {cutoff!r}")
+    saved = WarningModel.load(spark, str(tmp_path / "a")).warn(clean.where(newest))
+    assert saved.exceptAll(got).count() == got.exceptAll(saved).count() == 0
+
+
+def test_early_warning_needs_history(spark):
+    with pytest.raises(ValueError):
+        split_by_time(fails(spark, [{}]))
+    past, later, newest = split_by_time(fails(spark, [dict(settlement_date=dt.date(2024, 2, d)) for d in range(1, 11)] + [{}]))
+    assert (past.count(), later.count(), newest.count()) == (8, 2, 1)
+
+
+def test_explanations_add_up_to_the_probability(spark, sf001, tmp_path):
+    got = jobs.breach_explanation_by_trade(spark, sf001, str(tmp_path)).collect()
+    marked = spark.read.parquet(str(tmp_path / "split")).where("is_test = 1")
+    assert len(got) == marked.count() and len({r.baseline for r in got}) == 1
+    for r in got:
+        assert [(c.feature, c.label) for c in r.contributions] == list(zip(model.FEATURES, model.FEATURE_LABELS))
+        assert r.baseline + sum(c.contribution for c in r.contributions) == pytest.approx(math.log(r.probability / (1 - r.probability)), abs=1e-6)

@@ -54,4 +54,18 @@ def test_csv_quotes_and_line_breaks_survive_other_readers(spark, tmp_path):
     assert pd.read_csv(glob.glob(str(tmp_path / "out" / "part-*"))[0]).fail_reason[0] == note
     (tmp_path / "in").mkdir()
     pd.DataFrame({"ticker": ["A"], "fail_reason": [note]}).to_csv(tmp_path / "in" / "fails.csv", index=False)
-    assert read_fails_csv(spark, str(tmp_path / "in"), infer_schema=True).first().fail_reason == note
+    assert read_fails_csv(spark, str(tmp_path / "in"), infer_schema=True, line_breaks=True).first().fail_reason == note
+
+
+def test_a_large_csv_file_is_read_by_many_tasks(spark, tmp_path):
+    from failwatch.sources.tables import read_fails_csv
+
+    (tmp_path / "fails.csv").write_text("ticker,fail_reason\n" + 'A,"said ""late"", twice"\n' * 20_000)
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "65536")
+    try:
+        rows = read_fails_csv(spark, str(tmp_path), infer_schema=True)
+        assert rows.rdd.getNumPartitions() > 4
+        assert rows.groupBy("ticker", "fail_reason").count().collect() == [("A", 'said "late", twice', 20_000)]
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
