@@ -464,7 +464,7 @@ def stream_threshold_alerts(spark: SparkSession, data_dir: str, out_dir: str | N
     folder, ckpt = _stream_dirs(spark, out_dir, "stream-threshold-alerts")
     threshold_alert_stream(fail_record_stream(spark, data_dir, "fail_records.parquet"),
                            _calendar(spark, data_dir), folder, ckpt).awaitTermination()
-    out = latest_snapshot(spark, folder)
+    out = read_or_none(spark, folder)
     return out if out is not None else _empty(
         spark, "ticker string, first_threshold_date date, total_shares_failed bigint")
 
