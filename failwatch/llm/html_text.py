@@ -2,10 +2,10 @@
 
 Navigation, notices, adverts and the like go by their element names, roles and
 class names. What a site repeats under neutral names is found by counting: every
-page emits a hash of each of its element subtrees, Spark counts them per host,
-and subtrees that recur on many pages of a host are deleted from its pages. Where text
-is split over several articles, all count but teasers and comments. An article's own paragraphs stay even when other pages quote them; within an
-article only boxes (``BOXES``) can be template.
+page emits a hash of each of its boxes (``BOXES``), Spark counts them per host, and
+boxes that recur on many pages of a host are deleted from its pages. Single lines and
+table cells are never template, however often other pages hold them. Where text is split
+over several articles, all count but teasers and comments.
 """
 
 from __future__ import annotations
@@ -34,7 +34,7 @@ HINTS = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"
 WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 # Elements that never hold main text.
-ASIDE = frozenset("head nav footer aside form menu dialog button".split())
+ASIDE = frozenset("head nav footer aside menu dialog button".split())
 # Words in class names, ids and roles that mark something other than main text.
 ASIDE_WORDS = frozenset(
     "ad ads advert adverts advertisement adsense banner sponsor sponsored promo cookie cookies consent gdpr notice alert popup modal "
@@ -47,8 +47,9 @@ TEASER_WORDS = frozenset(
     "comment comments reply replies widget".split())
 BLOCKS = frozenset(
     "html body main article section div header hgroup h1 h2 h3 h4 h5 h6 p ul ol li dl dt dd blockquote pre table caption thead tbody "
-    "tfoot tr td th figure figcaption address details summary fieldset hr center".split())
+    "tfoot tr td th figure figcaption address details summary fieldset hr center form".split())
 BOXES = frozenset("div section header ul ol dl table details figure fieldset".split())
+# Elements that may lack an end tag: those on the right end where one on the left begins.
 CLOSED_BY_NEXT = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
 
 
@@ -59,6 +60,7 @@ class Page:
     blocks: list[str] = field(default_factory=list)
     subtrees: list[tuple[str, int, int, bool]] = field(default_factory=list)  # tag, first block, end, inside an article
     articles: list[tuple[str, int, int, bool]] = field(default_factory=list)  # tag, first block, end, marked as a teaser or the like
+    forms: list[tuple[int, int]] = field(default_factory=list)  # first block and end of forms without an article
 
 
 def _is_aside(tag: str, attributes: str, in_article: bool) -> bool:
@@ -77,8 +79,8 @@ def _is_marked(attributes: str, words: frozenset[str]) -> bool:
 def parse(source: str) -> Page:
     """Blocks and subtrees of a page, without what is aside from the main text. Unclosed elements are tolerated."""
     page, text = Page(), []
-    stack: list[tuple[str, int, bool, bool]] = []  # tag, first block, in article, marked as a teaser or the like
-    aside: list[str] = []  # open elements from the outermost one aside
+    # Open elements: tag, first block, in an article, marked as a teaser or the like, aside from the main text.
+    stack: list[tuple[str, int, bool, bool, bool]] = []
 
     def end_block():
         block = "".join(text)
@@ -88,55 +90,50 @@ def parse(source: str) -> Page:
             page.blocks.append(block)
 
     def pop():
-        tag, first, in_article, marked = stack.pop()
-        if len(page.blocks) > first:
-            if tag in ("article", "main"):
-                page.articles.append((tag, first, len(page.blocks), marked))
-            if tag == "article" or tag != "main" and tag != "span" and (tag in BOXES or not in_article):
-                page.subtrees.append((tag, first, len(page.blocks), in_article))
+        tag, first, in_article, marked, aside = stack.pop()
+        end = len(page.blocks)
+        if aside or end <= first:
+            return
+        if tag in ("article", "main"):
+            page.articles.append((tag, first, end, marked))
+        if tag == "form" and not any(a[1] >= first for a in page.articles):
+            page.forms.append((first, end))
+        if tag == "article" or tag in BOXES:
+            page.subtrees.append((tag, first, end, in_article))
+
+    def pop_to(tag):
+        while stack[-1][0] != tag:
+            pop()
+        pop()
 
     at = 0
     for mark in MARKUP.finditer(source):
+        aside = bool(stack) and stack[-1][4]
         if not aside and mark.start() > at:
             text.append(source[at:mark.start()])
         at = mark.end()
-        tag = mark[3]
-        if tag is None:
+        tag = (mark[3] or "").lower()
+        if tag == "br" and not aside:
+            text.append(" ")
+        if tag not in BLOCKS and tag not in ASIDE and tag != "span":
             continue
-        tag = tag.lower()
-        closing = mark[2]
-        if aside:
-            if closing and tag in aside:
-                while aside.pop() != tag:
-                    pass
-            elif not closing and (tag in BLOCKS or tag in ASIDE or tag == "span") and tag not in ("p", "li", "hr") and not mark[4].endswith("/"):
-                aside.append(tag)
+        if tag != "span":
+            end_block()
+        names = [s[0] for s in stack]
+        if mark[2]:  # an end tag also ends what was left open inside
+            if tag in names:
+                pop_to(tag)
             continue
-        if tag == "br":
-            text.append(" ")
-        elif tag in BLOCKS or tag in ASIDE or tag == "span":
-            if tag != "span":
-                end_block()
-            names = [s[0] for s in stack]
-            if closing:
-                if tag in names:
-                    while stack[-1][0] != tag:
-                        pop()
-                    pop()
-                continue
-            if tag != "span" and "p" in names[-3:]:
-                while stack[-1][0] != "p":
-                    pop()
-                pop()
-            elif stack and tag in CLOSED_BY_NEXT and stack[-1][0] in CLOSED_BY_NEXT[tag]:
-                pop()
-            in_article = bool(stack) and (stack[-1][2] or stack[-1][0] in ("article", "main"))
-            if _is_aside(tag, mark[4], in_article):
-                if not mark[4].endswith("/"):
-                    aside.append(tag)
-            elif tag != "hr":
-                stack.append((tag, len(page.blocks), in_article, tag == "article" and _is_marked(mark[4], TEASER_WORDS)))
-    if not aside:
+        if tag != "span" and "p" in names[-3:]:
+            pop_to("p")
+        while stack and stack[-1][0] in CLOSED_BY_NEXT.get(tag, ()):
+            pop()
+        if tag == "hr" or mark[4].endswith("/"):
+            continue
+        in_article = bool(stack) and (stack[-1][2] or stack[-1][0] in ("article", "main"))
+        aside = bool(stack) and stack[-1][4] or _is_aside(tag, mark[4], in_article)
+        stack.append((tag, len(page.blocks), in_article, tag == "article" and _is_marked(mark[4], TEASER_WORDS), aside))
+    if not stack or not stack[-1][4]:
         text.append(source[at:])
     end_block()
     while stack:
@@ -164,8 +161,11 @@ def main_text(source: str, templates: frozenset[int] = frozenset()) -> str:
         if end > reach:
             keep[first:end] = [article is longest or not teaser] * (end - first)
             reach = end
+    most = CONTENT_SHARE * sum(len(b) for b, k in zip(page.blocks, keep) if k)
+    for first, end in page.forms:
+        if length(first, end) <= most:  # a form around the whole text is no form to fill in
+            keep[first:end] = [False] * (end - first)
     if templates:
-        most = CONTENT_SHARE * sum(len(b) for b, k in zip(page.blocks, keep) if k)
         for tag, a, b, _ in page.subtrees:
             if any(keep[a:b]) and length(a, b) <= most and subtree_hash(tag, page.blocks[a:b]) in templates:
                 keep[a:b] = [False] * (b - a)

@@ -223,6 +223,30 @@ def test_main_text_in_several_articles_is_kept():
     assert html_text.main_text("<article class=card><p>Only one</article>") == "Only one"
 
 
+@pytest.mark.parametrize("page,text", [
+    ("<body><form id=page><nav>Menu</nav><article><p>Main text</article><input></form>", "Main text"),
+    ("<form method=post><div><h1>Title</h1><p>Text of a page without an article</p></div></form><form><label>Find</label></form>",
+     "Title\nText of a page without an article"),
+    ("<div><nav><a>Menu</a></div><article><p>Main text</article>", "Main text"),
+    ("<article><p class=notice>Note<p>Main<p>text</article>", "Main\ntext"),
+    ("<article><ul><li class=ad>Buy<li>Item</ul><table><tr><td class=ad>Buy<td>Cell<tr><td>Next</table></article>", "Item\nCell\nNext"),
+    ("<article><div class=ad><div>Buy</div><p>now</div><p>Main</article>", "Main"),
+])
+def test_main_text_survives_forms_and_missing_end_tags(page, text):
+    assert html_text.main_text(page) == text
+
+
+def test_only_counting_finds_menus_with_neutral_names(spark):
+    """Shop pages made up for the test: the same boxes on each, and table cells that recur by their nature."""
+    page = ("<body><div class=a1><div>Start</div><div>All offers</div></div><div class=b2><h1>Shirt {0}</h1><p>A shirt of kind {0}, sewn by hand and made to last</p>"
+            "<table><tr><td>Colour</td><td>Red</td></tr><tr><td>Weight</td><td>{0} g</td></tr></table></div><section class=c3><p>Delivery</p><p>Returns</p></section></body>")
+    rows = [(i, f"http://shop.example/{i}", page.format(i)) for i in range(20)] + [(20, "http://other.example/", page.format(20))]
+    got = {r.page_id: r.text for r in html_text.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    own = "Shirt {0}\nA shirt of kind {0}, sewn by hand and made to last\nColour\nRed\nWeight\n{0} g"
+    assert all(got[i] == own.format(i) for i in range(20))
+    assert got[20] == f"Start\nAll offers\n{own.format(20)}\nDelivery\nReturns"
+
+
 def test_site_templates_are_found_on_large_hosts(spark):
     """A box on few of a host's many pages goes; on another host, where it stands once, it stays."""
     own = "<body><div><p>Text {0} that is long enough to be the page's own</p></div>{1}</body>"
