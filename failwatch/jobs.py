@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pyspark.sql import functions as F
 
-from failwatch.operators import (approx, audit, close_out, enrich, explain, feed_reports, forecast, kpis, model, quality, reports, revisions,
+from failwatch.operators import (approx, audit, close_out, enrich, explain, feed_reports, forecast, kpis, liquidity, model, quality, reports, revisions,
                                  threshold)
 from failwatch.operators.clean import build_clean, clean_rows, rejected_rows
 from failwatch.plans.breach_model import run_breach_model
@@ -206,6 +206,10 @@ def sector_fail_trend_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.sector_fail_trend_weekly(_clean(spark, data_dir))
 
 
+def counterparty_adjusted_breaches(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.counterparty_adjusted_breaches(clean_rows(Tables(spark, data_dir).fails()))
+
+
 # ---------------------------------------------------------------- KPIs
 
 def headline_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -261,6 +265,28 @@ def close_out_deadlines(spark: SparkSession, data_dir: str) -> DataFrame:
     return close_out.close_out_deadlines(clean_rows(t.fails()), t.holidays())
 
 
+def close_out_cost_run(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Buy-in cost of every fail still undelivered on its close-out date."""
+    t = Tables(spark, data_dir)
+    return write_table(close_out.close_out_costs(clean_rows(t.fails()), t.holidays(), _feed(spark, data_dir)), _out(spark, out_dir, "buy_in_costs"))
+
+
+def fail_resolution_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return close_out.fail_resolution_curve(clean_rows(t.fails()), t.holidays(), t.counterparties())
+
+
+def fail_chains(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return close_out.fail_chains(clean_rows(t.fails()), t.holidays())
+
+
+def liquidity_buffer_run(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Daily liquidity buffers and how far they would have fallen short."""
+    t = Tables(spark, data_dir)
+    return write_table(liquidity.liquidity_buffer(clean_rows(t.fails()), t.holidays()), _out(spark, out_dir, "liquidity_buffers"))
+
+
 # ----------------------------------------------------------------- feed
 
 def ingest_regulator_feed(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -369,6 +395,10 @@ def shap_importance(spark: SparkSession, data_dir: str, out_dir: str | None = No
     return _breach_run(spark, data_dir, out_dir, True).importance
 
 
+def breach_feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    return model.feature_drift(model.breach_features(clean_rows(Tables(spark, data_dir).fails()), keys=["settlement_date"]))
+
+
 def recall_first_cutoff(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Alert cut-offs for the breach model by the share of breaches that they must catch."""
     return model.recall_cutoffs(score_breach(spark, data_dir, out_dir), score="probability")

@@ -222,3 +222,40 @@ def recall_cutoffs(scored: DataFrame, targets: tuple[int, ...] = RECALL_TARGETS,
         "min_recall_pct", F.lit(size["rows"]).cast("bigint").alias("scored_rows"), F.lit(size["breaches"]).cast("bigint").alias("breaches"),
         F.col("at.threshold").alias("cutoff"), F.col("at.cum_rows").alias("alerts"), F.col("at.cum_pos").alias("caught"),
         safe_div(F.col("at.cum_pos"), F.lit(size["breaches"] or None)).alias("recall"), safe_div(F.col("at.cum_pos"), F.col("at.cum_rows")).alias("precision"))
+
+
+# Features whose values are measured; the others are categories.
+MEASURES = ("fail_rate_pct", "log_fail_value", "log_quantity", "days_failed_consecutive", "price_usd")
+
+
+def feature_drift(features: DataFrame, measures: tuple[str, ...] = MEASURES) -> DataFrame:
+    """How far each month's feature values have moved from those of all months before it.
+
+    ``features`` holds the model features and each row's ``settlement_date``. Drift of a measure is the largest gap
+    between the two cumulative distributions (Kolmogorov-Smirnov), that of a category half the summed
+    gaps between its shares (total variation). NULL is a value below all others. Rows are first counted by value;
+    running counts over values are spread over many tasks.
+    """
+    month = F.trunc("settlement_date", "month")
+    sizes = {r["month"]: r["rows"] for r in features.groupBy(month.alias("month")).agg(F.count(F.lit(1)).alias("rows")).collect()}  # one row per month
+    months = sorted(sizes)
+    spark = features.sparkSession
+    if len(months) < 2:
+        return spark.createDataFrame([], "month_start date, feature string, month_rows bigint, earlier_rows bigint, drift double")
+    entry = lambda f: F.struct(F.lit(f).alias("feature"), F.coalesce(F.col(f).cast("double"), F.lit(float("-inf"))).alias("value"))
+    by_value = (features.select(month.alias("month"), F.explode(F.array(*map(entry, FEATURES))).alias("e")).groupBy("e.feature", "e.value")
+                .agg(*[F.count_if(F.col("month") == F.lit(m)).alias(f"m{i}") for i, m in enumerate(months)]))
+    by_value = write_table(by_value, scratch_path(spark, "feature-values"))
+    counts = [f"m{i}" for i in range(len(months))]
+
+    def gap(prefix: str, i: int):
+        earlier = sum(sizes[m] for m in months[:i])
+        return F.abs(F.col(f"{prefix}m{i}") / sizes[months[i]] - sum(F.col(f"{prefix}{c}") for c in counts[:i]) / earlier)
+
+    later = range(1, len(months))
+    measured = running_sums(by_value.where(F.col("feature").isin(*measures)), ["feature"], "value", counts)
+    found = measured.groupBy("feature").agg(*[F.max(gap("cum_", i)).alias(f"d{i}") for i in later]).unionByName(
+        by_value.where(~F.col("feature").isin(*measures)).groupBy("feature").agg(*[(F.sum(gap("", i)) / 2).alias(f"d{i}") for i in later]))
+    rows = [F.struct(F.lit(months[i]).alias("month_start"), "feature", F.lit(sizes[months[i]]).cast("bigint").alias("month_rows"),
+                     F.lit(sum(sizes[m] for m in months[:i])).cast("bigint").alias("earlier_rows"), F.col(f"d{i}").alias("drift")) for i in later]
+    return found.select(F.inline(F.array(*rows)))

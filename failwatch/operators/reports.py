@@ -494,3 +494,24 @@ def counterparty_onboarding_cohorts(clean: DataFrame, counterparties: DataFrame)
         rnd(F.avg("fail_rate_pct"), 4).alias("avg_fail_rate"),
         rnd(_breach_pct(), 2).alias("slo_breach_pct"),
     )
+
+
+# ------------------------------------------------- breaches against expectation
+
+def counterparty_adjusted_breaches(clean: DataFrame) -> DataFrame:
+    """Each counterparty's SLO breaches against those that its mix of securities and regimes leads one to expect.
+
+    A stratum holds all rows of one settlement regime, sector and cap tier, NULL being a value. The expected
+    breaches of a row are its stratum's breach rate over all counterparties.
+    """
+    stratum = ["is_post_t1", "sector", "market_cap_tier"]
+    breaches = F.count_if(F.col("slo_breach") == 1)
+    own = clean.where(F.col("slo_breach").isNotNull()).groupBy("counterparty_id", *stratum).agg(_rows().alias("rows"), breaches.alias("breaches"))
+    everyone = own.groupBy(*stratum).agg(F.sum("rows").alias("all_rows"), F.sum("breaches").alias("all_breaches"))
+    rows, every, bad = F.col("rows"), F.col("all_rows"), F.col("all_breaches")
+    sums = join_null_safe(own, everyone, stratum, "inner").groupBy("counterparty_id").agg(
+        F.sum("rows").alias("records"), F.sum("breaches").alias("breaches"), F.sum(rows * bad / every).alias("expected_breaches"),
+        F.sqrt(F.sum(rows * (bad / every) * ((every - bad) / every))).alias("_spread"))
+    above = F.col("breaches") - F.col("expected_breaches")
+    return sums.select("counterparty_id", "records", "breaches", "expected_breaches", safe_div(F.col("breaches"), F.nullif("expected_breaches", F.lit(0.0))).alias("breach_ratio"),
+                       rnd(safe_div(above, F.nullif("_spread", F.lit(0.0))), 3).alias("z_score"))

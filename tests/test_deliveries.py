@@ -1,4 +1,4 @@
-"""Current fails, revisions, close-out dates and the value audit: what repeated, late and mistyped deliveries do."""
+"""Current fails, revisions, runs of fail days, buffers and the value audit: what repeated, late and mistyped deliveries do."""
 
 import datetime as dt
 
@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from failwatch import jobs
-from failwatch.operators import audit, close_out, conform, revisions
+from failwatch.operators import audit, close_out, conform, liquidity, revisions
 from failwatch.operators.clean import clean_rows
 from failwatch.operators.enrich import trading_calendar
 from failwatch.plans.conform import conform_fails
@@ -121,3 +121,56 @@ def test_value_audit_worked_by_hand(spark):
         ("fail_rate_pct", "differing", "0.2", "0.1"), ("is_post_t1", "differing", "1", "0"), ("counterparty_size", "only_upstream", "mid", None)}
     counts = {r.column_name: tuple(r[1:]) for r in audit.audit_summary(found, 3).collect()}
     assert counts["sector"] == (2, 1, 0, 0) and counts["counterparty_size"] == (2, 0, 1, 0) and counts["fail_value_usd"] == (3, 0, 0, 0)
+
+
+def run_of(ticker, party, *days, **more):
+    return [dict(ticker=ticker, counterparty_id=party, settlement_date=D(2024, 6, d), **more) for d in days]
+
+
+def test_buy_in_costs_worked_by_hand(spark):
+    """From Monday 3 June a short sale is due three trading days after the first fail. All prices are made up."""
+    raw = fails(spark, [
+        *run_of("A", "P", 3, price_usd=10.0), *run_of("A", "P", 4, 5), *run_of("A", "P", 6, quantity_failed=5, received_at=T(2024, 6, 7)),
+        *run_of("A", "P", 6, quantity_failed=900), *run_of("A", "P", 7, quantity_failed=1), *run_of("A", "Q", 4, 5, 6), *run_of("B", "P", 4, 5, 6, 7)])
+    feed = spark.createDataFrame([("A", D(2024, 6, 4), 11.0), ("A", D(2024, 6, 5), 12.505), ("A", D(2024, 6, 5), 12.0), ("A", D(2024, 6, 6), None),
+                                  ("A", D(2024, 6, 6), 0.0), ("A", D(2024, 6, 7), 99.0), ("b", D(2024, 6, 5), 5.0)], "ticker string, settlement_date date, price_usd double")
+    got = sorted(map(tuple, close_out.close_out_costs(raw, holidays(spark), feed).collect()))
+    assert got == [("A", "P", D(2024, 6, 3), D(2024, 6, 6), 5, 10.0, 12.505, D(2024, 6, 5), 12.53),
+                   ("B", "P", D(2024, 6, 4), D(2024, 6, 7), 1000, 10.0, None, None, None)]
+
+
+def test_resolution_curve_worked_by_hand(spark):
+    """Runs of 1, 2 and 2 days, one of the latter open; a run from the first day of the data may be older and does not count."""
+    raw = fails(spark, run_of("X", "old", 3, 4, 5) + run_of("A", "P", 4) + run_of("B", "P", 4, 5) + run_of("A", "P", 6, 7) + run_of("A", "?", 4, 5, 6))
+    curve = close_out.fail_resolution_curve(raw, holidays(spark), counterparties(spark, ["P", "old"]))
+    got = {(r[0], r[2]): (r[1], r.at_risk, r.delivered, pytest.approx(r.still_open_pct)) for r in curve.collect()}
+    assert got == {("Hedge Fund", 1): (1, 3, 1, 200 / 3), ("Hedge Fund", 2): (1, 2, 1, 100 / 3),
+                   (None, 1): (1, 1, 0, 100.0), (None, 2): (1, 1, 0, 100.0), (None, 3): (1, 1, 1, 0.0)}
+
+
+def test_fail_chains_worked_by_hand(spark):
+    """Over five trading days L fails A on three; F starts twice, once on the day after L. Repeats change nothing."""
+    raw = fails(spark, run_of("A", "L", 3, 5, 6) + run_of("A", "F", 4, 4, 7) + run_of("B", "F", 3, 6) + run_of("B", "L", 7))
+    got = {(r.leader_id, r.follower_id): tuple(r[2:]) for r in close_out.fail_chains(raw, holidays(spark)).collect()}
+    # F's new fails: A on 4 and 7, B on 6. L's: A on 5 (F failed the day before), B on 7 (F too).
+    assert got == {("L", "F"): (3, 2, 1, pytest.approx(2 * 3 / 5 + 1 / 5), pytest.approx(2 / 1.4)),
+                   ("F", "L"): (2, 2, 2, pytest.approx(2 / 5 + 2 / 5), pytest.approx(2 / 0.8))}
+
+
+def test_run_reports_without_rows(spark):
+    none = fails(spark, [{}]).limit(0)
+    feed = spark.createDataFrame([], "ticker string, settlement_date date, price_usd double")
+    for got in (close_out.close_out_costs(none, holidays(spark), feed), close_out.fail_chains(none, holidays(spark)),
+                close_out.fail_resolution_curve(none, holidays(spark), counterparties(spark, [])), liquidity.liquidity_buffer(none, holidays(spark))):
+        assert got.collect() == []
+
+
+def test_liquidity_buffer_worked_by_hand(spark):
+    """Three days of history and the second-largest need. Friday 7 June is a holiday; its fail and Saturday's fall on Monday."""
+    raw = fails(spark, [
+        *run_of("A", "P", 3, fail_value_usd=10.0), *run_of("A", "P", 4, fail_value_usd=99.0), *run_of("A", "P", 4, fail_value_usd=30.0, received_at=T(2024, 7, 1)),
+        *run_of("A", "Q", 5, fail_value_usd=20.005), *run_of("A", "P", 7, 8, fail_value_usd=25.0), *run_of("B", "P", 10, fail_value_usd=None)])
+    got = {(r.counterparty_id, r.trading_date.day): tuple(r[3:]) for r in liquidity.liquidity_buffer(raw, holidays(spark, D(2024, 6, 7)), 3, 2).collect()}
+    assert got == {(None, 6): (0.0, 20.01, 0.0), (None, 10): (50.0, 20.01, 29.99), (None, 11): (None, 20.01, None),
+                   ("P", 6): (0.0, 10.0, 0.0), ("P", 10): (50.0, 0.0, 50.0), ("P", 11): (None, 0.0, None),
+                   ("Q", 6): (0.0, 0.0, 0.0), ("Q", 10): (0.0, 0.0, 0.0), ("Q", 11): (None, 0.0, None)}

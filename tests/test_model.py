@@ -226,3 +226,17 @@ def test_explanations_add_up_to_the_probability(spark, sf001, tmp_path):
     for r in got:
         assert [(c.feature, c.label) for c in r.contributions] == list(zip(model.FEATURES, model.FEATURE_LABELS))
         assert r.baseline + sum(c.contribution for c in r.contributions) == pytest.approx(math.log(r.probability / (1 - r.probability)), abs=1e-6)
+
+
+def test_feature_drift_worked_by_hand(spark):
+    """January has prices 1 and 2, February 2 and NULL, March only rows like the four before it."""
+    base = {f: 1.0 for f in model.FEATURES}
+    rows = [dict(base, settlement_date=dt.date(2024, m, 5), price_usd=p, sector_enc=s) for m, p, s in (
+        (1, 1.0, 0.0), (1, 2.0, 1.0), (2, 2.0, 1.0), (2, None, None), (3, 1.0, 0.0), (3, 2.0, 1.0), (3, 2.0, 1.0), (3, None, None))]
+    frame = spark.createDataFrame(rows, ", ".join(["settlement_date date"] + [f"{f} double" for f in model.FEATURES]))
+    got = {(r.month_start.month, r.feature): r for r in model.feature_drift(frame).collect()}
+    assert len(got) == 24 and (got[3, "price_usd"].month_rows, got[3, "price_usd"].earlier_rows) == (4, 4)
+    # February: half of the values are NULL, which is least, against none; shares of sectors 0, 1 and NULL move by 1/2, 0 and 1/2.
+    assert got[2, "price_usd"].drift == 0.5 and got[2, "sector_enc"].drift == 0.5
+    assert all(r.drift == 0 for (m, f), r in got.items() if m == 3 or f not in ("price_usd", "sector_enc"))
+    assert model.feature_drift(frame.where("month(settlement_date) = 1")).collect() == []
