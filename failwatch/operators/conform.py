@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from failwatch.operators.clean import clean_rows
 from failwatch.schema import FAIL_COLUMNS, FAIL_KEY
-from failwatch.session import broadcast_if_small
+from failwatch.session import broadcast_if_small, scratch_path
+from failwatch.sources.sinks import write_table
 
 # The delivery that counts has the greatest of these, compared in this order; NULL is least.
 LATEST_BY = ["received_at", "quantity_failed", "price_usd", "fail_value_usd", "settlement_lag_days"]
@@ -26,18 +27,17 @@ def match_keys(rows: DataFrame, reference: DataFrame, key: str) -> DataFrame:
     """
     stored = rows.select(key).where(F.col(key).isNotNull()).distinct()
     known = reference.select(F.col(key).alias("matched")).where(F.col("matched").isNotNull()).distinct()
-    exact = known.select("matched", F.col("matched").alias(key))
-    candidates = known.groupBy(folded(F.col("matched")).alias("_folded")).agg(F.min("matched").alias("matched"), F.count(F.lit(1)).alias("_n"))
-    near = (stored.join(exact, key, "left_anti").withColumn("_folded", folded(F.col(key)))
-            .join(candidates.where("_n = 1"), "_folded").select("matched", key))
-    return stored.join(exact, key).select("matched", key).unionByName(near)
+    exact = known.select(F.col("matched").alias("_exact"), F.col("matched").alias(key))
+    only = known.groupBy(folded(F.col("matched")).alias("_folded")).agg(F.min("matched").alias("_near"), F.count(F.lit(1)).alias("_n")).where("_n = 1")
+    found = stored.join(exact, key, "left").withColumn("_folded", folded(F.col(key))).join(only, "_folded", "left")
+    return found.select(F.coalesce("_exact", "_near").alias("matched"), key).where(F.col("matched").isNotNull())
 
 
 def with_matched_keys(raw: DataFrame, securities: DataFrame, counterparties: DataFrame) -> DataFrame:
     """The valid fail records with ``matched_ticker`` and ``matched_counterparty``, NULL where nothing matches."""
     rows = clean_rows(raw)
     for key, reference, out in (("ticker", securities, "matched_ticker"), ("counterparty_id", counterparties, "matched_counterparty")):
-        pairs = match_keys(rows, reference, key).withColumnRenamed("matched", out)
+        pairs = write_table(match_keys(clean_rows(raw), reference, key).withColumnRenamed("matched", out), scratch_path(raw.sparkSession, "matched-keys"))
         rows = rows.join(broadcast_if_small(pairs), key, "left")
     return rows.select(*FAIL_COLUMNS, "matched_ticker", "matched_counterparty")
 
