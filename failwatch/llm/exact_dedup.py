@@ -7,7 +7,9 @@ straight through; only the others shuffle. A false positive costs a shuffle of
 one row and never changes a result.
 
 The filter takes ``BITS_PER_ROW`` bits a row up to ``max_filter_bytes``. On
-inputs beyond that it fills up and more rows shuffle, with the same result.
+inputs beyond that it fills up and more digests shuffle, with the same result.
+Texts are tested against a second filter that holds only the digests found to
+repeat, so unique texts stay where they are on inputs of any size.
 """
 
 from __future__ import annotations
@@ -37,13 +39,21 @@ def _places(digest, blocks: int):
     return number(1, 6) % blocks, number(7, 4) % BLOCK_BITS, number(11, 4) % BLOCK_BITS
 
 
-def repeated_bits(digests: DataFrame, rows: int, max_filter_bytes: int = MAX_FILTER_BYTES) -> tuple[DataFrame, int]:
-    """Bitmaps (block, bits) of the filter bits that more than one row set, and the number of blocks."""
+def _bits(digests: DataFrame, rows: int, max_filter_bytes: int) -> tuple[DataFrame, int]:
+    """The filter bits (block, bit) that each digest sets, and the number of blocks."""
     blocks = max(1, min(rows * BITS_PER_ROW, max_filter_bytes * 8) // BLOCK_BITS)
     block, one, two = _places(F.col("digest"), blocks)
-    set_twice = (digests.select(block.alias("block"), F.explode(F.array_distinct(F.array(one, two))).alias("bit"))
-                 .groupBy("block", "bit").agg(F.count(F.lit(1)).alias("n")).where("n > 1"))
-    return set_twice.groupBy("block").agg(F.expr("bitmap_construct_agg(bit)").alias("bits")), blocks
+    return digests.select(block.alias("block"), F.explode(F.array_distinct(F.array(one, two))).alias("bit")), blocks
+
+
+def _bitmaps(bits: DataFrame) -> DataFrame:
+    return bits.groupBy("block").agg(F.expr("bitmap_construct_agg(bit)").alias("bits"))
+
+
+def repeated_bits(digests: DataFrame, rows: int, max_filter_bytes: int = MAX_FILTER_BYTES) -> tuple[DataFrame, int]:
+    """Bitmaps (block, bits) of the filter bits that more than one row set, and the number of blocks."""
+    bits, blocks = _bits(digests, rows, max_filter_bytes)
+    return _bitmaps(bits.groupBy("block", "bit").agg(F.count(F.lit(1)).alias("n")).where("n > 1")), blocks
 
 
 def _may_repeat(rows: DataFrame, bitmaps: DataFrame, blocks: int) -> DataFrame:
@@ -61,6 +71,15 @@ def _digest_table(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     return stored(map_slices(docs, [F.col(f"`{id_col}`").cast("long"), text_col], _digests, "id long, digest binary"))
 
 
+def repeated_digest_filter(digests: DataFrame, max_filter_bytes: int = MAX_FILTER_BYTES) -> tuple[DataFrame, int]:
+    """Bitmaps (block, bits) of the digests that more than one row has, and the number of blocks."""
+    bitmaps, blocks = repeated_bits(digests, digests.count(), max_filter_bytes)
+    groups = _may_repeat(digests, bitmaps, blocks).where("may_repeat").groupBy("digest").agg(F.count(F.lit(1)).alias("n"))
+    repeated = stored(groups.where("n > 1").select("digest"))
+    bits, blocks = _bits(repeated, repeated.count(), max_filter_bytes)
+    return stored(_bitmaps(bits)), blocks
+
+
 def mark_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                 max_filter_bytes: int = MAX_FILTER_BYTES) -> DataFrame:
     """One row per input row: id, keep_id, group_size, kept and text_sha256.
@@ -93,8 +112,7 @@ def drop_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     survivor chosen as in :func:`mark_copies`; of rows with the same text and
     id one stays.
     """
-    digests = _digest_table(docs, id_col, text_col)
-    bitmaps, blocks = repeated_bits(digests, digests.count(), max_filter_bytes)
+    bitmaps, blocks = repeated_digest_filter(_digest_table(docs, id_col, text_col), max_filter_bytes)
     folded = F.translate(F.coalesce(F.col(f"`{text_col}`"), F.lit("")), "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
     rows = docs.select(F.struct(F.col(f"`{id_col}`").cast("long").alias("id"), F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row")).alias("pick"),
                        F.unhex(F.sha2(folded, 256)).alias("digest"))
