@@ -89,12 +89,33 @@ def describe_sets(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     return stored(map_slices(docs, [F.col(f"`{id_col}`").cast("long"), text_col], make, "id long, n_shingles long, fp long"))
 
 
-def candidate_clusters(docs: DataFrame, text_col: str) -> DataFrame:
-    """Fingerprints of sets that share searching entries, with the smallest one of their cluster."""
+def merge_shared(entries: np.ndarray, schemes: np.ndarray, prints: np.ndarray) -> dict[str, np.ndarray]:
+    """Index rows of one slice of texts, with the rows of entries that several of its sets hold set apart.
+
+    Those rows carry their set as ``apart``, and one more row (scheme -1) stands for all of them. So at most one row of
+    a slice meets the others of its entry, however many sets hold it.
+    """
+    order = np.argsort(entries, kind="stable")
+    entries, schemes, prints = entries[order], schemes[order], prints[order]
+    first = np.flatnonzero(np.r_[True, entries[1:] != entries[:-1]][:len(entries)])
+    rows = np.diff(np.r_[first, len(entries)])
+    low, high = (f.reduceat(prints, first) if len(first) else prints for f in (np.minimum, np.maximum))
+    several = low < high
+    none = np.zeros(several.sum(), np.int64)
+    return {"entry": np.r_[entries, entries[first][several]].view(np.int64), "scheme": np.r_[schemes, (none - 1).astype(np.int32)],
+            "fp": np.r_[prints, low[several]], "high": np.r_[prints, high[several]], "n": np.r_[np.ones(len(entries), np.int64), rows[several]],
+            "apart": np.r_[np.where(np.repeat(several, rows), prints | 1, 0), none]}
+
+
+def shared_entries(docs: DataFrame, text_col: str) -> DataFrame:
+    """Index rows (entry, fp, scheme) of entries that several different sets hold, with ``n``, how often each entry is held.
+
+    Equal sets met in different tasks give equal rows.
+    """
     def make():
         import xxhash
 
-        seen: set[int] = set()
+        seen: set[int] = set()  # at most the texts of one file split
 
         def work(texts):
             entries, schemes, prints = [np.zeros(0, np.uint64)], [np.zeros(0, np.int32)], [np.zeros(0, np.int64)]
@@ -107,17 +128,28 @@ def candidate_clusters(docs: DataFrame, text_col: str) -> DataFrame:
                     entries.append(found)
                     schemes.append(scheme)
                     prints.append(np.full(len(found), fp, np.int64))
-            return {"entry": np.concatenate(entries).view(np.int64), "fp": np.concatenate(prints), "scheme": np.concatenate(schemes)}
+            return merge_shared(*map(np.concatenate, (entries, schemes, prints)))
         return work
 
-    index = map_slices(docs, [text_col], make, "entry long, fp long, scheme int")
-    by_entry, by_set = Window.partitionBy("entry"), Window.partitionBy("fp", "scheme")
-    # Equal sets met in different tasks count once: what matters is whether another set has the entry.
-    found = (index.withColumns({"n": F.count(F.lit(1)).over(by_entry), "low": F.min("fp").over(by_entry), "high": F.max("fp").over(by_entry)})
-             .where("low < high").select("entry", "fp", "scheme", "n").distinct())
-    searching = (found.withColumns({"found": F.count(F.lit(1)).over(by_set), "place": F.row_number().over(by_set.orderBy("n", "entry"))})
-                 .where("place <= found - shiftright(scheme, 4) + 1").select("entry", "fp"))
-    links = searching.withColumn("first", F.min("fp").over(by_entry)).where("fp != first").select("fp", "first").distinct()
+    index = map_slices(docs, [text_col], make, "entry long, scheme int, fp long, high long, n long, apart long")
+    together = Window.partitionBy("entry", "apart")
+    met = stored(index.withColumns({"n": F.sum("n").over(together), "low": F.min("fp").over(together), "high": F.max("high").over(together)})
+                 .where("low < high or apart != 0").select("entry", "fp", "scheme", "n", "apart"))
+    counts = stored(met.where("scheme = -1").select("entry", "n").distinct())
+    held = counts.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
+    columns = ["entry", "fp", "scheme", "n"]
+    return (met.where("apart = 0 and scheme >= 0").select(*columns)
+            .unionByName(join_groups(met.where("apart != 0").drop("n", "apart"), counts, "entry", "n", held).select(*columns)))
+
+
+def candidate_clusters(docs: DataFrame, text_col: str) -> DataFrame:
+    """Fingerprints of sets that share searching entries, with the smallest one of their cluster."""
+    by_set = Window.partitionBy("fp", "scheme")
+    found = shared_entries(docs, text_col).repartition("fp", "scheme").distinct()
+    searching = stored(found.withColumns({"found": F.count(F.lit(1)).over(by_set), "place": F.row_number().over(by_set.orderBy("n", "entry"))})
+                       .where("place <= found - shiftright(scheme, 4) + 1").select("entry", "fp"))
+    firsts = stored(searching.groupBy("entry").agg(F.min("fp").alias("first"), F.count(F.lit(1)).alias("sets")).where("sets > 1"))
+    links = join_groups(searching, firsts, "entry", "sets", searching.count()).where("fp != first").select("fp", "first").distinct()
     return connected_components(links, "fp", "first").select(F.col("node").alias("fp"), F.col("component").alias("cluster"))
 
 
@@ -173,7 +205,8 @@ def similarity_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     0.8 or more. A NULL text, or one without words, has no shingles and is its own
     component. Rows with equal sets link with each other; repeated ids count as one
     node. A row with a NULL id joins its class but never names it. An empty table
-    gives an empty result.
+    gives an empty result. ``docs`` should be read from files: tasks that run again
+    after a lost executor must meet the rows in the same order.
     """
     ship_package(docs.sparkSession)
     sets = describe_sets(docs, id_col, text_col)

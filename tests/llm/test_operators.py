@@ -70,6 +70,38 @@ def test_similarity_classes_match_brute_force(docs):
     assert got == {i: (len(s), name[i]) for i, s in sets.items()}
 
 
+def test_entries_that_many_sets_hold_lose_no_link(spark):
+    """Near copies and a shared passage spread over several slices, against brute force."""
+    rng, base, passage = random.Random(8), prose(70, 60).split(), prose(71, 25)
+    texts = []
+    for i in range(700):
+        words = list(base)
+        for _ in range(i % 4):
+            words[rng.randrange(60)] = f"w{rng.randrange(50)}"
+        texts.append(" ".join(words) if i % 2 else f"{passage} {prose(1000 + i // 4, 30 if i % 8 else 3)}")
+    sets = [{tuple(t.split()[i:i + 5]) for i in range(len(t.split()) - 4)} for t in texts]
+    name = list(range(len(sets)))
+    for a in range(len(sets)):
+        for b in range(a):
+            if name[a] != name[b] and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]):
+                low, high = sorted((name[a], name[b]))
+                name = [low if n == high else n for n in name]
+    assert 100 < len(set(name)) < 600  # linked and unlinked texts
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
+    assert {r.doc_id: r.component_id for r in jaccard_join.similarity_classes(docs).collect()} == dict(enumerate(name))
+
+
+def test_unique_texts_stay_put_with_a_tiny_filter(spark):
+    """The filter holds one block, a small part of what the rows would need."""
+    texts = [f"text {i}" for i in range(40000)] + [f"text {i}" for i in range(0, 40000, 400)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    digests = docs.select(F.unhex(F.sha2("text", 256)).alias("digest"))
+    may_repeat = exact_dedup._may_repeat(digests, *exact_dedup.repeated_digest_filter(digests, 4096))
+    assert 200 <= may_repeat.where("may_repeat").count() < 1000
+    left = exact_dedup.drop_copies(docs, max_filter_bytes=4096)
+    assert sorted(r.doc_id for r in left.collect()) == [i for i in range(40000) if i % 400] + list(range(40000, 40100))
+
+
 def test_index_entries_meet_for_every_linked_pair():
     """Of a pair at the edge of the similarity, each set shares the promised number of entries, or one neighbourhood."""
     rng = np.random.default_rng(5)
