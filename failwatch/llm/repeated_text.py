@@ -25,7 +25,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
@@ -172,9 +172,9 @@ def _suffixes(passages: tuple[Passage, ...]):
     return work
 
 
-def _keyed(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+def _key(id_col: str, text_col: str) -> Column:
     """Rows that share id and text share a key: they are copies of each other, with equal results."""
-    return docs.withColumn("_key", F.xxhash64(F.col(f"`{id_col}`"), F.col(f"`{text_col}`")))
+    return F.xxhash64(F.col(f"`{id_col}`"), F.col(f"`{text_col}`")).alias("_key")
 
 
 def _with_lists(rows: DataFrame, lists: DataFrame, column: str, how: str) -> DataFrame:
@@ -200,7 +200,7 @@ def _byte_ranges():
 def repeated_ranges(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                     passages: tuple[Passage, ...] = (LONG_STRING,)) -> DataFrame:
     """Bytes covered by any of the ``passages`` that occur elsewhere: _key and the arrays ``from`` and ``to``."""
-    texts = _keyed(docs.select(id_col, text_col), id_col, text_col).select("_key", F.col(f"`{text_col}`").alias("_text"))
+    texts = docs.select(_key(id_col, text_col), F.col(f"`{text_col}`").alias("_text"))
     schema = "core long, context long, key long, kind int, start int, end int, weight int"
     entries = map_slices(texts.where(F.octet_length("_text") >= min(p.least_bytes for p in passages)), ["_key", "_text"],
                          lambda: _phrases(passages), schema, rows=2048)
@@ -244,8 +244,10 @@ def cut_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
         return pd.Series([t if a is None else cut_ranges(t.encode("utf-8", "surrogatepass"), a, b).decode("utf-8", "ignore")
                           for t, a, b in zip(texts, starts, ends)], dtype=object)
 
-    rows = _with_lists(_keyed(docs, id_col, text_col), ranges, "from", "left")
-    return rows.withColumn(text_col, cut(F.col(f"`{text_col}`"), F.col("from"), F.col("to"))).select(*[f"`{c}`" for c in docs.columns])
+    # Packed into one column, the row's own names cannot clash with those of the ranges.
+    packed = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), _key(id_col, text_col))
+    shortened = cut(F.col("row")[text_col], F.col("from"), F.col("to")).alias(text_col)
+    return _with_lists(packed, ranges, "from", "left").select(*[shortened if c == text_col else F.col("row")[c].alias(c) for c in docs.columns])
 
 
 def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -273,6 +275,6 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
             return out
         return work
 
-    rows = _with_lists(_keyed(docs.select(id_col, text_col), id_col, text_col), ranges, "from", "left")
+    rows = _with_lists(docs.select(F.col(f"`{id_col}`").alias("_id"), F.col(f"`{text_col}`").alias("_text"), _key(id_col, text_col)), ranges, "from", "left")
     schema = "id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept_text string"
-    return map_slices(rows, [id_col, text_col, "from", "to"], make, schema).withColumnRenamed("id", id_col)
+    return map_slices(rows, ["_id", "_text", "from", "to"], make, schema).withColumnRenamed("id", id_col)
