@@ -67,7 +67,6 @@ def checkpoint_root(spark: SparkSession) -> str:
             raise ValueError("set spark.checkpoint.dir to a folder shared by the cluster")
         import tempfile
         root = tempfile.mkdtemp(prefix="failwatch-ckpt-")
-        spark.conf.set("spark.checkpoint.dir", root)
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(root)
     return root
