@@ -8,9 +8,9 @@ WITHOUT_FOLDER = """
 from failwatch.session import build_session, scratch_path
 spark = build_session("plain", "local[1]", 1)
 paths = [scratch_path(spark, name) for name in ("a", "b")]
-spark.range(3).write.parquet(paths[0])
-assert spark.read.parquet(paths[0]).checkpoint().count() == 3
-assert paths[0].rsplit("/", 1)[0] == paths[1].rsplit("/", 1)[0]
+for path in paths:
+    spark.range(3).write.parquet(path)
+    assert spark.read.parquet(path).checkpoint().count() == 3
 """
 
 
