@@ -12,6 +12,10 @@ has cannot have a partner and drops out, which settles most texts. The others ke
 their rarest entries, as many as the pigeonhole needs, so passages that many
 texts share make few candidates.
 
+An entry may be held by a large part of all sets. Such common entries are found in a
+sample of the sets, and their rows are dealt out to many tasks. That decides only where
+rows go: all sets keep all their entries, whatever the sample holds.
+
 Sets that share a kept entry, directly or through others, form a cluster. Each
 cluster is verified exactly in blocks of bounded size; only a spanning forest of
 its true links leaves the task, never all pairs.
@@ -25,7 +29,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from failwatch.llm.components import connected_components
-from failwatch.llm.frames import join_groups, map_slices, stored
+from failwatch.llm.frames import HOT_SHARE, join_groups, map_slices, stored
 from failwatch.llm.shingles import mix, shingle_set
 from failwatch.session import broadcast_if_small, ship_package
 
@@ -33,6 +37,10 @@ from failwatch.session import broadcast_if_small, ship_package
 SMALL_SET = 63
 # Shingles in one block of a cluster's verification.
 BLOCK_SHINGLES = 1_000_000
+# One set in so many is sampled to find common entries, and this many samples must hold one at least.
+SAMPLED, LEAST_SAMPLES = 64, 4
+# Parts that the rows of a common entry are dealt to.
+PARTS = 256
 
 
 def similar(common, a, b):
@@ -75,22 +83,44 @@ def index_entries(shingles: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(entries), np.concatenate(schemes)
 
 
-def describe_sets(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """Per row its id, set size and set fingerprint."""
+def describe_sets(docs: DataFrame, id_col: str, text_col: str) -> tuple[DataFrame, DataFrame]:
+    """Per row its id, set size and set fingerprint; and the common entries with their ``holders``.
+
+    An entry is common if about ``HOT_SHARE`` of all sets or more hold it. A set has some
+    hundred entries, so there are at most some hundred thousand of them in a corpus of any size.
+    """
     def make():
         import xxhash
 
+        sampled: dict[int, np.ndarray] = {}
+
         def work(ids, texts):
             sets = [shingle_set(t) for t in texts]
-            return {"id": ids, "n_shingles": [len(s) for s in sets],
-                    "fp": [xxhash.xxh3_64_intdigest(s.tobytes()) - (1 << 63) for s in sets]}
+            prints = [xxhash.xxh3_64_intdigest(s.tobytes()) for s in sets]
+            sampled.update((fp, np.unique(index_entries(s)[0])) for fp, s in zip(prints, sets) if fp % SAMPLED == 0 and fp not in sampled)
+            return {"id": ids, "n_shingles": [len(s) for s in sets], "fp": [fp - (1 << 63) for fp in prints], "samples": [None] * len(sets)}
+
+        def finish():
+            entries, samples = np.unique(np.concatenate([np.zeros(0, np.uint64), *sampled.values()]), return_counts=True)
+            common = samples >= max(2, len(sampled) * HOT_SHARE / 2)
+            nothing = [None] * int(common.sum())
+            return {"id": nothing, "n_shingles": nothing, "fp": entries[common].view(np.int64), "samples": samples[common]}
+
+        work.finish = finish
         return work
 
-    return stored(map_slices(docs, [F.col(f"`{id_col}`").cast("long"), text_col], make, "id long, n_shingles long, fp long"))
+    table = stored(map_slices(docs, [F.col(f"`{id_col}`").cast("long"), text_col], make, "id long, n_shingles long, fp long, samples long"))
+    sets = table.where("samples is null").drop("samples")
+    least = max(LEAST_SAMPLES, sets.count() * HOT_SHARE / SAMPLED)
+    common = table.where("samples is not null").groupBy(F.col("fp").alias("entry")).agg((F.sum("samples") * SAMPLED).alias("holders"))
+    return sets, common.where(F.col("holders") >= least * SAMPLED)
 
 
-def candidate_clusters(docs: DataFrame, text_col: str) -> DataFrame:
-    """Fingerprints of sets that share searching entries, with the smallest one of their cluster."""
+def candidate_clusters(docs: DataFrame, text_col: str, common: DataFrame) -> DataFrame:
+    """Fingerprints of sets that share searching entries, with the smallest one of their cluster.
+
+    ``common`` has the common entries and their ``holders``, as :func:`describe_sets` finds them.
+    """
     def make():
         import xxhash
 
@@ -110,14 +140,21 @@ def candidate_clusters(docs: DataFrame, text_col: str) -> DataFrame:
             return {"entry": np.concatenate(entries).view(np.int64), "fp": np.concatenate(prints), "scheme": np.concatenate(schemes)}
         return work
 
-    index = map_slices(docs, [text_col], make, "entry long, fp long, scheme int")
-    by_entry, by_set = Window.partitionBy("entry"), Window.partitionBy("fp", "scheme")
+    index = (map_slices(docs, [text_col], make, "entry long, fp long, scheme int").join(F.broadcast(common), "entry", "left")
+             .withColumn("part", F.when(F.col("holders").isNotNull(), F.pmod("fp", F.lit(PARTS)))))
+    by_entry, by_set = Window.partitionBy("entry", "part"), Window.partitionBy("fp", "scheme")
     # Equal sets met in different tasks count once: what matters is whether another set has the entry.
-    found = (index.withColumns({"n": F.count(F.lit(1)).over(by_entry), "low": F.min("fp").over(by_entry), "high": F.max("fp").over(by_entry)})
-             .where("low < high").select("entry", "fp", "scheme", "n").distinct())
+    # Any order of the entries will do if it is the same for all sets, so an estimate serves for the common ones.
+    found = (index.withColumns({"n": F.coalesce("holders", F.count(F.lit(1)).over(by_entry)), "low": F.min("fp").over(by_entry),
+                                "high": F.max("fp").over(by_entry)})
+             .where("low < high or part is not null").select("entry", "part", "fp", "scheme", "n").distinct())
     searching = (found.withColumns({"found": F.count(F.lit(1)).over(by_set), "place": F.row_number().over(by_set.orderBy("n", "entry"))})
-                 .where("place <= found - shiftright(scheme, 4) + 1").select("entry", "fp"))
-    links = searching.withColumn("first", F.min("fp").over(by_entry)).where("fp != first").select("fp", "first").distinct()
+                 .where("place <= found - shiftright(scheme, 4) + 1").select("entry", "part", "fp"))
+    joined = stored(searching.withColumn("first", F.min("fp").over(by_entry)).where("fp != first or part is not null"))
+    # The parts of a common entry meet in their first sets.
+    firsts = joined.where("part is not null").select("entry", F.col("first").alias("fp")).distinct()
+    across = firsts.withColumn("first", F.min("fp").over(Window.partitionBy("entry")))
+    links = joined.select("fp", "first").unionByName(across.select("fp", "first")).where("fp != first").distinct()
     return connected_components(links, "fp", "first").select(F.col("node").alias("fp"), F.col("component").alias("cluster"))
 
 
@@ -176,10 +213,10 @@ def similarity_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     gives an empty result.
     """
     ship_package(docs.sparkSession)
-    sets = describe_sets(docs, id_col, text_col)
+    sets, common = describe_sets(docs, id_col, text_col)
     filled = sets.where("n_shingles > 0")
     nodes = stored(filled.groupBy("fp").agg(F.min("id").alias("node"), F.max("n_shingles").alias("n_shingles"), F.count(F.lit(1)).alias("rows")))
-    clusters = candidate_clusters(docs, text_col)
+    clusters = candidate_clusters(docs, text_col, common)
     members = nodes.where("node is not null").join(clusters, "fp").select("node", "cluster", "n_shingles")
     source = docs.select(F.col(f"`{id_col}`").cast("long").alias("node"), F.col(f"`{text_col}`").alias("text"))
     classes = connected_components(verified_links(members, source))

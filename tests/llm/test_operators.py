@@ -88,6 +88,7 @@ def test_entries_that_many_sets_hold_lose_no_link(spark):
                 name = [low if n == high else n for n in name]
     assert 100 < len(set(name)) < 600  # linked and unlinked texts
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
+    assert jaccard_join.describe_sets(docs, "doc_id", "text")[1].count() > 0  # some entries are dealt to several parts
     assert {r.doc_id: r.component_id for r in jaccard_join.similarity_classes(docs).collect()} == dict(enumerate(name))
 
 
