@@ -57,6 +57,19 @@ def test_csv_quotes_and_line_breaks_survive_other_readers(spark, tmp_path):
     assert read_fails_csv(spark, str(tmp_path / "in"), infer_schema=True, line_breaks=True).first().fail_reason == note
 
 
+def test_folders_of_a_partitioned_table_are_written_side_by_side(spark, tmp_path, monkeypatch):
+    from failwatch.sources.sinks import write_table
+
+    setting, seen = "spark.sql.maxConcurrentOutputFileWriters", []
+    rows = spark.range(60).selectExpr("id", "id % 50 as folder")  # more folders than are open at once
+    writer = type(rows.write)
+    write, before = writer.parquet, spark.conf.get(setting)
+    monkeypatch.setattr(writer, "parquet", lambda self, path: seen.append(int(spark.conf.get(setting))) or write(self, path))
+    back = write_table(rows, str(tmp_path / "table"), ["folder"])
+    assert seen[0] > 0 and spark.conf.get(setting) == before
+    assert sorted((r.id, r.folder) for r in back.collect()) == [(i, i % 50) for i in range(60)]
+
+
 def test_a_large_csv_file_is_read_by_many_tasks(spark, tmp_path):
     from failwatch.sources.tables import read_fails_csv
 
