@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Window
@@ -17,6 +18,8 @@ from failwatch.schema import SPAN_START, T1_CUTOVER
 SHORT_SALE_DAYS, LONG_SALE_DAYS = 4, 6
 # Trading days from trade to settlement before and from the cutover on.
 SETTLES_BEFORE, SETTLES_AFTER = 2, 1
+# Valid records that one task sorts into fail days and runs, on average.
+RECORDS_PER_TASK = 250_000
 
 
 @dataclass
@@ -39,11 +42,15 @@ def fail_days(clean: DataFrame, holidays: DataFrame) -> FailDays:
     closed = F.broadcast(holidays.select(F.col("holiday_date").alias("settlement_date")).distinct())
     rows = (clean.where(F.col("ticker").isNotNull() & F.col("counterparty_id").isNotNull() & F.dayofweek("settlement_date").between(2, 6))
             .join(closed, "settlement_date", "left_anti"))
-    span = rows.agg(F.min("settlement_date").alias("first"), F.max("settlement_date").alias("last")).first()
+    span = rows.agg(F.min("settlement_date").alias("first"), F.max("settlement_date").alias("last"), F.count(F.lit(1)).alias("records")).first()
     first, last = span["first"] or SPAN_START, span["last"] or SPAN_START
     ahead = dt.timedelta(14 + 2 * closed.count())  # enough for ten trading days, however the holidays fall
     calendar = F.broadcast(trading_calendar(clean.sparkSession, holidays, first, last + ahead))  # one row per day of the data
-    daily = rows.groupBy("ticker", "counterparty_id", "settlement_date").agg(F.max(F.struct("received_at", "quantity_failed", "price_usd")).alias("latest"))
+    # Dealt once by pair, which also serves the runs built from the fail days. More records mean more tasks, not larger ones.
+    width = max(clean.sparkSession.sparkContext.defaultParallelism, math.ceil(span["records"] / RECORDS_PER_TASK))
+    dealt = (rows.select("ticker", "counterparty_id", "settlement_date", "received_at", "quantity_failed", "price_usd")
+             .repartition(width, "ticker", "counterparty_id"))
+    daily = dealt.groupBy("ticker", "counterparty_id", "settlement_date").agg(F.max(F.struct("received_at", "quantity_failed", "price_usd")).alias("latest"))
     return FailDays(daily.join(calendar.withColumnRenamed("trading_date", "settlement_date"), "settlement_date"), calendar, first, last)
 
 

@@ -174,3 +174,12 @@ def test_liquidity_buffer_worked_by_hand(spark):
     assert got == {(None, 6): (0.0, 20.01, 0.0), (None, 10): (50.0, 20.01, 29.99), (None, 11): (None, 20.01, None),
                    ("P", 6): (0.0, 10.0, 0.0), ("P", 10): (50.0, 0.0, 50.0), ("P", 11): (None, 0.0, None),
                    ("Q", 6): (0.0, 0.0, 0.0), ("Q", 10): (0.0, 0.0, 0.0), ("Q", 11): (None, 0.0, None)}
+
+
+def test_more_records_mean_more_tasks_for_fail_days(spark, monkeypatch):
+    raw = fails(spark, [dict(ticker=f"T{i}", quantity_failed=q) for i in range(30) for q in (5, 7)])
+    holidays = spark.createDataFrame([], HOLIDAYS_SCHEMA)
+    monkeypatch.setattr(close_out, "RECORDS_PER_TASK", 3)
+    days = close_out.fail_days(clean_rows(raw), holidays).rows
+    assert days.rdd.getNumPartitions() == 20
+    assert sorted((r.ticker, r.latest.quantity_failed) for r in days.collect()) == sorted((f"T{i}", 7) for i in range(30))
