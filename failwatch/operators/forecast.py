@@ -2,7 +2,7 @@
 
 Spark aggregates the fact into one long-form series per key (counterparty,
 security, or the whole portfolio), shuffles by key, and fits every series in
-parallel in ``applyInPandas``. A series has at most one point per day of the
+parallel, a bounded number of them in each task. A series has at most one point per day of the
 span, so a task's memory does not grow with the fact. A series that is too
 short, constant or does not converge yields a ``failed`` status row and does not
 affect the others.
@@ -11,6 +11,8 @@ affect the others.
 from __future__ import annotations
 
 import datetime as dt
+import math
+from collections.abc import Iterator
 from statistics import NormalDist
 
 import numpy as np
@@ -21,13 +23,14 @@ from pyspark.sql import types as T
 
 from failwatch.functions import sarima
 from failwatch.functions.numeric import safe_div
-from failwatch.session import ship_package
+from failwatch.session import scratch_path, ship_package
+from failwatch.sources.sinks import write_table
 
 MIN_POINTS = 20
 STEPS = 30
 SEASON = 5
-# Fit tasks per core: enough to balance uneven series lengths.
-FITS_PER_CORE = 4
+# Series that a task fits side by side: enough to keep array operations busy, few enough for its memory.
+SERIES_PER_TASK = 1000
 
 
 def fail_rate_series(clean: DataFrame, keys: list[str]) -> DataFrame:
@@ -59,32 +62,35 @@ def _result_schema(key_fields: list[T.StructField]) -> T.StructType:
 
 
 def _fit_one(keys: list[str], steps: int, season: int, min_points: int, holidays: frozenset, z: float):
+    """Result rows for one frame of series, which are fitted side by side."""
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        key_vals = {k: pdf[k].iloc[0] for k in keys}
-        s = pdf.dropna(subset=["value"]).sort_values("settlement_date")
-        y = s["value"].to_numpy(dtype=float)
-
-        def failed():
-            row = dict(key_vals, kind="forecast", step=None, point_date=None, actual=None, value=None,
-                       lower=None, upper=None, status="failed")
-            return pd.DataFrame([row])
-
-        if len(y) < min_points or np.ptp(y) == 0.0:
-            return failed()
-        try:
-            params = sarima.fit(y, season)
-            fitted, mean, lo, hi = sarima.forecast(y, params, steps, season, z)
-        except (ArithmeticError, ValueError, np.linalg.LinAlgError):
-            return failed()
-        if not (np.all(np.isfinite(mean)) and np.all(np.isfinite(lo)) and np.all(np.isfinite(hi))):
-            return failed()
-        dates = list(s["settlement_date"])
-        fut = _weekdays_after(pd.Timestamp(dates[-1]).date(), steps, holidays)
-        rows = [dict(key_vals, kind="fitted", step=None, point_date=d, actual=a, value=f, lower=None, upper=None,
-                     status="ok") for d, a, f in zip(dates, y, fitted)]
-        rows += [dict(key_vals, kind="forecast", step=h + 1, point_date=fut[h], actual=None, value=mean[h],
-                      lower=lo[h], upper=hi[h], status="ok") for h in range(steps)]
-        return pd.DataFrame(rows)
+        groups = [g.sort_values("settlement_date") for _, g in pdf.groupby(keys, dropna=False, sort=False)]
+        points = [g.dropna(subset=["value"]) for g in groups]
+        values = [g["value"].to_numpy(dtype=float) for g in points]
+        usable = [i for i, y in enumerate(values) if len(y) >= min_points and np.ptp(y) > 0.0]
+        found = {}
+        if usable:
+            chosen = [values[i] for i in usable]
+            try:
+                found = dict(zip(usable, sarima.forecast(chosen, sarima.fit(chosen, season), steps, season, z)))
+            except sarima.NotConverged:
+                pass  # no series of this frame settled
+        rows = []
+        for i, group in enumerate(groups):
+            key_vals = {k: group[k].iloc[0] for k in keys}
+            if i not in found or not all(np.all(np.isfinite(x)) for x in found[i][1:]):
+                rows.append(pd.DataFrame([dict(key_vals, kind="forecast", status="failed")]))
+                continue
+            fitted, mean, lo, hi = found[i]
+            dates = list(points[i]["settlement_date"])
+            n = len(dates)
+            rows.append(pd.DataFrame(dict(
+                key_vals, kind=["fitted"] * n + ["forecast"] * steps, step=[None] * n + list(range(1, steps + 1)),
+                point_date=dates + _weekdays_after(pd.Timestamp(dates[-1]).date(), steps, holidays),
+                actual=np.r_[values[i], np.full(steps, np.nan)], value=np.r_[fitted, mean],
+                lower=np.r_[np.full(n, np.nan), lo], upper=np.r_[np.full(n, np.nan), hi], status="ok")))
+        columns = [*keys, "kind", "step", "point_date", "actual", "value", "lower", "upper", "status"]
+        return pd.concat([r.reindex(columns=columns).astype(object) for r in rows], ignore_index=True)
     return run
 
 
@@ -102,12 +108,18 @@ def fit_series(series: DataFrame, keys: list[str], steps: int = STEPS, season: i
     ship_package(spark)
     key_fields = [series.schema[k] for k in keys]
     schema = _result_schema([T.StructField(f.name, f.dataType, True) for f in key_fields])
-    # Fitting is CPU-bound while the series table is tiny; an explicit partition
-    # count keeps adaptive execution from coalescing all series into one task.
-    width = max(1, spark.sparkContext.defaultParallelism * FITS_PER_CORE)
-    return (series.select(*keys, "settlement_date", "value").repartition(width, *keys)
-            .groupBy(*keys).applyInPandas(
-                _fit_one(keys, steps, season, min_points, frozenset(holidays or ()), z), schema))
+    series = write_table(series.select(*keys, "settlement_date", "value"), scratch_path(spark, "series"))
+    # Every task fits its series side by side. An explicit partition count keeps
+    # adaptive execution from coalescing the small table into one task.
+    width = max(spark.sparkContext.defaultParallelism, math.ceil(series.select(*keys).distinct().count() / SERIES_PER_TASK))
+    fit = _fit_one(keys, steps, season, min_points, frozenset(holidays or ()), z)
+
+    def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        held = list(frames)
+        if sum(map(len, held)):
+            yield fit(pd.concat(held, ignore_index=True))
+
+    return series.repartition(width, *keys).mapInPandas(run, schema)
 
 
 def forecasts(fitted: DataFrame, keys: list[str]) -> DataFrame:

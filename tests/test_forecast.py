@@ -70,6 +70,25 @@ def test_many_series_fit_in_parallel_and_short_one_fails_alone(spark):
     assert all(d.weekday() < 5 for d in dates)
 
 
+def test_series_fitted_together_match_each_fitted_alone():
+    series = [simulate(n, 0.3, 0.1, -0.5, 0.1, seed=n) for n in (60, 150, 90)]
+    params = sarima.fit(series)
+    for y, row, together in zip(series, params, sarima.forecast(series, params, 30)):
+        np.testing.assert_allclose(row, sarima.fit(y), atol=1e-5)
+        for a, b in zip(together, sarima.forecast(y, row, 30)):
+            np.testing.assert_allclose(a, b, rtol=1e-9)
+
+
+def test_number_of_searches_does_not_grow_with_the_number_of_series(monkeypatch):
+    searches, search = [], sarima.nelder_mead
+    monkeypatch.setattr(sarima, "nelder_mead", lambda *args, **named: searches.append(1) or search(*args, **named))
+    rows = pd.concat([pd.DataFrame({"key": str(k), "settlement_date": pd.date_range("2024-01-01", periods=60), "value": simulate(60, 0.3, 0.1, -0.5, 0.1, seed=k)})
+                      for k in range(12)])
+    got = forecast._fit_one(["key"], 30, 5, 20, frozenset(), 1.6)(rows)
+    assert set(got["status"]) == {"ok"} and (got[got["kind"] == "forecast"].groupby("key").size() == 30).all() and got["key"].nunique() == 12
+    assert len(searches) == 2
+
+
 def test_mape_skips_zero_actuals(spark):
     rows = spark.createDataFrame(
         [("a", "fitted", 0.0, 1.0), ("a", "fitted", 2.0, 1.0), ("a", "fitted", 4.0, 5.0)],
