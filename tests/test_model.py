@@ -240,3 +240,10 @@ def test_feature_drift_worked_by_hand(spark):
     assert got[2, "price_usd"].drift == 0.5 and got[2, "sector_enc"].drift == 0.5
     assert all(r.drift == 0 for (m, f), r in got.items() if m == 3 or f not in ("price_usd", "sector_enc"))
     assert model.feature_drift(frame.where("month(settlement_date) = 1")).collect() == []
+
+
+def test_training_rows_are_dealt_to_bounded_partitions(spark):
+    rows = spark.range(1000).selectExpr("1 as feature").coalesce(1)  # equal rows are spread as well
+    sizes = [len(p) for p in boosting.in_bounded_partitions(rows, most=100).rdd.glom().collect()]
+    assert sum(sizes) == 1000 and max(sizes) < 200
+    assert boosting.in_bounded_partitions(rows, most=1000).rdd.getNumPartitions() == 1
