@@ -86,7 +86,8 @@ def nightly_report_refresh(raw_input: DataFrame, out_dir: str, register_views: b
             df.createOrReplaceTempView(name)
 
     exports = os.path.join(out_dir, "csv")
-    write_csv(load.clean, os.path.join(exports, "clean_fails"))
+    # As plain text the fact would take more space than everything else of the run together.
+    write_csv(load.clean, os.path.join(exports, "clean_fails"), compression="gzip")
     for name, order in csv_exports().items():
         # Reasons include free-text notes, so their report grows with the data.
         write_csv(stored[name], os.path.join(exports, name), single_file=name != "fail_reason_analysis", order_by=order)

@@ -32,6 +32,10 @@ def test_nightly_refresh_counts_match_each_query_and_rerun_replaces(spark, odd_d
     second = {r["table_name"]: r["row_count"] for r in jobs.nightly_report_refresh(spark, odd_dir, out).collect()}
     assert second == first
     assert os.path.isdir(os.path.join(out, "csv", "counterparty_risk_ranking"))
+    exported = os.path.join(out, "csv", "clean_fails")
+    parts = [f for f in os.listdir(exported) if f.startswith("part-")]
+    assert parts and all(f.endswith(".csv.gz") for f in parts)
+    assert spark.read.option("header", True).option("escape", '"').option("multiLine", True).csv(exported).count() == first["clean_fails"]
     assert spark.sql("SELECT count(*) FROM clean_fails").first()[0] == first["clean_fails"]
 
 
