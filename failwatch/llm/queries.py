@@ -61,8 +61,8 @@ def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What remains of every document without passages of 400 bytes that stand elsewhere, and the remaining text."""
-    return repeated_text.remove_repeats(_table(spark, data_dir, "documents"))
+    """What remains of every document without passages of 400 bytes that stand elsewhere, and its text without shorter ones of over 50 words too."""
+    return repeated_text.remove_all_repeats(_table(spark, data_dir, "documents"))
 
 
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -278,3 +278,13 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     rows = _with_lists(docs.select(F.col(f"`{id_col}`").alias("_id"), F.col(f"`{text_col}`").alias("_text"), _key(id_col, text_col)), ranges, "from", "left")
     schema = "id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept_text string"
     return map_slices(rows, ["_id", "_text", "from", "to"], make, schema).withColumnRenamed("id", id_col)
+
+
+def remove_all_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """The result of :func:`remove_repeats` and the text without shorter repeated passages as well.
+
+    The text column holds ``kept_text`` less the passages of more than 50 words that
+    still stand in several places there. Counts and digest describe ``kept_text``.
+    """
+    rows = stored(remove_repeats(docs, id_col, text_col)).withColumn(text_col, F.col("kept_text"))
+    return cut_repeats(rows, id_col, text_col, passages=(OVER_50_WORDS,))

@@ -155,6 +155,16 @@ def test_repeated_passages_of_over_50_words_are_cut_at_any_byte_length(spark):
     assert all(both[k] == want[k] for k in (0, 1, 6, 7, 8, 9, 10, 11))
 
 
+def test_text_loses_shorter_repeated_passages_and_digest_keeps_them(spark):
+    shared, long = prose(20, 51), prose(21, 120)
+    texts = [f"{prose(30, 60)} {shared} {prose(31, 60)}", f"{prose(32, 60)} {shared}\n{long}", f"{prose(33, 60)} {long}", prose(34, 60)]
+    assert len(shared) < 400 < len(long)
+    got = {r.doc_id: r for r in repeated_text.remove_all_repeats(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()}
+    assert [got[i].text.split() for i in range(4)] == [prose(30, 60).split() + prose(31, 60).split(), *[prose(i, 60).split() for i in (32, 33, 34)]]
+    assert got[0].kept_text == texts[0] and got[0].n_removed == 0 and long not in got[1].kept_text and shared in got[1].kept_text
+    assert all(r.kept_sha256 == hashlib.sha256(r.kept_text.encode()).hexdigest() for r in got.values())
+
+
 def test_tokens_match_the_tokenizers_library(docs):
     from tokenizers import Tokenizer
 
